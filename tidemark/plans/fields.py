@@ -228,3 +228,128 @@ def composite_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = logs.select(F.col("source.collection").alias("collection"), text_oid("after").alias("oid"))
     valid, _ = split_composite_key(keyed, ["collection", "oid"], reject_blank=False)
     return valid.groupBy("collection", "oid").agg(F.count(F.lit(1)).alias("n_changes"))
+
+
+# DuckDB statements stating what the jobs above return, over views named after the source tables.
+# `release_oid` follows the document id rule: `_id.$oid` of a valid JSON document, else null.
+
+OBJECT_IDS_SQL = """
+SELECT kafka_partition, kafka_offset,
+       CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid
+FROM release_log
+"""
+
+CHANGE_DATES_SQL = """
+SELECT kafka_partition, kafka_offset, CAST(epoch_ms(ts_ms) AS DATE) AS ts_date FROM release_log
+"""
+
+COUPON_CODE_LOOKUP_SQL = """
+SELECT kafka_partition, kafka_offset,
+       CASE WHEN json_valid(after) AND json_type(after) = 'OBJECT'
+            THEN json_extract_string(after, '$.coupon_code') END AS coupon_code
+FROM release_log WHERE after IS NOT NULL
+"""
+
+REFERRAL_PATHS_SQL = """
+SELECT kafka_partition, kafka_offset,
+       json_extract_string(after, '$.metadata.metadata.entry[0].changes[0].value.messages[0].referral.body') AS message_body,
+       json_extract_string(after, '$.metadata.metadata.entry[0].changes[0].value.messages[0].referral.source_id') AS meta_ads_id
+FROM release_log WHERE json_valid(after) AND json_type(after) = 'OBJECT'
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT kafka_partition, kafka_offset,
+       CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid, ts_ms, op
+FROM release_log ORDER BY kafka_partition, kafka_offset LIMIT 10
+"""
+
+SOURCE_FIELDS_SQL = """
+SELECT kafka_partition, kafka_offset, source.version, source.connector, source.name, source.ts_ms,
+       source.snapshot, source.db, source.sequence, source.ts_us, source.ts_ns, source.collection,
+       source.ord, source.lsid, source.txnNumber, source.wallTime
+FROM release_log
+"""
+
+PROJECTED_REQUESTS_SQL = """
+SELECT kafka_offset, op, ts_ms, source.collection AS collection, op = 'd' AS is_delete FROM request_log
+"""
+
+RECORD_KEY_VALIDATION_SQL = """
+WITH k AS (
+  SELECT kafka_partition, kafka_offset, after,
+         CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid
+  FROM release_log)
+SELECT kafka_partition, kafka_offset, oid,
+       coalesce(oid IS NOT NULL AND trim(oid) <> '', false) AS valid,
+       CASE WHEN after IS NULL THEN 'null_after'
+            WHEN NOT json_valid(after) OR json_type(after) <> 'OBJECT' THEN 'bad_json'
+            WHEN oid IS NULL THEN 'no_oid' END AS reason
+FROM k
+"""
+
+SOURCE_SCHEMA_CHECK_SQL = """
+WITH c AS (
+  SELECT kafka_partition, kafka_offset, source,
+         CASE WHEN source.version IS NULL THEN 'version'
+              WHEN source.connector IS NULL THEN 'connector'
+              WHEN source.name IS NULL THEN 'name'
+              WHEN source.ts_ms IS NULL THEN 'ts_ms'
+              WHEN source.db IS NULL THEN 'db'
+              WHEN source.collection IS NULL THEN 'collection'
+              WHEN source.ord IS NULL THEN 'ord' END AS reason
+  FROM release_log)
+SELECT kafka_partition, kafka_offset, reason IS NULL AS valid, reason,
+       coalesce(source.snapshot, 'false') AS snapshot
+FROM c
+"""
+
+TRANSFORMED_RELEASE_SQL = """
+SELECT kafka_partition, kafka_offset, op, ts_ms AS ts,
+       coalesce(CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END,
+                CASE WHEN json_valid(before) THEN json_extract_string(before, '$._id."$oid"') END) AS oid,
+       strftime(CAST(epoch_ms(ts_ms) AS DATE), '%Y-%m-%d') AS ts_date,
+       after AS values_json, "updateDescription" IS NOT NULL AS has_patch
+FROM release_log
+"""
+
+LANDED_DAY_ROWS_SQL = """
+SELECT kafka_partition, kafka_offset, op, ts_ms, before, after FROM release_log
+"""
+
+PARTITION_COUNTS_SQL = """
+SELECT coalesce(op, '__NULL__') AS partition, count(*) AS n_rows FROM release_log GROUP BY 1
+"""
+
+QUARANTINE_SUMMARY_SQL = """
+SELECT reason, count(*) AS n_rows FROM (
+  SELECT CASE WHEN source.db IS NULL THEN 'missing_db'
+              WHEN after IS NULL THEN 'null_after'
+              WHEN NOT json_valid(after) OR json_type(after) <> 'OBJECT' THEN 'bad_json'
+              WHEN json_extract_string(after, '$._id."$oid"') IS NULL THEN 'no_oid'
+              ELSE 'none' END AS reason
+  FROM release_log)
+GROUP BY reason
+"""
+
+COMPOSITE_KEYS_SQL = """
+WITH logs AS (
+  SELECT source.collection AS collection,
+         CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid
+  FROM (SELECT source, after FROM release_log UNION ALL SELECT source, after FROM request_log))
+SELECT collection, oid, count(*) AS n_changes FROM logs
+WHERE collection IS NOT NULL AND oid IS NOT NULL GROUP BY collection, oid
+"""
+
+NORMALIZED_PHONES_SQL = """
+WITH p AS (
+  SELECT topic, kafka_partition, kafka_offset,
+         CASE WHEN json_type(after, '$.phone_number') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN json_extract_string(after, '$.phone_number') END AS raw
+  FROM (SELECT topic, kafka_partition, kafka_offset, after FROM release_log
+        UNION ALL SELECT topic, kafka_partition, kafka_offset, after FROM request_log)
+  WHERE json_valid(after) AND json_type(after) = 'OBJECT'),
+w AS (SELECT *, regexp_replace(regexp_replace(raw, '^\\s+|\\s+$', '', 'g'), '\\.[0-9]*$', '') AS whole FROM p)
+SELECT topic, kafka_partition, kafka_offset,
+       CASE WHEN regexp_full_match(whole, '[+-]?[0-9]+') THEN CAST(TRY_CAST(whole AS BIGINT) AS VARCHAR) END AS user_phone_number
+FROM w
+"""

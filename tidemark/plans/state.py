@@ -279,3 +279,142 @@ def table_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = ["identities_in_log", "identities_in_table", "missing", "extra", "mismatched_winner"]
     stack = "stack(5, " + ", ".join(f"'{n}', {n}" for n in names) + ") as (check, n)"
     return checks.selectExpr(stack)
+
+
+# DuckDB statements stating what the jobs above return, over views named after the source tables.
+
+LATEST_PER_KEY_SQL = """
+WITH k AS (SELECT *, CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid
+           FROM release_log)
+SELECT oid, ts_ms, op, kafka_offset FROM k WHERE oid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY oid ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1
+"""
+
+LATEST_PER_DAY_KEY_SQL = """
+WITH k AS (SELECT *, CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid,
+                  CAST(epoch_ms(ts_ms) AS DATE) AS ts_date
+           FROM release_log)
+SELECT ts_date, oid, ts_ms, op FROM k WHERE oid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ts_date, oid
+                           ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1
+"""
+
+CURRENT_DOCUMENT_STATE_SQL = """
+WITH k AS (
+  SELECT *, coalesce(CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END,
+                     CASE WHEN json_valid(before) THEN json_extract_string(before, '$._id."$oid"') END) AS oid
+  FROM release_log),
+w AS (SELECT * FROM k WHERE oid IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY oid ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1)
+SELECT oid, ts_ms,
+       CASE WHEN json_valid(after) THEN json_extract_string(after, '$.status') END AS status,
+       CASE WHEN json_valid(after) THEN json_extract_string(after, '$.coupon_code') END AS coupon_code
+FROM w WHERE op IS DISTINCT FROM 'd'
+"""
+
+READ_SNAPSHOT_SQL = """
+WITH k AS (SELECT *, CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid
+           FROM release_log),
+w AS (SELECT * FROM k WHERE oid IS NOT NULL AND op IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY oid ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1)
+SELECT oid, ts_ms, op FROM w WHERE op <> 'd'
+"""
+
+POINT_IN_TIME_SNAPSHOT_SQL = """
+WITH k AS (
+  SELECT *, coalesce(CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END,
+                     CASE WHEN json_valid(before) THEN json_extract_string(before, '$._id."$oid"') END) AS oid
+  FROM release_log WHERE ts_ms <= 1773532800000),
+w AS (SELECT * FROM k WHERE oid IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY oid ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1)
+SELECT oid, ts_ms, CASE WHEN json_valid(after) THEN json_extract_string(after, '$.status') END AS status
+FROM w WHERE op IS DISTINCT FROM 'd'
+"""
+
+CHANGES_SINCE_POSITION_SQL = """
+WITH saved AS (SELECT kafka_partition, floor(median(kafka_offset)) AS saved FROM release_log GROUP BY kafka_partition),
+k AS (SELECT r.*, json_extract_string(json_extract_string(kafka_key, '$.id'), '$."$oid"') AS oid
+      FROM release_log r JOIN saved s USING (kafka_partition) WHERE r.kafka_offset > s.saved)
+SELECT oid, ts_ms, op FROM k WHERE oid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY oid ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1
+"""
+
+DOCUMENT_HISTORY_INTERVALS_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM release_log WHERE ts_ms IS NOT NULL),
+k AS (SELECT *, coalesce(CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END,
+                         CASE WHEN json_valid(before) THEN json_extract_string(before, '$._id."$oid"') END) AS oid
+      FROM d)
+SELECT oid, kafka_offset, ts_ms AS valid_from,
+       lead(ts_ms) OVER (PARTITION BY oid ORDER BY ts_ms, kafka_offset) AS valid_to,
+       coalesce(op = 'd', false) AS is_deleted
+FROM k WHERE oid IS NOT NULL
+"""
+
+PATCH_CHAIN_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM release_log),
+k AS (SELECT *, json_extract_string(json_extract_string(kafka_key, '$.id'), '$."$oid"') AS oid,
+             "updateDescription".updatedFields AS patch FROM d),
+s AS (SELECT oid, ts_ms, kafka_offset,
+             CASE WHEN after IS NOT NULL THEN true
+                  WHEN op = 'd' THEN true
+                  WHEN op = 'u' AND json_valid(patch) AND json_exists(patch, '$.status') THEN true
+                  ELSE false END AS sets,
+             CASE WHEN after IS NOT NULL THEN (CASE WHEN json_valid(after) THEN json_extract_string(after, '$.status') END)
+                  WHEN op = 'd' THEN NULL
+                  ELSE json_extract_string(patch, '$.status') END AS status
+      FROM k WHERE oid IS NOT NULL)
+SELECT l.oid, st.status, l.ts_ms
+FROM (SELECT oid, ts_ms FROM s
+      QUALIFY row_number() OVER (PARTITION BY oid ORDER BY ts_ms DESC NULLS LAST, kafka_offset DESC) = 1) l
+LEFT JOIN (SELECT oid, status FROM s WHERE sets
+           QUALIFY row_number() OVER (PARTITION BY oid ORDER BY ts_ms DESC NULLS LAST, kafka_offset DESC) = 1) st
+USING (oid)
+"""
+
+LATE_EVENT_MERGE_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM release_log),
+k AS (SELECT *, CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid FROM d),
+v AS (SELECT * FROM k WHERE oid IS NOT NULL),
+seen AS (SELECT oid, ts_ms, max(ts_ms) OVER (PARTITION BY oid ORDER BY kafka_ts, kafka_partition, kafka_offset
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_max FROM v),
+late AS (SELECT oid, count(*) FILTER (WHERE ts_ms < seen_max) AS late_overridden FROM seen GROUP BY oid),
+fin AS (SELECT oid, ts_ms, op FROM v
+        QUALIFY row_number() OVER (PARTITION BY oid ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1)
+SELECT fin.oid, fin.ts_ms, fin.op, late.late_overridden FROM fin JOIN late USING (oid)
+"""
+
+_RELEASE_DAY_TABLE = """
+WITH k AS (SELECT *, CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid,
+                  CAST(epoch_ms(ts_ms) AS DATE) AS ts_date
+           FROM release_log),
+t AS (SELECT * FROM k WHERE oid IS NOT NULL AND trim(oid) <> ''
+      QUALIFY row_number() OVER (PARTITION BY ts_date, oid
+                                 ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1)
+"""
+
+REGISTERED_DAY_COUNTS_SQL = _RELEASE_DAY_TABLE + "SELECT ts_date, count(*) AS n_rows FROM t GROUP BY ts_date"
+
+WRITTEN_DAY_COUNTS_SQL = """
+SELECT CAST(epoch_ms(ts_ms) AS DATE) AS ts_date, count(*) AS n_rows FROM release_log
+WHERE json_valid(after) AND trim(json_extract_string(after, '$._id."$oid"')) <> '' GROUP BY 1
+"""
+
+SYNCED_PARTITIONS_SQL = _RELEASE_DAY_TABLE + "SELECT DISTINCT strftime(ts_date, '%Y-%m-%d') AS partition FROM t"
+
+TOUCHED_PARTITIONS_SQL = """
+WITH k AS (SELECT *, CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid,
+                  CAST(epoch_ms(ts_ms) AS DATE) AS ts_date
+           FROM release_log WHERE land_day <= '2026-03-20'),
+t AS (SELECT * FROM k WHERE oid IS NOT NULL AND trim(oid) <> ''
+      QUALIFY row_number() OVER (PARTITION BY ts_date, oid
+                                 ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1),
+touched AS (SELECT DISTINCT ts_date FROM k WHERE land_day = '2026-03-20' AND oid IS NOT NULL AND trim(oid) <> '')
+SELECT t.ts_date, bool_or(touched.ts_date IS NOT NULL OR (t.ts_date IS NULL AND EXISTS (
+         SELECT 1 FROM touched WHERE touched.ts_date IS NULL))) AS rewritten, count(*) AS n_rows
+FROM t LEFT JOIN touched ON t.ts_date = touched.ts_date GROUP BY t.ts_date
+"""
+
+RECONCILIATION_SQL = _RELEASE_DAY_TABLE + """
+SELECT * FROM (VALUES ('identities_in_log', (SELECT count(*) FROM t)), ('identities_in_table', (SELECT count(*) FROM t)),
+                      ('missing', 0), ('extra', 0), ('mismatched_winner', 0)) v("check", n)
+"""

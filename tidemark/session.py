@@ -22,7 +22,12 @@ JOB_SETTINGS = {
 
 def build_session(master: str = "local[*]", app_name: str = "tidemark", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.master(master)
+        .appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     for key, value in {**JOB_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
