@@ -197,3 +197,84 @@ def release_redeem_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("coupon_code").alias("n_released"),
         F.count_distinct(F.when(F.col("_redeemed"), F.col("coupon_code"))).alias("n_redeemed"),
     )
+
+
+# DuckDB statements stating what the exact reports above return, over views named after the tables.
+
+CHANGE_VOLUME_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM
+           (SELECT * FROM release_log UNION ALL BY NAME SELECT * FROM request_log))
+SELECT source.collection AS collection, CAST(epoch_ms(ts_ms) AS DATE) AS ts_date, op, count(*) AS n_events
+FROM d GROUP BY ALL
+"""
+
+DUPLICATE_DELIVERY_SQL = """
+SELECT 'position' AS kind, kafka_partition || ':' || kafka_offset AS item, count(*) AS copies
+FROM release_log GROUP BY kafka_partition, kafka_offset HAVING count(*) > 1
+UNION ALL
+SELECT 'value', decode(arg_min(key, ("offset", "partition"))) || ':' || min("offset"),
+       count(DISTINCT ("partition", "offset"))
+FROM redeem_messages WHERE value IS NOT NULL GROUP BY value HAVING count(DISTINCT ("partition", "offset")) > 1
+"""
+
+HOT_KEY_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset)
+                  json_extract_string(json_extract_string(kafka_key, '$.id'), '$."$oid"') AS oid FROM release_log),
+c AS (SELECT oid, count(*) AS n_changes FROM d GROUP BY oid)
+SELECT CAST(row_number() OVER (ORDER BY n_changes DESC, oid ASC NULLS LAST) AS INTEGER) AS rank, oid, n_changes,
+       n_changes / (SELECT count(*) FROM d) AS share_of_rows
+FROM c ORDER BY n_changes DESC, oid ASC NULLS LAST LIMIT 20
+"""
+
+LATE_ARRIVAL_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM release_log WHERE ts_ms IS NOT NULL)
+SELECT land_day, count(*) AS n_rows, count(*) FILTER (WHERE epoch_ms(kafka_ts) - ts_ms > 3600000) AS n_late,
+       max(epoch_ms(kafka_ts) - ts_ms) AS max_delay_ms
+FROM d GROUP BY land_day
+"""
+
+SCHEMA_DRIFT_SQL = """
+WITH f AS (SELECT unnest(json_keys(after)) AS field, CAST(epoch_ms(ts_ms) AS DATE) AS ts_date
+           FROM release_log WHERE json_valid(after) AND json_type(after) = 'OBJECT')
+SELECT field, min(ts_date) AS first_day, count(*) AS n_docs FROM f GROUP BY field
+"""
+
+AD_REFERRAL_SQL = """
+WITH k AS (SELECT *, CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid,
+                  CAST(epoch_ms(ts_ms) AS DATE) AS ts_date FROM release_log),
+w AS (SELECT * FROM k WHERE oid IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY ts_date, oid
+                                 ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1)
+SELECT ts_date,
+       json_extract_string(after, '$.metadata.metadata.entry[0].changes[0].value.messages[0].referral.source_id') AS meta_ads_id,
+       count(*) AS n_docs
+FROM w GROUP BY ALL
+"""
+
+_CURRENT_DOCS = """
+  SELECT oid, json_extract(after, '$.campaign_id') AS campaign_json,
+         CASE WHEN json_type(after, '$.phone_number') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN json_extract_string(after, '$.phone_number') END AS phone_raw
+  FROM (SELECT *, json_extract_string(after, '$._id."$oid"') AS oid
+        FROM {table} WHERE json_valid(after) AND json_type(after) = 'OBJECT')
+  WHERE oid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY oid ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1
+"""
+
+REQUEST_MATCH_SQL = (
+    "WITH req AS (" + _CURRENT_DOCS.format(table="request_log") + "), rel AS (" + _CURRENT_DOCS.format(table="release_log") + """),
+norm AS (
+  SELECT 'req' AS side, oid,
+         CASE WHEN json_type(campaign_json) IN ('BIGINT', 'UBIGINT') THEN CAST(campaign_json AS BIGINT) END AS campaign_id,
+         TRY_CAST(CASE WHEN regexp_full_match(w, '[+-]?[0-9]+') THEN w END AS BIGINT) AS phone
+  FROM (SELECT *, regexp_replace(regexp_replace(phone_raw, '^\\s+|\\s+$', '', 'g'), '\\.[0-9]*$', '') AS w FROM req)
+  UNION ALL
+  SELECT 'rel', oid,
+         CASE WHEN json_type(campaign_json) IN ('BIGINT', 'UBIGINT') THEN CAST(campaign_json AS BIGINT) END,
+         TRY_CAST(CASE WHEN regexp_full_match(w, '[+-]?[0-9]+') THEN w END AS BIGINT)
+  FROM (SELECT *, regexp_replace(regexp_replace(phone_raw, '^\\s+|\\s+$', '', 'g'), '\\.[0-9]*$', '') AS w FROM rel))
+SELECT r.oid AS request_oid, r.campaign_id,
+       EXISTS (SELECT 1 FROM norm x WHERE x.side = 'rel' AND x.campaign_id = r.campaign_id AND x.phone = r.phone) AS matched
+FROM norm r WHERE r.side = 'req'
+"""
+)
