@@ -93,3 +93,39 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, bucket_width: i
     ranked = wanted.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_b").orderBy("_v")) - 1)
     picked = ranked.join(targets, keys + ["_b", "_local"], "inner")
     return picked.groupBy(*keys).agg(F.avg("_v").alias(out))
+
+
+def previous_value(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    value: str,
+    out: str = "previous_value",
+    flag: str = "has_previous",
+) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the same key in ``order``, and ``flag``: whether
+    there is a previous row (so a null previous value is told apart from none).
+
+    ``bucket`` must never decrease along ``order`` within a key.
+    """
+    keys, order = list(keys), list(order)
+    b = df.withColumn("_bucket_n", bucket)
+    part = keys + ["_bucket_n"]
+    w_in = Window.partitionBy(*part).orderBy(*_cols(order))
+    rows = b.withColumns({"_prev_in": F.lag(F.col(value)).over(w_in), "_first_in": F.lag(F.lit(True)).over(w_in).isNull()})
+    lasts = b.groupBy(*part).agg(F.max_by(F.col(value), F.struct(*_cols(order))).alias("_last"))
+    w_b = Window.partitionBy(*keys).orderBy("_bucket_n")
+    lasts = lasts.withColumns(
+        {"_prev_bucket_last": F.lag("_last").over(w_b), "_prev_bucket": F.lag(F.lit(True)).over(w_b).isNotNull()}
+    ).drop("_last")
+    joined = rows.join(lasts, part, "left")
+    return (
+        joined.withColumns(
+            {
+                out: F.when(F.col("_first_in"), F.col("_prev_bucket_last")).otherwise(F.col("_prev_in")),
+                flag: F.when(F.col("_first_in"), F.col("_prev_bucket")).otherwise(F.lit(True)),
+            }
+        )
+        .drop("_prev_in", "_first_in", "_prev_bucket_last", "_prev_bucket", "_bucket_n")
+    )

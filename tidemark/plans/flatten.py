@@ -1 +1,89 @@
-"""placeholder"""
+"""Flattened release tables: schema inference over documents and the flatten job.
+
+The flatten job reads the keyed release change table (documents kept as JSON text), infers one
+schema over every document (or takes a declared one), expands the documents into typed columns
+with the derived phone, time, message and ad columns, and upserts the result by (ts_date, oid)
+into a day-partitioned table that it registers in the catalog.  Re-running with documents that
+gained a field adds that column; older rows read it as null.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidemark.functions.time import epoch_ms_to_date
+from tidemark.operators.documents import text_oid
+from tidemark.operators.flatten import flatten_documents, flatten_fixed
+from tidemark.operators.latest import latest_per_key
+from tidemark.operators.schema import infer_json_schema, schema_paths
+from tidemark.plans.inputs import LOG_TIEBREAK, RELEASE_LOG, load
+from tidemark.session import apply_job_settings, new_work_dir
+from tidemark.sinks.table import read_stored, register_table, upsert_table
+from tidemark.sources.landed import scan_json
+from tidemark.spec import TableSpec
+
+
+def _object_texts(df: DataFrame, column: str = "after") -> DataFrame:
+    """Document texts that look like JSON objects (malformed ones are dropped by the reader)."""
+    return df.where(F.ltrim(F.col(column)).startswith("{"))
+
+
+def infer_release_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field path of the schema inferred over all release documents, with its merged type."""
+    apply_job_settings(spark)
+    work = new_work_dir(spark, "infer-schema")
+    schema = infer_json_schema(spark, _object_texts(load(spark, tables_dir, RELEASE_LOG)), "after", f"{work}/documents")
+    return spark.createDataFrame(schema_paths(schema), "path string, type string")
+
+
+def release_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest change per (ts_date, oid) with its document as JSON text: the flatten job's input."""
+    df = load(spark, tables_dir, RELEASE_LOG).withColumns(
+        {"oid": text_oid("after"), "ts_date": epoch_ms_to_date("ts_ms"), "ts": F.col("ts_ms"), "values": F.col("after")}
+    )
+    latest = latest_per_key(df.where(F.col("oid").isNotNull()), ["ts_date", "oid"], ["ts_ms"], LOG_TIEBREAK)
+    return latest.select("oid", "ts_date", "ts", "values", "kafka_partition", "kafka_offset")
+
+
+def flattened_spec(path: str, name: str) -> TableSpec:
+    return TableSpec(
+        name=name, path=path, keys=("oid",), ordering=("ts",), partition_by=("ts_date",), tiebreak=LOG_TIEBREAK
+    )
+
+
+def flatten_release_table(spark: SparkSession, tables_dir: str, schema: StructType | None = None) -> DataFrame:
+    """Flatten the release change table into typed columns and upsert it by (ts_date, oid)."""
+    apply_job_settings(spark)
+    work = new_work_dir(spark, "flatten")
+    rows = release_change_rows(spark, tables_dir)
+    if schema is None:
+        schema = infer_json_schema(spark, _object_texts(rows, "values"), "values", f"{work}/documents")
+    flat = flatten_documents(rows, schema, keep=("oid", "ts_date", "ts", "kafka_partition", "kafka_offset"))
+    spec = flattened_spec(f"{work}/release_flat", "release_flat")
+    result = upsert_table(spark, flat, spec)
+    register_table(spark, spec, result.schema)
+    return read_stored(spark, spec).drop("kafka_partition", "kafka_offset")
+
+
+def flatten_release_fixed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest release document per (ts_date, oid) flattened to the six derived columns."""
+    apply_job_settings(spark)
+    work = new_work_dir(spark, "flatten-fixed")
+    rows = release_change_rows(spark, tables_dir)
+    flat = flatten_fixed(rows, keep=("oid", "ts_date", "ts", "kafka_partition", "kafka_offset"))
+    spec = flattened_spec(f"{work}/release_flat_fixed", "release_flat_fixed")
+    result = upsert_table(spark, flat, spec)
+    register_table(spark, spec, result.schema)
+    return read_stored(spark, spec).select(
+        "oid", "ts_date", "ts", "user_phone_number", "created_at_ts", "updated_at_ts", "release_date", "message_body", "meta_ads_id"
+    )
+
+
+def scan_document_lines(spark: SparkSession, path: str) -> DataFrame:
+    """JSON-lines documents read with a schema inferred over every line, malformed lines kept apart."""
+    df = scan_json(spark, path)
+    wanted = ["coupon_code", "status", "campaign_id", "_corrupt_record"]
+    cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in wanted]
+    return df.select(*cols)

@@ -15,6 +15,7 @@ deletes are stored as tombstones so that a touched partition is never left empty
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -26,6 +27,9 @@ from tidemark.operators.merge import DELETED, INCOMING, hide_deleted, mark_delet
 from tidemark.spec import TableSpec
 
 BUCKET = "_bucket"
+# Schema of the stored rows, kept beside the data so a table reads back with its own types
+# (a `yyyy-MM-dd` text partition stays text) without a catalog entry.
+SCHEMA_FILE = "_table_schema.json"
 DEFAULT_BUCKETS = 16
 # Above this many touched partitions the stored side is filtered by a semi-join on the partition
 # columns instead of a literal list in the scan's partition filter.
@@ -108,12 +112,40 @@ def write_partitioned(df: DataFrame, path: str, partition_by=(), mode: str = "ov
     writer.parquet(path)
 
 
+def write_schema_file(spark: SparkSession, path: str, schema: StructType) -> None:
+    fs, _ = _hadoop_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/{SCHEMA_FILE}"), True)
+    try:
+        out.write(bytearray(schema.json().encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_schema_file(spark: SparkSession, path: str) -> StructType | None:
+    fs, _ = _hadoop_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}/{SCHEMA_FILE}")
+    if not fs.exists(target):
+        return None
+    stream = fs.open(target)
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return StructType.fromJson(json.loads(text))
+
+
 def stored_schema(spark: SparkSession, spec: TableSpec) -> StructType | None:
-    """Schema of the stored rows: from the catalog entry when registered, else from the files."""
+    """Schema of the stored rows: from the catalog entry when registered, else from the table's
+    schema file, else from the data files' footers."""
     if registered_here(spark, spec):
         return spark.table(spec.qualified_name).schema
     if not table_exists(spark, spec.path):
         return None
+    kept = read_schema_file(spark, spec.path)
+    if kept is not None:
+        return kept
     return spark.read.option("mergeSchema", "true").parquet(spec.path).schema
 
 
@@ -188,6 +220,7 @@ def upsert_table(spark: SparkSession, batch: DataFrame, spec: TableSpec) -> Upse
         if stored is not None:
             merged = merged.select(*[c for c in stored.columns])
         write_partitioned(merged, spec.path, parts)
+        write_schema_file(spark, spec.path, merged.schema)
         result.schema = merged.schema
     finally:
         batch.unpersist()
