@@ -49,8 +49,14 @@ def timestamp_to_epoch_ms(c) -> Column:
 
 
 def mongo_date_to_timestamp(c) -> Column:
-    """``{"$date": millis}`` parsed as ``struct<$date: bigint>`` to a UTC timestamp."""
-    return epoch_ms_to_timestamp(_col(c).getField("$date"))
+    """``{"$date": millis}`` parsed as ``struct<$date: variant>`` to a UTC timestamp.
+
+    Null when the field is absent or its value is not a JSON number.
+    """
+    v = _col(c).getField("$date")
+    t = F.schema_of_variant(v)
+    is_number = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
+    return F.when(is_number, epoch_ms_to_timestamp(F.try_variant_get(v, "$", "bigint")))
 
 
 def to_event_timestamp(text, number) -> Column:

@@ -23,7 +23,7 @@ REFERRAL_DDL = (
 # Fields of release documents that the keyed tables, reports and the flatten job read.
 RELEASE_DOC_DDL = (
     "_id struct<`$oid`: string>, campaign_id bigint, coupon_code string, status string, "
-    "phone_number variant, createdAt struct<`$date`: bigint>, updatedAt struct<`$date`: bigint>, "
+    "phone_number variant, createdAt struct<`$date`: variant>, updatedAt struct<`$date`: variant>, "
     f"metadata struct<receivedAt: variant, {REFERRAL_DDL}>"
 )
 

@@ -18,7 +18,8 @@ from tidemark.functions.json import (
     variant_type_name,
 )
 from tidemark.functions.text import normalize_phone
-from tidemark.functions.time import epoch_ms_to_date, epoch_ms_to_timestamp, to_event_timestamp
+from tidemark.functions.time import epoch_ms_to_date, mongo_date_to_timestamp
+from tidemark.operators.flatten import received_at
 from tidemark.operators.documents import RELEASE_DOC_DDL, parse_document, referral, text_oid
 from tidemark.operators.envelope import expand_struct, normalize_mongo_cdc, preview, project, transform_mongo_cdc
 from tidemark.operators.keys import composite_key as split_composite_key
@@ -86,30 +87,17 @@ def change_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 DATES_DDL = "createdAt struct<`$date`: variant>, updatedAt struct<`$date`: variant>"
 
 
-def _date_field(c) -> F.Column:
-    v = c.getField("$date")
-    return F.when(is_variant_number(v), epoch_ms_to_timestamp(F.try_variant_get(v, "$", "bigint")))
-
-
 def document_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``createdAt.$date`` and ``updatedAt.$date`` of release documents as UTC timestamps."""
     df = _release(spark, tables_dir).withColumn("doc", json_to_struct("after", DATES_DDL))
     df = df.where(parsed_ok("after", "doc"))
     return df.select(
         *POS,
-        _date_field(F.col("doc.createdAt")).alias("created_at_ts"),
-        _date_field(F.col("doc.updatedAt")).alias("updated_at_ts"),
+        mongo_date_to_timestamp(F.col("doc.createdAt")).alias("created_at_ts"),
+        mongo_date_to_timestamp(F.col("doc.updatedAt")).alias("updated_at_ts"),
     )
 
 
-def received_at(c) -> F.Column:
-    """``metadata.receivedAt`` (a variant) as an event timestamp: ISO text or epoch seconds."""
-    is_text = variant_type_name(c) == "STRING"
-    number = F.when(is_variant_number(c), F.try_variant_get(c, "$", "decimal(38,9)"))
-    text = F.when(is_text, variant_text(c))
-    return to_event_timestamp(text, number)
-
-
 def received_at_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``metadata.receivedAt`` of release documents as an event timestamp."""
     df = _release(spark, tables_dir).withColumn("doc", json_to_struct("after", "metadata struct<receivedAt: variant>"))
@@ -353,3 +341,38 @@ SELECT topic, kafka_partition, kafka_offset,
        CASE WHEN regexp_full_match(whole, '[+-]?[0-9]+') THEN CAST(TRY_CAST(whole AS BIGINT) AS VARCHAR) END AS user_phone_number
 FROM w
 """
+
+REQUEST_STRUCTS_SQL = """
+WITH r AS (SELECT *, CASE WHEN json_valid(after) THEN json_type(after) = 'OBJECT' ELSE false END AS ok
+           FROM request_log WHERE after IS NOT NULL)
+SELECT kafka_partition, kafka_offset,
+       CASE WHEN ok AND json_type(after, '$.request_status') = 'VARCHAR' THEN json_extract_string(after, '$.request_status') END AS request_status,
+       CASE WHEN ok AND json_type(after, '$.quantity') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(after, '$.quantity') AS BIGINT) END AS quantity,
+       CASE WHEN ok AND json_type(after, '$.campaign_id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(after, '$.campaign_id') AS BIGINT) END AS campaign_id,
+       CASE WHEN ok AND json_type(after, '$.createdAt."$date"') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(after, '$.createdAt."$date"') AS BIGINT) END AS created_ms,
+       NOT ok AS bad
+FROM r
+"""
+
+DOCUMENT_TIMESTAMPS_SQL = """
+WITH r AS (SELECT * FROM release_log WHERE CASE WHEN json_valid(after) THEN json_type(after) = 'OBJECT' ELSE false END)
+SELECT kafka_partition, kafka_offset,
+       CASE WHEN json_type(after, '$.createdAt."$date"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN epoch_ms(CAST(json_extract(after, '$.createdAt."$date"') AS BIGINT)) END AS created_at_ts,
+       CASE WHEN json_type(after, '$.updatedAt."$date"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN epoch_ms(CAST(json_extract(after, '$.updatedAt."$date"') AS BIGINT)) END AS updated_at_ts
+FROM r
+"""
+
+RECEIVED_AT_SQL = """
+WITH r AS (SELECT kafka_partition, kafka_offset, json_type(after, '$.metadata.receivedAt') AS t,
+                  json_extract_string(after, '$.metadata.receivedAt') AS s
+           FROM release_log WHERE CASE WHEN json_valid(after) THEN json_type(after) = 'OBJECT' ELSE false END)
+SELECT kafka_partition, kafka_offset,
+       CASE WHEN t = 'VARCHAR' AND regexp_matches(s, '^\\s*[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN timezone('UTC', TRY_CAST(s AS TIMESTAMPTZ))
+            WHEN t IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN timezone('UTC', to_timestamp(CAST(s AS DOUBLE))) END AS release_date
+FROM r
+"""
+

@@ -87,3 +87,33 @@ def scan_document_lines(spark: SparkSession, path: str) -> DataFrame:
     wanted = ["coupon_code", "status", "campaign_id", "_corrupt_record"]
     cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in wanted]
     return df.select(*cols)
+
+
+# DuckDB statement stating what the fixed-column flatten returns, over views named after the tables.
+
+FLATTEN_FIXED_SQL = """
+WITH k AS (SELECT *, CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid,
+                  CAST(epoch_ms(ts_ms) AS DATE) AS ts_date FROM release_log),
+w AS (SELECT * FROM k WHERE oid IS NOT NULL AND trim(oid) <> ''
+      QUALIFY row_number() OVER (PARTITION BY ts_date, oid
+                                 ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1),
+f AS (SELECT oid, ts_date, ts_ms AS ts,
+             CASE WHEN json_type(after, '$.phone_number') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+                  THEN regexp_replace(regexp_replace(json_extract_string(after, '$.phone_number'), '^\\s+|\\s+$', '', 'g'),
+                                      '\\.[0-9]*$', '') END AS whole,
+             json_type(after, '$.createdAt."$date"') AS ct, json_extract(after, '$.createdAt."$date"') AS cv,
+             json_type(after, '$.updatedAt."$date"') AS ut, json_extract(after, '$.updatedAt."$date"') AS uv,
+             json_type(after, '$.metadata.receivedAt') AS rt, json_extract_string(after, '$.metadata.receivedAt') AS rs,
+             json_extract_string(after, '$.metadata.metadata.entry[0].changes[0].value.messages[0].referral.body') AS message_body,
+             json_extract_string(after, '$.metadata.metadata.entry[0].changes[0].value.messages[0].referral.source_id') AS meta_ads_id
+      FROM w)
+SELECT oid, ts_date, ts,
+       CASE WHEN regexp_full_match(whole, '[+-]?[0-9]+') THEN CAST(TRY_CAST(whole AS BIGINT) AS VARCHAR) END AS user_phone_number,
+       CASE WHEN ct IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN epoch_ms(CAST(cv AS BIGINT)) END AS created_at_ts,
+       CASE WHEN ut IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN epoch_ms(CAST(uv AS BIGINT)) END AS updated_at_ts,
+       CASE WHEN rt = 'VARCHAR' AND regexp_matches(rs, '^\\s*[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN timezone('UTC', TRY_CAST(rs AS TIMESTAMPTZ))
+            WHEN rt IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN timezone('UTC', to_timestamp(CAST(rs AS DOUBLE))) END AS release_date,
+       message_body, meta_ads_id
+FROM f
+"""

@@ -278,3 +278,23 @@ SELECT r.oid AS request_oid, r.campaign_id,
 FROM norm r WHERE r.side = 'req'
 """
 )
+
+RELEASE_REDEEM_FUNNEL_SQL = """
+WITH rel AS (
+  SELECT DISTINCT
+         CASE WHEN json_type(after, '$.campaign_id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(after, '$.campaign_id') AS BIGINT) END AS campaign_id,
+         json_extract_string(after, '$.coupon_code') AS coupon_code
+  FROM release_log WHERE CASE WHEN json_valid(after) THEN json_type(after) = 'OBJECT' ELSE false END),
+t AS (SELECT decode(value) AS txt FROM redeem_messages WHERE value IS NOT NULL),
+o AS (SELECT *, CASE WHEN json_valid(txt) THEN json_type(txt) = 'OBJECT' ELSE false END AS outer_ok FROM t),
+e AS (SELECT CASE WHEN outer_ok AND coalesce(json_type(txt, '$.payload') <> 'NULL', false) THEN json_extract(txt, '$.payload')
+                  WHEN outer_ok THEN txt END AS env FROM o),
+a AS (SELECT json_extract_string(env, '$.after') AS doc FROM e
+      WHERE CASE WHEN env IS NOT NULL THEN json_type(env) = 'OBJECT' ELSE false END),
+red AS (SELECT DISTINCT json_extract_string(doc, '$.coupon_code') AS coupon_code FROM a
+        WHERE CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' ELSE false END
+          AND json_extract_string(doc, '$.status') = 'redeemed' AND json_extract_string(doc, '$.coupon_code') IS NOT NULL)
+SELECT campaign_id, count(DISTINCT coupon_code) AS n_released,
+       count(DISTINCT CASE WHEN coupon_code IN (SELECT coupon_code FROM red) THEN coupon_code END) AS n_redeemed
+FROM rel GROUP BY campaign_id
+"""
