@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with skew handling,
@@ -81,3 +83,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a source table stored as ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise functions of a module by value when Spark sends them to Python workers.
+
+    Functions that run inside tasks (``mapInArrow``, ``applyInPandasWithState``) then reach the
+    workers without the package being installed there.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
