@@ -47,7 +47,8 @@ class TableSpec:
 
     @property
     def qualified_name(self) -> str:
-        return f"{self.database}.{self.catalog_name or self.name}"
+        """``database.table`` with both parts quoted, usable in SQL and catalog calls."""
+        return f"`{self.database}`.`{self.catalog_name or self.name}`"
 
     def with_path(self, path: str) -> "TableSpec":
         return replace(self, path=path)
