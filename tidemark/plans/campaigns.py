@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import epoch_ms_to_date, epoch_ms_to_day_string
 from tidemark.operators.envelope import unwrap_mysql_cdc
 from tidemark.operators.keys import partition_by_timestamp
 from tidemark.operators.ordered import previous_value
@@ -19,7 +18,6 @@ from tidemark.plans.inputs import (
     CAMPAIGN_MESSAGES,
     CAMPAIGN_TOPIC,
     MESSAGE_TIEBREAK,
-    REDEEM_STATUS_TOPIC,
     SCHEMA_REGISTRY,
     load,
 )

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import (
-    is_variant_number,
     json_to_map,
     json_to_struct,
     parsed_ok,

@@ -21,7 +21,10 @@ from tidemark.operators.schema import infer_json_schema, schema_paths
 from tidemark.plans.inputs import LOG_TIEBREAK, RELEASE_LOG, load
 from tidemark.session import apply_job_settings, new_work_dir
 from tidemark.sinks.table import read_stored, register_table, upsert_table
-from tidemark.sources.landed import scan_json
+from tidemark.operators.envelope import transform_mongo_cdc
+from tidemark.operators.keys import record_key
+from tidemark.session import table_path
+from tidemark.sources.landed import scan_catalog, scan_json, scan_landed
 from tidemark.spec import TableSpec
 
 
@@ -53,17 +56,40 @@ def flattened_spec(path: str, name: str) -> TableSpec:
     )
 
 
+def release_changes_table(spark: SparkSession, tables_dir: str, work: str) -> TableSpec:
+    """Load the release log into the keyed change table (documents as JSON text) and publish it.
+
+    Rows take the target change-row shape (``ts``, ``oid`` falling back to the pre-image,
+    ``ts_date`` as text); identity (ts_date, oid), newest ``ts`` wins.
+    """
+    spec = TableSpec(
+        name="release_changes", path=f"{work}/release_changes", keys=("oid",), ordering=("ts",),
+        partition_by=("ts_date",), tiebreak=LOG_TIEBREAK,
+    )
+    rows = transform_mongo_cdc(scan_landed(spark, table_path(tables_dir, RELEASE_LOG)), values_as="json")
+    valid, _ = record_key(rows, "oid")
+    result = upsert_table(spark, valid, spec)
+    register_table(spark, spec, result.schema, result.touched)
+    return spec
+
+
 def flatten_release_table(spark: SparkSession, tables_dir: str, schema: StructType | None = None) -> DataFrame:
-    """Flatten the release change table into typed columns and upsert it by (ts_date, oid)."""
+    """Flatten the published release change table into typed columns, upserted by (ts_date, oid).
+
+    The job reads the change table by its catalog name, infers one schema over every document
+    (unless ``schema`` is given), expands the documents with the derived columns, upserts the
+    flattened rows into a day-partitioned table and registers it.
+    """
     apply_job_settings(spark)
     work = new_work_dir(spark, "flatten")
-    rows = release_change_rows(spark, tables_dir)
+    changes = release_changes_table(spark, tables_dir, work)
+    rows = scan_catalog(spark, changes.qualified_name, ["oid", "ts_date", "ts", "values", "kafka_partition", "kafka_offset"])
     if schema is None:
         schema = infer_json_schema(spark, _object_texts(rows, "values"), "values", f"{work}/documents")
     flat = flatten_documents(rows, schema, keep=("oid", "ts_date", "ts", "kafka_partition", "kafka_offset"))
     spec = flattened_spec(f"{work}/release_flat", "release_flat")
     result = upsert_table(spark, flat, spec)
-    register_table(spark, spec, result.schema)
+    register_table(spark, spec, result.schema, result.touched)
     return read_stored(spark, spec).drop("kafka_partition", "kafka_offset")
 
 
@@ -75,7 +101,7 @@ def flatten_release_fixed_columns(spark: SparkSession, tables_dir: str) -> DataF
     flat = flatten_fixed(rows, keep=("oid", "ts_date", "ts", "kafka_partition", "kafka_offset"))
     spec = flattened_spec(f"{work}/release_flat_fixed", "release_flat_fixed")
     result = upsert_table(spark, flat, spec)
-    register_table(spark, spec, result.schema)
+    register_table(spark, spec, result.schema, result.touched)
     return read_stored(spark, spec).select(
         "oid", "ts_date", "ts", "user_phone_number", "created_at_ts", "updated_at_ts", "release_date", "message_body", "meta_ads_id"
     )

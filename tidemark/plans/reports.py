@@ -298,3 +298,35 @@ SELECT campaign_id, count(DISTINCT coupon_code) AS n_released,
        count(DISTINCT CASE WHEN coupon_code IN (SELECT coupon_code FROM red) THEN coupon_code END) AS n_redeemed
 FROM rel GROUP BY campaign_id
 """
+
+
+def release_to_redeem_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from a coupon's first release change to its first redemption, per campaign.
+
+    Each coupon code is reduced to one row on each side first (earliest release change with its
+    campaign; earliest redeemed change), so the join is one-to-one however many changes a code
+    has.  Percentiles are approximate (quantile summaries, 0.01% rank error).
+    """
+    release = parse_document(load(spark, tables_dir, RELEASE_LOG), "campaign_id bigint, coupon_code string").where(F.col("doc_ok"))
+    released = (
+        release.where(F.col("doc.coupon_code").isNotNull() & F.col("ts_ms").isNotNull())
+        .groupBy(F.col("doc.coupon_code").alias("coupon_code"))
+        .agg(
+            F.min("ts_ms").alias("released_ms"),
+            F.min_by(F.col("doc.campaign_id"), F.struct("ts_ms", "kafka_partition", "kafka_offset")).alias("campaign_id"),
+        )
+    )
+    redeem = parse_document(redeem_envelopes(spark, tables_dir).where(F.col("parsed")), "coupon_code string, status string")
+    redeemed = (
+        redeem.where(F.col("doc_ok") & (F.col("doc.status") == "redeemed") & F.col("ts_ms").isNotNull())
+        .groupBy(F.col("doc.coupon_code").alias("coupon_code"))
+        .agg(F.min("ts_ms").alias("redeemed_ms"))
+    )
+    pairs = released.join(redeemed, "coupon_code").withColumn("latency_ms", F.col("redeemed_ms") - F.col("released_ms"))
+    q = F.percentile_approx("latency_ms", [0.5, 0.9], 10000)
+    return pairs.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("n_redeemed"),
+        q[0].alias("p50_ms"),
+        q[1].alias("p90_ms"),
+        F.max("latency_ms").alias("max_ms"),
+    )

@@ -20,7 +20,7 @@ from tidemark.operators.ordered import exact_median, max_before, next_value
 from tidemark.plans.inputs import LOG_POSITION, LOG_TIEBREAK, RELEASE_LOG, load, release_table_spec
 from tidemark.plans.landed import load_landed
 from tidemark.session import apply_job_settings, new_work_dir, table_path
-from tidemark.sinks.table import read_snapshot, read_stored, register_table, sync_partitions, upsert_table
+from tidemark.sinks.table import read_snapshot, read_stored, sync_partitions, upsert_table
 from tidemark.sources.landed import scan_landed
 
 HOUR_MS = 3_600_000

@@ -233,11 +233,14 @@ def _ddl_columns(schema: StructType, partition_by: list[str]) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + part)
 
 
-def register_table(spark: SparkSession, spec: TableSpec, schema: StructType | None = None) -> str:
+def register_table(
+    spark: SparkSession, spec: TableSpec, schema: StructType | None = None, touched: list[tuple] | None = None
+) -> str:
     """Publish the table as ``database.name`` at its path, or refresh an existing entry.
 
-    New columns in the stored rows are added to the entry (``ALTER TABLE ADD COLUMNS``), and the
-    partition folders are registered so the entry reads every committed partition.
+    New columns in the stored rows are added to the entry (``ALTER TABLE ADD COLUMNS``).  A new
+    entry registers every partition folder; a refresh after an upsert registers only the
+    partitions that upsert wrote (``touched``), so the cost follows the batch, not the table.
     """
     name = spec.qualified_name
     if schema is None:
@@ -246,21 +249,42 @@ def register_table(spark: SparkSession, spec: TableSpec, schema: StructType | No
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{spec.database}`")
     if spark.catalog.tableExists(name) and not registered_here(spark, spec):
         spark.sql(f"DROP TABLE {name}")
+    created = False
     if not spark.catalog.tableExists(name):
         spark.sql(
             f"CREATE TABLE {name} ({_ddl_columns(schema, parts)}) USING parquet "
             f"PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)}) LOCATION '{spec.path}'"
         )
+        created = True
     else:
         current = set(spark.table(name).schema.fieldNames())
         added = [f for f in schema.fields if f.name not in current]
         if added:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
             spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
-    sync_partitions(spark, spec)
+    if created or touched is None or any(v is None for t in touched for v in t):
+        sync_partitions(spark, spec)
+    else:
+        add_partitions(spark, spec, touched)
     return name
 
 
+# Partitions added to a catalog entry per statement.
+PARTITIONS_PER_STATEMENT = 500
+
+
+def add_partitions(spark: SparkSession, spec: TableSpec, values: list[tuple]) -> None:
+    """Register the given partition values (written folders) with the table's catalog entry."""
+    parts = storage_partitions(spec)
+    name = spec.qualified_name
+    specs = [
+        "PARTITION (" + ", ".join(f"`{c}` = '{v}'" for c, v in zip(parts, row)) + ")" for row in values
+    ]
+    for i in range(0, len(specs), PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(specs[i : i + PARTITIONS_PER_STATEMENT]))
+    spark.catalog.refreshTable(name)
+
+
 def sync_partitions(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """Register every partition folder of the table with its catalog entry and list them."""
     name = spec.qualified_name
