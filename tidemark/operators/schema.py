@@ -132,13 +132,19 @@ def infer_json_schema(spark: SparkSession, texts: DataFrame, column: str, scratc
     Malformed documents are ignored.
     """
     texts.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).write.mode("overwrite").text(scratch_path)
-    inferred = (
-        spark.read.option("samplingRatio", 1.0)
-        .option("mode", "DROPMALFORMED")
-        .option("prefersDecimal", "false")
-        .json(scratch_path)
-        .schema
-    )
+    # Field names are case-sensitive: `status` and `Status` are two fields.
+    previous = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        inferred = (
+            spark.read.option("samplingRatio", 1.0)
+            .option("mode", "DROPMALFORMED")
+            .option("prefersDecimal", "false")
+            .json(scratch_path)
+            .schema
+        )
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", previous)
     return StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
 
 
