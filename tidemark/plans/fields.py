@@ -24,9 +24,7 @@ from tidemark.operators.envelope import expand_struct, normalize_mongo_cdc, prev
 from tidemark.operators.keys import composite_key as split_composite_key
 from tidemark.operators.keys import partition_by_field
 from tidemark.operators.schema import apply_source_schema as hold_to_source_schema
-from tidemark.plans.inputs import RELEASE_LOG, REQUEST_LOG, load
-from tidemark.sources.landed import scan_landed
-from tidemark.session import table_path
+from tidemark.plans.inputs import RELEASE_LOG, REQUEST_LOG, landed_log, load
 
 POS = ["kafka_partition", "kafka_offset"]
 
@@ -182,7 +180,7 @@ def transformed_release(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landed_day_rows(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     """Landed release envelopes of one day (``yyyy-MM-dd``), or of every day when ``day`` is None."""
-    df = scan_landed(spark, table_path(tables_dir, RELEASE_LOG), day)
+    df = landed_log(spark, tables_dir, day)
     return df.select(*POS, "op", "ts_ms", "before", "after")
 
 

@@ -18,13 +18,12 @@ from tidemark.operators.documents import text_oid
 from tidemark.operators.flatten import flatten_documents, flatten_fixed
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.schema import infer_json_schema, schema_paths
-from tidemark.plans.inputs import LOG_TIEBREAK, RELEASE_LOG, load
+from tidemark.plans.inputs import LOG_TIEBREAK, RELEASE_LOG, landed_log, load
 from tidemark.session import apply_job_settings, new_work_dir
 from tidemark.sinks.table import read_stored, register_table, upsert_table
 from tidemark.operators.envelope import transform_mongo_cdc
 from tidemark.operators.keys import record_key
-from tidemark.session import table_path
-from tidemark.sources.landed import scan_catalog, scan_json, scan_landed
+from tidemark.sources.landed import scan_catalog, scan_json
 from tidemark.spec import TableSpec
 
 
@@ -66,7 +65,7 @@ def release_changes_table(spark: SparkSession, tables_dir: str, work: str) -> Ta
         name="release_changes", path=f"{work}/release_changes", keys=("oid",), ordering=("ts",),
         partition_by=("ts_date",), tiebreak=LOG_TIEBREAK,
     )
-    rows = transform_mongo_cdc(scan_landed(spark, table_path(tables_dir, RELEASE_LOG)), values_as="json")
+    rows = transform_mongo_cdc(landed_log(spark, tables_dir), values_as="json")
     valid, _ = record_key(rows, "oid")
     result = upsert_table(spark, valid, spec)
     register_table(spark, spec, result.schema, result.touched)

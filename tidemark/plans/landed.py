@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.envelope import normalize_mongo_cdc
 from tidemark.operators.keys import REJECT_REASON, record_key
-from tidemark.plans.inputs import RELEASE_LOG, release_table_spec
+from tidemark.plans.inputs import RELEASE_LOG, landed_log, release_table_spec
 from tidemark.session import apply_job_settings, new_work_dir, table_path
 from tidemark.sinks.table import UpsertResult, read_stored, register_table, upsert_table, write_partitioned
 from tidemark.sources.landed import landed_days, scan_landed
@@ -46,7 +46,7 @@ def landed_release_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_job_settings(spark)
     work = new_work_dir(spark, "landed-release")
     spec = release_table_spec(f"{work}/release_cdc")
-    envelopes = scan_landed(spark, table_path(tables_dir, RELEASE_LOG))
+    envelopes = landed_log(spark, tables_dir)
     load_landed(spark, envelopes, spec, quarantine_path=f"{work}/release_cdc_rejected")
     return read_stored(spark, spec).select(*TABLE_COLUMNS)
 
@@ -61,9 +61,8 @@ def landed_daily_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_job_settings(spark)
     work = new_work_dir(spark, "landed-daily")
     spec = release_table_spec(f"{work}/release_cdc", name="release_cdc_daily")
-    path = table_path(tables_dir, RELEASE_LOG)
-    for day in landed_days(scan_landed(spark, path)):
-        load_landed(spark, scan_landed(spark, path, day), spec, quarantine_path=f"{work}/release_cdc_rejected")
+    for day in landed_days(scan_landed(spark, table_path(tables_dir, RELEASE_LOG))):
+        load_landed(spark, landed_log(spark, tables_dir, day), spec, quarantine_path=f"{work}/release_cdc_rejected")
     return read_stored(spark, spec).select("oid", "ts_date", "ts_ms", "op")
 
 
@@ -74,7 +73,7 @@ def write_partitioned_release(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     apply_job_settings(spark)
     work = new_work_dir(spark, "write-partitioned")
-    rows = normalize_mongo_cdc(scan_landed(spark, table_path(tables_dir, RELEASE_LOG)))
+    rows = normalize_mongo_cdc(landed_log(spark, tables_dir))
     valid, _ = record_key(rows, "oid")
     path = f"{work}/release_rows"
     write_partitioned(valid, path, ["ts_date"])

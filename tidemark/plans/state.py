@@ -17,11 +17,10 @@ from tidemark.functions.time import epoch_ms_to_date
 from tidemark.operators.documents import envelope_oid, key_oid, text_oid
 from tidemark.operators.latest import drop_copies, latest_per_key
 from tidemark.operators.ordered import exact_median, max_before, next_value
-from tidemark.plans.inputs import LOG_POSITION, LOG_TIEBREAK, RELEASE_LOG, load, release_table_spec
+from tidemark.plans.inputs import LOG_POSITION, LOG_TIEBREAK, RELEASE_LOG, landed_log, load, release_table_spec
 from tidemark.plans.landed import load_landed
-from tidemark.session import apply_job_settings, new_work_dir, table_path
+from tidemark.session import apply_job_settings, new_work_dir
 from tidemark.sinks.table import read_snapshot, read_stored, sync_partitions, upsert_table
-from tidemark.sources.landed import scan_landed
 
 HOUR_MS = 3_600_000
 
@@ -179,8 +178,7 @@ def merge_upsert_state(spark: SparkSession, tables_dir: str, split_day: str = "2
     """
     apply_job_settings(spark)
     work, spec = _landed_spec(spark, "merge-upsert", "release_cdc_merge")
-    path = table_path(tables_dir, RELEASE_LOG)
-    log = scan_landed(spark, path)
+    log = landed_log(spark, tables_dir)
     load_landed(spark, log.where(F.col("land_day") < split_day), spec, register=False)
     load_landed(spark, log.where(F.col("land_day") >= split_day), spec, register=False)
     return read_stored(spark, spec).select("ts_date", "oid", "ts_ms", "op", "values")
@@ -212,7 +210,7 @@ def upsert_touched_partitions(spark: SparkSession, tables_dir: str, day: str = "
     """
     apply_job_settings(spark)
     work, spec = _landed_spec(spark, "touched-partitions", "release_cdc_touched")
-    log = scan_landed(spark, table_path(tables_dir, RELEASE_LOG))
+    log = landed_log(spark, tables_dir)
     load_landed(spark, log.where(F.col("land_day") < day), spec, register=False)
     before = _partition_files(spark, spec.path, "ts_date")
     load_landed(spark, log.where(F.col("land_day") == day), spec, register=False)
@@ -236,7 +234,7 @@ def register_release_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     apply_job_settings(spark)
     work, spec = _landed_spec(spark, "register-table", "release_cdc")
-    log = scan_landed(spark, table_path(tables_dir, RELEASE_LOG))
+    log = landed_log(spark, tables_dir)
     load_landed(spark, log.where(F.col("land_day") < "2026-03-16"), spec)
     load_landed(spark, log.where(F.col("land_day") >= "2026-03-16"), spec)
     return spark.sql(f"SELECT ts_date, count(*) AS n_rows FROM {spec.qualified_name} GROUP BY ts_date")
@@ -246,7 +244,7 @@ def sync_release_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register every partition folder of the written release table and list the partition values."""
     apply_job_settings(spark)
     work, spec = _landed_spec(spark, "sync-partitions", "release_cdc_parts")
-    load_landed(spark, scan_landed(spark, table_path(tables_dir, RELEASE_LOG)), spec)
+    load_landed(spark, landed_log(spark, tables_dir), spec)
     listed = sync_partitions(spark, spec)
     value = F.regexp_extract(F.col("partition"), r"^ts_date=(.*)$", 1)
     return listed.select(F.when(value == "__HIVE_DEFAULT_PARTITION__", F.lit(None)).otherwise(value).alias("partition"))
@@ -256,7 +254,7 @@ def table_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the keyed release table against its log: identities present once, with the winning change."""
     apply_job_settings(spark)
     work, spec = _landed_spec(spark, "reconcile", "release_cdc_check")
-    log = scan_landed(spark, table_path(tables_dir, RELEASE_LOG))
+    log = landed_log(spark, tables_dir)
     load_landed(spark, log, spec, register=False)
     table = read_stored(spark, spec).select(
         "ts_date", "oid", F.struct("ts_ms", "kafka_partition", "kafka_offset").alias("_t")

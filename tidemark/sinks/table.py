@@ -187,17 +187,19 @@ def _partition_filter(columns: list[str], values: list[tuple]) -> Column:
     return reduce(lambda a, b: a | b, terms)
 
 
-def upsert_table(spark: SparkSession, batch: DataFrame, spec: TableSpec) -> UpsertResult:
+def upsert_table(spark: SparkSession, batch: DataFrame, spec: TableSpec, persist: bool = False) -> UpsertResult:
     """Create the table or upsert ``batch`` into it, rewriting only the partitions it touches.
 
-    The batch is persisted for the length of the upsert, because it is read twice: once for the
-    touched partition values (a distinct over the partition columns, at most one value per
-    partition) and once for the merge.
+    The batch is read twice: first for its touched partition values, a distinct over the
+    partition columns that Catalyst prunes to the few columns those values need (documents are
+    not parsed for it), then for the merge.  ``persist=True`` keeps the batch cached in between,
+    for inputs that are expensive to recompute and small enough to cache.
     """
     batch = with_storage_partition(mark_deletes(batch, spec) if spec.delete_when else batch, spec)
     parts = storage_partitions(spec)
     result = UpsertResult(table=spec)
-    batch = batch.persist()
+    if persist:
+        batch = batch.persist()
     try:
         touched_df = batch.select(*parts).distinct()
         touched = [tuple(r) for r in touched_df.collect()]
@@ -223,7 +225,8 @@ def upsert_table(spark: SparkSession, batch: DataFrame, spec: TableSpec) -> Upse
         write_schema_file(spark, spec.path, merged.schema)
         result.schema = merged.schema
     finally:
-        batch.unpersist()
+        if persist:
+            batch.unpersist()
     return result
 
 
