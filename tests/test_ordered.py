@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -29,31 +30,38 @@ def collect(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_next_value_matches_lead(spark):
+@pytest.mark.parametrize("by_range", [True, False])
+def test_next_value_matches_lead(spark, by_range):
     df = spark.createDataFrame(rows(), SCHEMA)
-    got = next_value(df, ["k"], ["t", "o"], F.floor(F.col("t") / 7_000_000), "t", out="nxt")
+    bucket = None if by_range else F.floor(F.col("t") / 7_000_000)
+    got = next_value(df, ["k"], ["t", "o"], bucket, "t", out="nxt")
     want = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t", "o")))
     assert collect(got, "k", "o", "nxt") == collect(want, "k", "o", "nxt")
 
 
-def test_previous_value_matches_lag(spark):
+@pytest.mark.parametrize("by_range", [True, False])
+def test_previous_value_matches_lag(spark, by_range):
     df = spark.createDataFrame(rows(3), SCHEMA)
     w = Window.partitionBy("k").orderBy("t", "o")
-    got = previous_value(df, ["k"], ["t", "o"], F.floor(F.col("t") / 5_000_000), "v", out="prv", flag="has")
+    bucket = None if by_range else F.floor(F.col("t") / 5_000_000)
+    got = previous_value(df, ["k"], ["t", "o"], bucket, "v", out="prv", flag="has")
     want = df.withColumns({"prv": F.lag("v").over(w), "has": F.lag(F.lit(True)).over(w).isNotNull()})
     assert collect(got, "k", "o", "prv", "has") == collect(want, "k", "o", "prv", "has")
 
 
-def test_max_before_matches_running_max(spark):
+@pytest.mark.parametrize("by_range", [True, False])
+def test_max_before_matches_running_max(spark, by_range):
     df = spark.createDataFrame(rows(5), SCHEMA)
     w = Window.partitionBy("k").orderBy("t", "o").rowsBetween(Window.unboundedPreceding, -1)
-    got = max_before(df, ["k"], ["t", "o"], F.floor(F.col("t") / 3_000_000), "v", out="m")
+    bucket = None if by_range else F.floor(F.col("t") / 3_000_000)
+    got = max_before(df, ["k"], ["t", "o"], bucket, "v", out="m")
     want = df.withColumn("m", F.max("v").over(w))
     assert collect(got, "k", "o", "m") == collect(want, "k", "o", "m")
 
 
 def test_exact_median_matches_percentile(spark):
-    df = spark.createDataFrame(rows(11), SCHEMA)
+    # Repeated values included: each row counts.
+    df = spark.createDataFrame(rows(11) + rows(11)[:500], SCHEMA)
     got = exact_median(df, ["k"], "v", bucket_width=16)
     want = df.where("v is not null").groupBy("k").agg(F.percentile("v", 0.5).alias("median"))
     assert collect(got, "k", "median") == collect(want, "k", "median")

@@ -2,9 +2,14 @@
 
 A plain window partitioned by the key sorts every row of a key in one task, so a key holding a
 third of the rows becomes a third of the job in a single task.  These helpers split each key's
-rows into ordered buckets (for example hours of the ordering time), do the row-level work per
-(key, bucket), and stitch buckets together through a small per-(key, bucket) summary, whose
-per-key window only sees one row per bucket.  Results are exact.
+rows into ordered buckets, do the row-level work per (key, bucket), and stitch buckets together
+through a small per-(key, bucket) summary, whose per-key window only sees one row per bucket.
+Results are exact.
+
+By default the buckets are the partitions of a range partitioning on (key, order): Spark samples
+the sort key and cuts it into ranges of about equal size, so no bucket holds more than its share
+of the rows however the keys or the times are skewed.  A caller may pass its own bucket column
+(for example the hour of the ordering time) when it knows the data is not bursty.
 """
 
 from __future__ import annotations
@@ -19,21 +24,33 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def with_order_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column | None) -> DataFrame:
+    """Add ``_bucket_n``, non-decreasing along ``order`` within each key.
+
+    Without a bucket column, rows are range-partitioned on (keys, order) and the partition
+    number is the bucket, which bounds every bucket by the size of one range.
+    """
+    if bucket is not None:
+        return df.withColumn("_bucket_n", bucket)
+    ranged = df.repartitionByRange(*_cols(keys), *_cols(order))
+    return ranged.withColumn("_bucket_n", F.spark_partition_id())
+
+
 def next_value(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     value: str,
     out: str = "next_value",
 ) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same key in ``order`` (null for the last).
 
-    ``bucket`` must never decrease along ``order`` within a key (for example the hour of the
-    ordering time when ordering by time first).
+    A given ``bucket`` must never decrease along ``order`` within a key (for example the hour
+    of the ordering time when ordering by time first); None buckets by range.
     """
     keys, order = list(keys), list(order)
-    b = df.withColumn("_bucket_n", bucket)
+    b = with_order_buckets(df, keys, order, bucket)
     part = keys + ["_bucket_n"]
     w_in = Window.partitionBy(*part).orderBy(*_cols(order))
     rows = b.withColumns(
@@ -51,16 +68,17 @@ def max_before(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     value: str,
     out: str = "max_before",
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among earlier rows of the same key in ``order``.
 
-    Null when no earlier row has a value.  ``bucket`` must never decrease along ``order``.
+    Null when no earlier row has a value.  A given ``bucket`` must never decrease along
+    ``order``; None buckets by range.
     """
     keys, order = list(keys), list(order)
-    b = df.withColumn("_bucket_n", bucket)
+    b = with_order_buckets(df, keys, order, bucket)
     part = keys + ["_bucket_n"]
     w_in = Window.partitionBy(*part).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
     rows = b.withColumn("_max_in", F.max(F.col(value)).over(w_in))
@@ -75,8 +93,10 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, bucket_width: i
     """Exact median of an integral ``value`` per key, without gathering a key's rows in one task.
 
     A histogram of value ranges per key (a partial aggregate) locates the range holding the two
-    middle ranks; only the rows of those ranges are sorted.  The median of an even count is the
-    mean of the two middle values.
+    middle ranks; inside those ranges rows are counted per distinct value (again a partial
+    aggregate, so repeated values collapse before the shuffle) and the middle values are found
+    by a running count over at most ``bucket_width`` distinct values.  The median of an even
+    count is the mean of the two middle values.
     """
     keys = list(keys)
     v = F.col(value).cast("long")
@@ -85,13 +105,17 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, bucket_width: i
     w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumns({"_end": F.sum("_c").over(w), "_n": F.sum("_c").over(Window.partitionBy(*keys))})
     hist = hist.withColumn("_start", F.col("_end") - F.col("_c"))
-    targets = hist.select(
-        *_cols(keys), "_b", "_start", "_end", F.explode(F.array(F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2))).alias("_k")
-    ).where((F.col("_k") >= F.col("_start")) & (F.col("_k") < F.col("_end")))
-    targets = targets.select(*_cols(keys), "_b", (F.col("_k") - F.col("_start")).alias("_local")).distinct()
+    middle = F.array(F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2))
+    targets = hist.select(*_cols(keys), "_b", "_start", "_end", F.explode(middle).alias("_k")).where(
+        (F.col("_k") >= F.col("_start")) & (F.col("_k") < F.col("_end"))
+    )
+    targets = targets.select(*_cols(keys), "_b", (F.col("_k") - F.col("_start")).alias("_local"))
     wanted = rows.join(targets.select(*keys, "_b").distinct(), keys + ["_b"], "left_semi")
-    ranked = wanted.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_b").orderBy("_v")) - 1)
-    picked = ranked.join(targets, keys + ["_b", "_local"], "inner")
+    counts = wanted.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
+    wv = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn("_upto", F.sum("_vc").over(wv))
+    counts = counts.withColumn("_from", F.col("_upto") - F.col("_vc"))
+    picked = counts.join(targets, keys + ["_b"]).where((F.col("_local") >= F.col("_from")) & (F.col("_local") < F.col("_upto")))
     return picked.groupBy(*keys).agg(F.avg("_v").alias(out))
 
 
@@ -99,7 +123,7 @@ def previous_value(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     value: str,
     out: str = "previous_value",
     flag: str = "has_previous",
@@ -107,10 +131,10 @@ def previous_value(
     """Add ``out``: ``value`` of the previous row of the same key in ``order``, and ``flag``: whether
     there is a previous row (so a null previous value is told apart from none).
 
-    ``bucket`` must never decrease along ``order`` within a key.
+    A given ``bucket`` must never decrease along ``order`` within a key; None buckets by range.
     """
     keys, order = list(keys), list(order)
-    b = df.withColumn("_bucket_n", bucket)
+    b = with_order_buckets(df, keys, order, bucket)
     part = keys + ["_bucket_n"]
     w_in = Window.partitionBy(*part).orderBy(*_cols(order))
     rows = b.withColumns({"_prev_in": F.lag(F.col(value)).over(w_in), "_first_in": F.lag(F.lit(True)).over(w_in).isNull()})

@@ -26,7 +26,6 @@ from tidemark.sinks.table import read_snapshot, upsert_table
 from tidemark.sources.avro import OK, decode_avro_messages, frame_columns
 from tidemark.spec import TableSpec
 
-DAY_MS = 86_400_000
 
 
 def value_subject(topic: str) -> str:
@@ -143,9 +142,8 @@ def campaign_budget_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition",
         "offset",
     )
-    day = F.floor(F.col("_event_origin_ts_ms") / DAY_MS)
     with_prev = previous_value(
-        rows, ["campaign_id"], ["_event_origin_ts_ms", "partition", "offset"], day, "budget", out="_prev", flag="_has_prev"
+        rows, ["campaign_id"], ["_event_origin_ts_ms", "partition", "offset"], None, "budget", out="_prev", flag="_has_prev"
     )
     changed = with_prev.where(~F.col("_has_prev") | ~F.col("budget").eqNullSafe(F.col("_prev")))
     return changed.select("campaign_id", "_event_origin_ts_ms", "budget").distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.json import json_to_map
 from tidemark.functions.time import epoch_ms_to_date
 from tidemark.operators.documents import text_oid
+from tidemark.operators.layout import spread
 from tidemark.session import apply_job_settings, table_path
 from tidemark.sources.landed import scan_landed
 from tidemark.spec import TableSpec
@@ -34,19 +35,6 @@ MESSAGE_POSITION = ("topic", "partition", "offset")
 MESSAGE_TIEBREAK = ("partition", "offset")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a coarse input over the cluster's cores before per-row parsing.
-
-    A source stored in fewer splits than there are cores (a small file with one row group)
-    would parse its documents on a few cores only; such an input is redistributed round-robin.
-    Inputs with at least as many splits as cores, as at scale, are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One source table of the folder, with the job settings applied to the session."""
     apply_job_settings(spark)

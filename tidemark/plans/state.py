@@ -22,7 +22,6 @@ from tidemark.plans.landed import load_landed
 from tidemark.session import apply_job_settings, new_work_dir
 from tidemark.sinks.table import read_snapshot, read_stored, sync_partitions, upsert_table
 
-HOUR_MS = 3_600_000
 
 
 def _release(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,8 +107,7 @@ def document_history_intervals(spark: SparkSession, tables_dir: str) -> DataFram
     df = drop_copies(_release(spark, tables_dir), LOG_POSITION).where(F.col("ts_ms").isNotNull())
     df = df.withColumn("oid", envelope_oid()).where(F.col("oid").isNotNull())
     df = df.select("oid", "kafka_offset", "ts_ms", "op")
-    hour = F.floor(F.col("ts_ms") / HOUR_MS)
-    out = next_value(df, ["oid"], ["ts_ms", "kafka_offset"], hour, "ts_ms", out="valid_to")
+    out = next_value(df, ["oid"], ["ts_ms", "kafka_offset"], None, "ts_ms", out="valid_to")
     return out.select(
         "oid",
         "kafka_offset",
@@ -157,8 +155,7 @@ def late_event_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = df.withColumn("oid", text_oid("after")).where(F.col("oid").isNotNull())
     df = df.select("oid", "ts_ms", "op", "kafka_partition", "kafka_offset", "kafka_ts")
     final = _winners(df, ["oid"]).select("oid", "ts_ms", "op")
-    hour = F.floor(F.unix_millis(F.col("kafka_ts")) / HOUR_MS)
-    arrived = max_before(df, ["oid"], ["kafka_ts", "kafka_partition", "kafka_offset"], hour, "ts_ms", out="_seen_max")
+    arrived = max_before(df, ["oid"], ["kafka_ts", "kafka_partition", "kafka_offset"], None, "ts_ms", out="_seen_max")
     late = arrived.groupBy("oid").agg(
         F.count(F.when(F.col("ts_ms") < F.col("_seen_max"), F.lit(1))).alias("late_overridden")
     )
