@@ -77,3 +77,28 @@ def test_flagship_load_counts_match_sql(spark, small_tables_dir):
     expected = duck(small_tables_dir).sql(state.LATEST_PER_DAY_KEY_SQL).fetchall()
     got = {(r["ts_date"], r["oid"], r["ts_ms"], r["op"]) for r in table.collect()}
     assert got == {tuple(r) for r in expected}
+
+
+ANSI_CASES = [
+    (fields.normalized_phones, fields.NORMALIZED_PHONES_SQL),
+    (fields.change_dates, fields.CHANGE_DATES_SQL),
+    (fields.received_at_timestamps, fields.RECEIVED_AT_SQL),
+    (fields.request_structs, fields.REQUEST_STRUCTS_SQL),
+    (state.latest_per_day_key_state, state.LATEST_PER_DAY_KEY_SQL),
+    (messages.decode_redeem_json, messages.DECODED_REDEEM_SQL),
+    (campaigns.resolve_versions, campaigns.RESOLVE_VERSIONS_SQL),
+    (flatten.flatten_release_fixed_columns, flatten.FLATTEN_FIXED_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ANSI_CASES, ids=[c[0].__name__ for c in ANSI_CASES])
+def test_results_do_not_depend_on_ansi_mode(spark, job, sql):
+    from conftest import data_root
+
+    tables = os.path.join(data_root(), "odd")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        problem = diff(job(spark, tables), duck(tables), sql)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert problem is None, problem

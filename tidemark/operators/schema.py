@@ -126,12 +126,13 @@ def schema_paths(schema: StructType, prefix: str = "") -> list[tuple[str, str]]:
 def infer_json_schema(spark: SparkSession, texts: DataFrame, column: str, scratch_path: str) -> StructType:
     """Infer one schema over every JSON document of a string column.
 
-    The column is written as text files under ``scratch_path`` (shared storage) and read with
+    The column is written as text files under ``scratch_path`` (a new folder on shared storage)
+    and read with
     the JSON reader's inference over all lines, a distributed fold over every document:
     integers only give bigint, integers with decimals give double, any other mix gives string.
     Malformed documents are ignored.
     """
-    texts.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).write.mode("overwrite").text(scratch_path)
+    texts.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).write.text(scratch_path)
     # Field names are case-sensitive: `status` and `Status` are two fields.
     previous = spark.conf.get("spark.sql.caseSensitive")
     spark.conf.set("spark.sql.caseSensitive", "true")
