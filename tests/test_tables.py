@@ -142,3 +142,14 @@ def test_daily_loads_equal_one_load(spark, small_tables_dir):
     daily = landed.landed_daily_incremental(spark, small_tables_dir)
     whole = landed.landed_release_upsert(spark, small_tables_dir).select("oid", "ts_date", "ts_ms", "op")
     assert rows_of(daily, "oid", "ts_date", "ts_ms", "op") == rows_of(whole, "oid", "ts_date", "ts_ms", "op")
+
+
+def test_catalog_name_of_a_table_with_tombstones_hides_them(spark):
+    spec = spec_for(spark, "tomb_view", partition_by=("day",), delete_when="op = 'd'")
+    r = upsert_table(spark, spark.createDataFrame([("a", D1, 1, 0, 1, "x", "c"), ("b", D1, 1, 0, 2, "y", "c")], ROW), spec)
+    register_table(spark, spec, r.schema, r.touched)
+    r = upsert_table(spark, spark.createDataFrame([("a", D1, 2, 0, 3, None, "d")], ROW), spec)
+    register_table(spark, spec, r.schema, r.touched)
+    assert rows_of(spark.table(spec.qualified_name), "k") == [("b",)]
+    assert "_deleted" not in spark.table(spec.qualified_name).columns
+    assert spark.table(spec.storage_name).count() == 2

@@ -86,7 +86,7 @@ def catalog_location(spark: SparkSession, name: str) -> str | None:
 
 def registered_here(spark: SparkSession, spec: TableSpec) -> bool:
     """Whether the spec's catalog name points at the spec's own path."""
-    location = catalog_location(spark, spec.qualified_name)
+    location = catalog_location(spark, spec.storage_name)
     return location is not None and location == qualified(spark, spec.path)
 
 
@@ -140,7 +140,7 @@ def stored_schema(spark: SparkSession, spec: TableSpec) -> StructType | None:
     """Schema of the stored rows: from the catalog entry when registered, else from the table's
     schema file, else from the data files' footers."""
     if registered_here(spark, spec):
-        return spark.table(spec.qualified_name).schema
+        return spark.table(spec.storage_name).schema
     if not table_exists(spark, spec.path):
         return None
     kept = read_schema_file(spark, spec.path)
@@ -244,8 +244,10 @@ def register_table(
     New columns in the stored rows are added to the entry (``ALTER TABLE ADD COLUMNS``).  A new
     entry registers every partition folder; a refresh after an upsert registers only the
     partitions that upsert wrote (``touched``), so the cost follows the batch, not the table.
+    A table with tombstones is stored under ``<name>_stored`` and published as a view that
+    hides deleted rows.
     """
-    name = spec.qualified_name
+    name = spec.storage_name
     if schema is None:
         schema = spark.read.option("mergeSchema", "true").parquet(spec.path).schema
     parts = storage_partitions(spec)
@@ -269,7 +271,11 @@ def register_table(
         sync_partitions(spark, spec)
     else:
         add_partitions(spark, spec, touched)
-    return name
+    if spec.delete_when:
+        hidden = {DELETED, BUCKET} if not spec.partition_by else {DELETED}
+        cols = ", ".join(f"`{c}`" for c in spark.table(name).columns if c not in hidden)
+        spark.sql(f"CREATE OR REPLACE VIEW {spec.qualified_name} AS SELECT {cols} FROM {name} WHERE NOT `{DELETED}`")
+    return spec.qualified_name
 
 
 # Partitions added to a catalog entry per statement.
@@ -279,7 +285,7 @@ PARTITIONS_PER_STATEMENT = 500
 def add_partitions(spark: SparkSession, spec: TableSpec, values: list[tuple]) -> None:
     """Register the given partition values (written folders) with the table's catalog entry."""
     parts = storage_partitions(spec)
-    name = spec.qualified_name
+    name = spec.storage_name
     specs = [
         "PARTITION (" + ", ".join(f"`{c}` = '{v}'" for c, v in zip(parts, row)) + ")" for row in values
     ]
@@ -290,7 +296,7 @@ def add_partitions(spark: SparkSession, spec: TableSpec, values: list[tuple]) ->
 
 def sync_partitions(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """Register every partition folder of the table with its catalog entry and list them."""
-    name = spec.qualified_name
+    name = spec.storage_name
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
     return spark.sql(f"SHOW PARTITIONS {name}")
@@ -298,7 +304,7 @@ def sync_partitions(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 def catalog_snapshot(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """The registered table without tombstones and storage buckets."""
-    df = spark.table(spec.qualified_name)
+    df = spark.table(spec.storage_name)
     if not spec.partition_by and BUCKET in df.columns:
         df = df.drop(BUCKET)
     return hide_deleted(df) if DELETED in df.columns else df

@@ -50,6 +50,17 @@ class TableSpec:
         """``database.table`` with both parts quoted, usable in SQL and catalog calls."""
         return f"`{self.database}`.`{self.catalog_name or self.name}`"
 
+    @property
+    def storage_name(self) -> str:
+        """Catalog name of the stored rows.
+
+        A table with tombstones stores them under ``<name>_stored``; its own name is then a view
+        that hides deleted rows.  Other tables are stored under their own name.
+        """
+        if self.delete_when:
+            return f"`{self.database}`.`{self.catalog_name or self.name}_stored`"
+        return self.qualified_name
+
     def with_path(self, path: str) -> "TableSpec":
         return replace(self, path=path)
 
