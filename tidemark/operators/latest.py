@@ -41,6 +41,16 @@ def latest_per_key(
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def drop_copies(df: DataFrame, position: Iterable[str]) -> DataFrame:
-    """Drop redelivered copies: rows equal in their source position are the same record."""
-    return df.dropDuplicates(list(position))
+def drop_copies(df: DataFrame, position: Iterable[str], keep: Iterable[str | Column] | None = None) -> DataFrame:
+    """Drop redelivered copies: rows equal in their source position are the same record.
+
+    With ``keep``, only the position and those columns (names or named expressions) are kept
+    and copies are removed by a plain ``distinct`` over them: copies are equal in every column,
+    so this is exact, and it runs as a hash aggregate with map-side combine, which collapses even
+    a record delivered millions of times before the shuffle.  Without ``keep`` every column is
+    kept (``dropDuplicates`` on the position).
+    """
+    position = list(position)
+    if keep is None:
+        return df.dropDuplicates(position)
+    return df.select(*position, *keep).distinct()

@@ -27,10 +27,9 @@ def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_volume_by_day_op(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change events per change day, collection and operation; redelivered copies count once."""
-    df = drop_copies(_logs(spark, tables_dir), LOG_POSITION)
-    return df.groupBy(
-        F.col("source.collection").alias("collection"), epoch_ms_to_date("ts_ms").alias("ts_date"), "op"
-    ).agg(F.count(F.lit(1)).alias("n_events"))
+    keep = [F.col("source.collection").alias("collection"), epoch_ms_to_date("ts_ms").alias("ts_date"), "op"]
+    df = drop_copies(_logs(spark, tables_dir), LOG_POSITION, keep)
+    return df.groupBy("collection", "ts_date", "op").agg(F.count(F.lit(1)).alias("n_events"))
 
 
 def _delay_ms() -> F.Column:
@@ -43,9 +42,10 @@ def consumer_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     Quantile summaries are merged across tasks; accuracy 10,000 keeps every value within 0.01%
     of the row count of its requested rank.
     """
-    df = drop_copies(load(spark, tables_dir, RELEASE_LOG), LOG_POSITION).where(F.col("ts_ms").isNotNull())
-    q = F.percentile_approx(_delay_ms(), [0.5, 0.95, 0.99], 10000)
-    agg = df.groupBy(epoch_ms_to_date("ts_ms").alias("ts_date")).agg(q.alias("_q"))
+    log = load(spark, tables_dir, RELEASE_LOG).where(F.col("ts_ms").isNotNull())
+    df = drop_copies(log, LOG_POSITION, [epoch_ms_to_date("ts_ms").alias("ts_date"), _delay_ms().alias("delay_ms")])
+    q = F.percentile_approx("delay_ms", [0.5, 0.95, 0.99], 10000)
+    agg = df.groupBy("ts_date").agg(q.alias("_q"))
     return agg.select("ts_date", *[F.col("_q")[i].cast("long").alias(n) for i, n in enumerate(["p50", "p95", "p99"])])
 
 
@@ -92,7 +92,7 @@ def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def hot_key_report(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """Top documents by number of change events (redelivered copies counted once), to spot skew."""
-    df = drop_copies(load(spark, tables_dir, RELEASE_LOG), LOG_POSITION).withColumn("oid", key_oid("kafka_key"))
+    df = drop_copies(load(spark, tables_dir, RELEASE_LOG), LOG_POSITION, [key_oid("kafka_key").alias("oid")])
     total = df.count()
     counts = df.groupBy("oid").agg(F.count(F.lit(1)).alias("n_changes"))
     order = [F.col("n_changes").desc(), F.col("oid").asc_nulls_last()]
@@ -108,8 +108,9 @@ def hot_key_report(spark: SparkSession, tables_dir: str, top: int = 20) -> DataF
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing day: rows, rows that reached the broker over an hour late, and the worst delay."""
-    df = drop_copies(load(spark, tables_dir, RELEASE_LOG), LOG_POSITION).where(F.col("ts_ms").isNotNull())
-    delay = _delay_ms()
+    log = load(spark, tables_dir, RELEASE_LOG).where(F.col("ts_ms").isNotNull())
+    df = drop_copies(log, LOG_POSITION, ["land_day", _delay_ms().alias("delay_ms")])
+    delay = F.col("delay_ms")
     return df.groupBy("land_day").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(delay > LATE_AFTER_MS, 1)).alias("n_late"),

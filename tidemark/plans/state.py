@@ -104,9 +104,8 @@ def changes_since_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_history_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity interval of each document version: from its change time to the next change time."""
-    df = drop_copies(_release(spark, tables_dir), LOG_POSITION).where(F.col("ts_ms").isNotNull())
-    df = df.withColumn("oid", envelope_oid()).where(F.col("oid").isNotNull())
-    df = df.select("oid", "kafka_offset", "ts_ms", "op")
+    log = _release(spark, tables_dir).where(F.col("ts_ms").isNotNull())
+    df = drop_copies(log, LOG_POSITION, [envelope_oid().alias("oid"), "ts_ms", "op"]).where(F.col("oid").isNotNull())
     out = next_value(df, ["oid"], ["ts_ms", "kafka_offset"], None, "ts_ms", out="valid_to")
     return out.select(
         "oid",
@@ -151,9 +150,8 @@ def late_event_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     merge only lets a strictly newer version replace a stored one.  ``late_overridden`` counts
     the changes of a document that arrived after a change with a greater ``ts_ms``.
     """
-    df = drop_copies(_release(spark, tables_dir), LOG_POSITION)
-    df = df.withColumn("oid", text_oid("after")).where(F.col("oid").isNotNull())
-    df = df.select("oid", "ts_ms", "op", "kafka_partition", "kafka_offset", "kafka_ts")
+    df = drop_copies(_release(spark, tables_dir), LOG_POSITION, [text_oid("after").alias("oid"), "ts_ms", "op", "kafka_ts"])
+    df = df.where(F.col("oid").isNotNull())
     final = _winners(df, ["oid"]).select("oid", "ts_ms", "op")
     arrived = max_before(df, ["oid"], ["kafka_ts", "kafka_partition", "kafka_offset"], None, "ts_ms", out="_seen_max")
     late = arrived.groupBy("oid").agg(
