@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key
+from tidemark.operators.schema import evolve_schema
 from tidemark.spec import TableSpec
 
 DELETED = "_deleted"
@@ -52,7 +53,7 @@ def merge_upsert(stored: DataFrame | None, batch: DataFrame, spec: TableSpec) ->
     check_columns(batch, spec)
     incoming = batch.withColumn(INCOMING, F.lit(1))
     if stored is not None:
-        combined = stored.withColumn(INCOMING, F.lit(0)).unionByName(incoming, allowMissingColumns=True)
+        combined = evolve_schema(stored.withColumn(INCOMING, F.lit(0)), incoming)
     else:
         combined = incoming
     merged = latest_per_key(combined, spec.identity, spec.ordering, list(spec.tiebreak) + [INCOMING])

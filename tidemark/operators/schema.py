@@ -7,11 +7,11 @@ never by the data.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 # Required fields of a document-store change's `source` block, in declared order, and the
 # default of its optional `snapshot` field.
@@ -147,8 +147,3 @@ def infer_json_schema(spark: SparkSession, texts: DataFrame, column: str, scratc
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
     return StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
-
-
-def add_fields(schema: StructType, fields: Iterable[StructField]) -> StructType:
-    names = set(schema.fieldNames())
-    return StructType(list(schema.fields) + [f for f in fields if f.name not in names])

@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import json_to_map
-from tidemark.functions.time import epoch_ms_to_date
-from tidemark.operators.documents import text_oid
 from tidemark.operators.layout import spread
 from tidemark.session import apply_job_settings, table_path
 from tidemark.sources.landed import scan_landed
@@ -31,7 +28,6 @@ REDEEM_STATUS_TOPIC = "stream.coupon.redeem_status"
 # Source position of a landed change: equal positions are redelivered copies of one record.
 LOG_POSITION = ("topic", "kafka_partition", "kafka_offset")
 LOG_TIEBREAK = ("kafka_partition", "kafka_offset")
-MESSAGE_POSITION = ("topic", "partition", "offset")
 MESSAGE_TIEBREAK = ("partition", "offset")
 
 
@@ -47,22 +43,6 @@ def landed_log(spark: SparkSession, tables_dir: str, day: str | None = None, nam
     return spread(scan_landed(spark, table_path(tables_dir, name), day))
 
 
-def keyed_changes(df: DataFrame) -> DataFrame:
-    """Add the keyed-table fields of a document change: ``oid``, ``ts_date`` and ``values``."""
-    return df.withColumns(
-        {
-            "oid": text_oid(F.col("after")),
-            "ts_date": epoch_ms_to_date(F.col("ts_ms")),
-            "values": json_to_map(F.col("after")),
-        }
-    )
-
-
-def keyed_change_columns(df: DataFrame) -> DataFrame:
-    """Add only ``oid`` and ``ts_date`` (for jobs that do not store the document)."""
-    return df.withColumns({"oid": text_oid(F.col("after")), "ts_date": epoch_ms_to_date(F.col("ts_ms"))})
-
-
 def release_table_spec(path: str, name: str = "release_cdc", by_day: bool = True, **kw) -> TableSpec:
     """The keyed release table: identity (ts_date, oid), newest ts_ms wins, ties to the later position."""
     return TableSpec(

@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from tidemark.functions.json import json_to_map, json_to_struct, parsed_ok, variant_text
 from tidemark.functions.text import normalize_phone, phone_form
 from tidemark.functions.time import epoch_ms_to_date
-from tidemark.operators.documents import RELEASE_DOC_DDL, doc_oid, key_oid, parse_document, referral, text_oid
+from tidemark.operators.documents import (
+    REDEEM_DOC_DDL,
+    RELEASE_DOC_DDL,
+    REQUEST_DOC_DDL,
+    doc_oid,
+    key_oid,
+    parse_document,
+    referral,
+    text_oid,
+)
 from tidemark.operators.latest import drop_copies, latest_per_key
 from tidemark.plans.inputs import LOG_POSITION, LOG_TIEBREAK, RELEASE_LOG, REQUEST_LOG, load, position_text
 from tidemark.plans.messages import redeem_envelopes
@@ -163,8 +172,8 @@ def _phone_number(c) -> F.Column:
 
 def request_to_release_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match current coupon requests to current releases of the same campaign and phone number."""
-    requests = _current_documents(load(spark, tables_dir, REQUEST_LOG), "_id struct<`$oid`: string>, campaign_id bigint, phone_number variant")
-    releases = _current_documents(load(spark, tables_dir, RELEASE_LOG), "_id struct<`$oid`: string>, campaign_id bigint, phone_number variant")
+    requests = _current_documents(load(spark, tables_dir, REQUEST_LOG), REQUEST_DOC_DDL)
+    releases = _current_documents(load(spark, tables_dir, RELEASE_LOG), RELEASE_DOC_DDL)
     pairs = (
         releases.select(F.col("doc.campaign_id").alias("campaign_id"), _phone_number(F.col("doc.phone_number")).alias("phone"))
         .where(F.col("campaign_id").isNotNull() & F.col("phone").isNotNull())
@@ -185,7 +194,7 @@ def release_redeem_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     release = parse_document(load(spark, tables_dir, RELEASE_LOG), "campaign_id bigint, coupon_code string").where(F.col("doc_ok"))
     released = release.select(F.col("doc.campaign_id").alias("campaign_id"), F.col("doc.coupon_code").alias("coupon_code")).distinct()
     redeem = redeem_envelopes(spark, tables_dir).where(F.col("parsed"))
-    redeem = parse_document(redeem, "coupon_code string, status string").where(F.col("doc_ok"))
+    redeem = parse_document(redeem, REDEEM_DOC_DDL).where(F.col("doc_ok"))
     redeemed = (
         redeem.where(F.col("doc.status") == "redeemed")
         .select(F.col("doc.coupon_code").alias("coupon_code"))
@@ -317,7 +326,7 @@ def release_to_redeem_latency(spark: SparkSession, tables_dir: str) -> DataFrame
             F.min_by(F.col("doc.campaign_id"), F.struct("ts_ms", "kafka_partition", "kafka_offset")).alias("campaign_id"),
         )
     )
-    redeem = parse_document(redeem_envelopes(spark, tables_dir).where(F.col("parsed")), "coupon_code string, status string")
+    redeem = parse_document(redeem_envelopes(spark, tables_dir).where(F.col("parsed")), REDEEM_DOC_DDL)
     redeemed = (
         redeem.where(F.col("doc_ok") & (F.col("doc.status") == "redeemed") & F.col("ts_ms").isNotNull())
         .groupBy(F.col("doc.coupon_code").alias("coupon_code"))
