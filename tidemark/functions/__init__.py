@@ -9,7 +9,7 @@ from tidemark.functions.json import (
     map_lookup,
     object_id,
     parsed_ok,
-    struct_path,
+    nested_path,
 )
 from tidemark.functions.text import normalize_phone, phone_form
 from tidemark.functions.time import (
@@ -36,7 +36,7 @@ __all__ = [
     "object_id",
     "parsed_ok",
     "phone_form",
-    "struct_path",
+    "nested_path",
     "timestamp_to_epoch_ms",
     "to_event_timestamp",
 ]

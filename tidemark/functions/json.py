@@ -85,7 +85,7 @@ def json_field(c, path: str) -> Column:
     return F.get_json_object(_col(c), path)
 
 
-def struct_path(c, *steps) -> Column:
+def nested_path(c, *steps) -> Column:
     """Walk a parsed value: strings name struct fields, integers index arrays (null past the end)."""
     out = _col(c)
     for step in steps:

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import epoch_ms_to_day_string
+from tidemark.functions.time import epoch_ms_to_date, epoch_ms_to_day_string
 
 REJECT_REASON = "reject_reason"
 NULL_PARTITION = "__NULL__"
@@ -59,8 +59,11 @@ def partition_by_field(df: DataFrame, fields: Iterable[str] | None, out: str = "
     return df.withColumn(out, F.concat_ws("/", *parts))
 
 
-def partition_by_timestamp(df: DataFrame, field: str, unit: str = "ms", suffix: str = "_day") -> DataFrame:
-    """Add ``<field>_day``: the UTC day of an epoch field as ``yyyy-MM-dd`` text, keeping the field."""
+def partition_by_timestamp(
+    df: DataFrame, field: str, unit: str = "ms", fmt: str = "yyyy-MM-dd", suffix: str = "_day"
+) -> DataFrame:
+    """Add ``<field>_day``: the UTC day of an epoch field as text (``yyyy-MM-dd`` by default),
+    keeping the field.  The day is computed with exact integer arithmetic."""
     scale = {"s": 1000, "ms": 1, "us": None, "ns": None}
     if unit not in scale:
         raise ValueError("unit must be one of s, ms, us, ns")
@@ -75,4 +78,6 @@ def partition_by_timestamp(df: DataFrame, field: str, unit: str = "ms", suffix:
         ms = (ms / 1_000_000).cast("long")
     else:
         ms = c
-    return df.withColumn(f"{field}{suffix}", epoch_ms_to_day_string(ms))
+    if fmt == "yyyy-MM-dd":
+        return df.withColumn(f"{field}{suffix}", epoch_ms_to_day_string(ms))
+    return df.withColumn(f"{field}{suffix}", F.date_format(epoch_ms_to_date(ms), fmt))

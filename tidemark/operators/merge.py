@@ -69,3 +69,12 @@ def apply_deletes(stored: DataFrame | None, batch: DataFrame, spec: TableSpec) -
     if stored is not None:
         stored = mark_deletes(stored, spec)
     return merge_upsert(stored, batch, spec)
+
+
+def apply_late_events(stored: DataFrame | None, batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """Merge a micro-batch that may hold late changes: nothing is dropped for its age.
+
+    The ordering field decides, so an older change arriving late never replaces a newer stored
+    row, and a late change that is newer than what is stored does.  No watermark is involved.
+    """
+    return merge_upsert(stored, batch, spec)

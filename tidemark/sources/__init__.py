@@ -1,0 +1,16 @@
+"""Readers and decoders: landed Parquet and JSON lines, catalog tables, JSON and framed Avro messages."""
+
+from tidemark.sources.avro import decode_avro_messages, frame_columns, with_frame
+from tidemark.sources.landed import scan_catalog, scan_json, scan_landed
+from tidemark.sources.messages import decode_json_messages, unwrap_payload
+
+__all__ = [
+    "decode_avro_messages",
+    "decode_json_messages",
+    "frame_columns",
+    "scan_catalog",
+    "scan_json",
+    "scan_landed",
+    "unwrap_payload",
+    "with_frame",
+]

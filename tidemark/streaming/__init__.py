@@ -1,0 +1,23 @@
+"""Checkpointed ingestion of change streams into keyed tables."""
+
+from tidemark.streaming.ingest import (
+    TableRun,
+    ingest_stream,
+    ingest_tables,
+    read_kafka,
+    read_table_stream,
+    read_topic,
+    resume_ingest,
+    upsert_batches,
+)
+
+__all__ = [
+    "TableRun",
+    "ingest_stream",
+    "ingest_tables",
+    "read_kafka",
+    "read_table_stream",
+    "read_topic",
+    "resume_ingest",
+    "upsert_batches",
+]
