@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 STRING_MAP = MapType(StringType(), StringType(), True)
 CORRUPT_FIELD = "_corrupt_record"
@@ -109,7 +109,3 @@ def is_variant_number(v) -> Column:
 def variant_text(v) -> Column:
     """A variant scalar as text (a JSON number as its digits)."""
     return F.try_variant_get(_col(v), "$", "string")
-
-
-def type_of(dtype: DataType) -> str:
-    return dtype.simpleString()

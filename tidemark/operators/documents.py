@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import json_to_struct, parsed_ok
+from tidemark.functions.json import json_to_struct, nested_path, parsed_ok
 
 # Path to the ad referral inside a release document's chat metadata.
 REFERRAL_PATH = ("metadata", "metadata", "entry", 0, "changes", 0, "value", "messages", 0, "referral")
@@ -73,7 +73,4 @@ def envelope_oid(after="after", before="before") -> Column:
 
 def referral(doc: str = "doc") -> Column:
     """Referral struct of the first message of the first change of the first entry."""
-    out = F.col(doc)
-    for step in REFERRAL_PATH:
-        out = F.get(out, step) if isinstance(step, int) else out.getField(step)
-    return out
+    return nested_path(F.col(doc), *REFERRAL_PATH)
