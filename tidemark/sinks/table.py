@@ -34,6 +34,9 @@ DEFAULT_BUCKETS = 16
 # Above this many touched partitions the stored side is filtered by a semi-join on the partition
 # columns instead of a literal list in the scan's partition filter.
 LITERAL_PARTITION_LIMIT = 2000
+# Batch identities up to this many are broadcast to split the stored rows without a shuffle
+# (tens of bytes each, so tens of megabytes at most).
+KEY_BROADCAST_LIMIT = 1_000_000
 
 
 @dataclass
@@ -187,13 +190,30 @@ def _partition_filter(columns: list[str], values: list[tuple]) -> Column:
     return reduce(lambda a, b: a | b, terms)
 
 
+def split_stored(stored: DataFrame, batch_keys: DataFrame, spec: TableSpec, n_keys: int) -> tuple[DataFrame, DataFrame]:
+    """(stored rows whose identity the batch holds, all other stored rows).
+
+    Only the first part has to meet the batch in the merge's shuffle; the rest is written back
+    as it was read.  The batch's identities are broadcast when there are at most
+    ``KEY_BROADCAST_LIMIT`` of them, so the split is a map-side join; beyond that they are joined
+    with a shuffle.
+    """
+    keys = batch_keys.select(*[F.col(c).alias(f"_k_{c}") for c in spec.identity])
+    if n_keys <= KEY_BROADCAST_LIMIT:
+        keys = F.broadcast(keys)
+    cond = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(keys[f"_k_{c}"]) for c in spec.identity])
+    return stored.join(keys, cond, "left_semi"), stored.join(keys, cond, "left_anti")
+
+
 def upsert_table(spark: SparkSession, batch: DataFrame, spec: TableSpec, persist: bool = False) -> UpsertResult:
     """Create the table or upsert ``batch`` into it, rewriting only the partitions it touches.
 
-    The batch is read twice: first for its touched partition values, a distinct over the
-    partition columns that Catalyst prunes to the few columns those values need (documents are
-    not parsed for it), then for the merge.  ``persist=True`` keeps the batch cached in between,
-    for inputs that are expensive to recompute and small enough to cache.
+    One light pass over the batch finds its touched partition values and how many identities
+    it holds per partition (Catalyst prunes it to the columns those need; documents are not
+    parsed for it).  The stored rows of the touched partitions are then split by whether the
+    batch holds their identity: only those meet the batch in the merge's shuffle, the others are
+    written back unchanged.  ``persist=True`` keeps the batch cached between its two reads, for
+    inputs that are expensive to recompute and small enough to cache.
     """
     batch = with_storage_partition(mark_deletes(batch, spec) if spec.delete_when else batch, spec)
     parts = storage_partitions(spec)
@@ -201,11 +221,14 @@ def upsert_table(spark: SparkSession, batch: DataFrame, spec: TableSpec, persist
     if persist:
         batch = batch.persist()
     try:
-        touched_df = batch.select(*parts).distinct()
-        touched = [tuple(r) for r in touched_df.collect()]
+        key_cols = [c for c in spec.identity if c not in parts]
+        per_part = batch.groupBy(*parts).agg(F.count_distinct(*[F.col(c) for c in key_cols]).alias("_n_keys")).collect()
+        touched = [tuple(r[p] for p in parts) for r in per_part]
         if not touched:
             result.empty_batch = True
             return result
+        n_keys = sum(r["_n_keys"] for r in per_part)
+        touched_df = batch.select(*parts).distinct()
         result.touched = sorted(touched, key=lambda t: tuple("" if v is None else str(v) for v in t))
         old_schema = stored_schema(spark, spec)
         stored = None
@@ -218,9 +241,12 @@ def upsert_table(spark: SparkSession, batch: DataFrame, spec: TableSpec, persist
                 stored = stored.join(touched_df, [stored[p].eqNullSafe(touched_df[p]) for p in parts], "left_semi")
         else:
             result.created = True
-        merged = merge_upsert(stored, batch, spec)
         if stored is not None:
+            matched, rest = split_stored(stored, batch.select(*spec.identity).distinct(), spec, n_keys)
+            merged = rest.unionByName(merge_upsert(matched, batch, spec), allowMissingColumns=True)
             merged = merged.select(*[c for c in stored.columns])
+        else:
+            merged = merge_upsert(None, batch, spec)
         write_partitioned(merged, spec.path, parts)
         write_schema_file(spark, spec.path, merged.schema)
         result.schema = merged.schema
