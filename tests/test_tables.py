@@ -153,3 +153,22 @@ def test_catalog_name_of_a_table_with_tombstones_hides_them(spark):
     assert rows_of(spark.table(spec.qualified_name), "k") == [("b",)]
     assert "_deleted" not in spark.table(spec.qualified_name).columns
     assert spark.table(spec.storage_name).count() == 2
+
+
+def test_join_paths_for_many_partitions_and_many_keys_give_the_same_table(spark, monkeypatch):
+    from tidemark.sinks import table as sink
+
+    batches = [
+        [("a", D1, 10, 0, 1, "x", "c"), ("a", D2, 20, 0, 2, "y", "u"), ("b", None, 10, 0, 3, "z", "c")],
+        [("a", D1, 5, 0, 9, "late", "u"), ("b", None, 11, 0, 10, None, "u"), ("c", D2, 1, 0, 11, "n", "c")],
+    ]
+    results = []
+    for literal_limit, key_limit in ((2000, 1_000_000), (0, 0)):
+        monkeypatch.setattr(sink, "LITERAL_PARTITION_LIMIT", literal_limit)
+        monkeypatch.setattr(sink, "KEY_BROADCAST_LIMIT", key_limit)
+        spec = spec_for(spark, f"paths_{literal_limit}", partition_by=("day",))
+        for rows in batches:
+            upsert_table(spark, spark.createDataFrame(rows, ROW), spec)
+        results.append(rows_of(read_stored(spark, spec), "k", "day", "ts", "v"))
+    assert results[0] == results[1]
+    assert results[0] == [("a", D1, 10, "x"), ("a", D2, 20, "y"), ("b", None, 11, None), ("c", D2, 1, "n")]
