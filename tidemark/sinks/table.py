@@ -1,13 +1,15 @@
 """Partitioned Parquet tables: writes, copy-on-write upserts and catalog registration.
 
 A keyed table is plain Parquet laid out as ``col=value`` folders.  An upsert reads only the
-partitions the batch touches (partition pruning on the stored side), merges them with the batch
-in one shuffle on the table identity, and overwrites exactly those partitions with Spark's
-dynamic partition overwrite; every other partition keeps its files.
+partitions the batch touches (partition pruning on the stored side); the stored rows whose
+identity the batch holds meet the batch in one shuffle on the identity, the others are written
+back as read, and exactly the touched partitions are replaced with Spark's dynamic partition
+overwrite; every other partition keeps its files.
 
 A table without partition columns is stored in hash buckets of its key (``_bucket=<n>``
 folders), so an upsert rewrites only the buckets that hold changed keys and never overwrites
-the folder it is reading as a whole.
+the folder it is reading as a whole.  Size the bucket count to the table with
+``TableSpec(options={"buckets": n})``, for example one bucket per gigabyte.
 
 One writer per table is assumed.  The partition swap at commit is not atomic across partitions;
 deletes are stored as tombstones so that a touched partition is never left empty.
@@ -30,7 +32,7 @@ BUCKET = "_bucket"
 # Schema of the stored rows, kept beside the data so a table reads back with its own types
 # (a `yyyy-MM-dd` text partition stays text) without a catalog entry.
 SCHEMA_FILE = "_table_schema.json"
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 64
 # Above this many touched partitions the stored side is filtered by a semi-join on the partition
 # columns instead of a literal list in the scan's partition filter.
 LITERAL_PARTITION_LIMIT = 2000
