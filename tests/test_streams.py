@@ -86,3 +86,17 @@ def test_monitor_counts_every_distinct_row(spark, small_tables_dir):
     log = spark.read.parquet(os.path.join(small_tables_dir, "release_log.parquet"))
     distinct = log.dropDuplicates(["topic", "kafka_partition", "kafka_offset"]).where("ts_ms is not null").count()
     assert counts.agg(F.sum("n_events")).first()[0] == distinct
+
+
+def test_quarantine_is_written_once_per_batch_and_day(spark, small_tables_dir):
+    from tidemark.plans import landed
+    from tidemark.plans.inputs import landed_log
+
+    work = new_work_dir(spark, "test-quarantine")
+    spec = release_table_spec(f"{work}/t", name="quarantine_once")
+    log = landed_log(spark, small_tables_dir)
+    for _ in range(2):
+        landed.load_landed(spark, log, spec, quarantine_path=f"{work}/rejected", register=False)
+    rejected = spark.read.parquet(f"{work}/rejected")
+    expected = log.where("after is null or get_json_object(after, '$._id.$oid') is null").count()
+    assert rejected.count() == expected

@@ -24,8 +24,12 @@ TABLE_COLUMNS = ["oid", "ts_date", "ts_ms", "op", "values"]
 
 
 def quarantine(rejected: DataFrame, path: str) -> None:
-    """Append rejected rows, with their reason, to a quarantine table partitioned by reason."""
-    write_partitioned(rejected, path, [REJECT_REASON], mode="append")
+    """Write rejected rows, with their reason, to a quarantine table by landing day and reason.
+
+    The landing days of a load replace their own quarantine partitions, so loading a day again
+    leaves one copy of its rejected rows.
+    """
+    write_partitioned(rejected, path, ["land_day", REJECT_REASON], mode="overwrite")
 
 
 def load_landed(spark: SparkSession, envelopes: DataFrame, spec: TableSpec, quarantine_path: str | None = None,
