@@ -3,14 +3,22 @@ top of the decoded rows is checked against SQL over those rows."""
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
+from conftest import data_root
 
 from compare import spark_rows
 from tidemark.plans import campaigns, streams
 from tidemark.plans.inputs import CAMPAIGN_TOPIC
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request):
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
 def decoded(spark, tables_dir):
     con = duckdb.connect()

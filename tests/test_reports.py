@@ -7,6 +7,8 @@ import os
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
+from conftest import data_root
 
 from tidemark.plans import fields, reports
 
@@ -46,7 +48,9 @@ def test_distinct_documents_within_five_percent(spark, tables_dir):
         assert abs(got[(c, d)] - n) <= 0.05 * n
 
 
-def test_document_maps_match_pythons_reading(spark, tables_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_document_maps_match_pythons_reading(spark, folder):
+    tables_dir = os.path.join(data_root(), folder)
     got = {}
     for r in fields.json_to_map_fields(spark, tables_dir).collect():
         got.setdefault((r["kafka_partition"], r["kafka_offset"]), {})[r["field"]] = r["value"]
