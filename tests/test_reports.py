@@ -13,7 +13,9 @@ from conftest import data_root
 from tidemark.plans import fields, reports
 
 
-def test_lag_percentiles_have_ranks_within_one_percent(spark, tables_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lag_percentiles_have_ranks_within_one_percent(spark, folder):
+    tables_dir = os.path.join(data_root(), folder)
     got = {r["ts_date"]: r for r in reports.consumer_lag_percentiles(spark, tables_dir).collect()}
     con = duckdb.connect()
     delays = con.sql(
@@ -33,7 +35,9 @@ def test_lag_percentiles_have_ranks_within_one_percent(spark, tables_dir):
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (day, name)
 
 
-def test_distinct_documents_within_five_percent(spark, tables_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_documents_within_five_percent(spark, folder):
+    tables_dir = os.path.join(data_root(), folder)
     got = {(r["collection"], r["ts_date"]): r["n_docs"] for r in reports.distinct_documents_per_day_approx(spark, tables_dir).collect()}
     con = duckdb.connect()
     exact = con.sql(
