@@ -172,3 +172,12 @@ def test_join_paths_for_many_partitions_and_many_keys_give_the_same_table(spark,
         results.append(rows_of(read_stored(spark, spec), "k", "day", "ts", "v"))
     assert results[0] == results[1]
     assert results[0] == [("a", D1, 10, "x"), ("a", D2, 20, "y"), ("b", None, 11, None), ("c", D2, 1, "n")]
+
+
+def test_unpartitioned_table_is_published_without_its_storage_buckets(spark):
+    spec = spec_for(spark, "flat_keys")
+    r = upsert_table(spark, spark.createDataFrame([("a", D1, 1, 0, 1, "x", "c"), ("b", D2, 1, 0, 2, "y", "c")], ROW), spec)
+    register_table(spark, spec, r.schema, r.touched)
+    published = spark.table(spec.qualified_name)
+    assert "_bucket" not in published.columns
+    assert rows_of(published, "k", "v") == [("a", "x"), ("b", "y")]

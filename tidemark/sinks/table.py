@@ -299,10 +299,11 @@ def register_table(
         sync_partitions(spark, spec)
     else:
         add_partitions(spark, spec, touched)
-    if spec.delete_when:
-        hidden = {DELETED, BUCKET} if not spec.partition_by else {DELETED}
+    if name != spec.qualified_name:
+        hidden = {DELETED} | ({BUCKET} if not spec.partition_by else set())
         cols = ", ".join(f"`{c}`" for c in spark.table(name).columns if c not in hidden)
-        spark.sql(f"CREATE OR REPLACE VIEW {spec.qualified_name} AS SELECT {cols} FROM {name} WHERE NOT `{DELETED}`")
+        live = f" WHERE NOT `{DELETED}`" if spec.delete_when else ""
+        spark.sql(f"CREATE OR REPLACE VIEW {spec.qualified_name} AS SELECT {cols} FROM {name}{live}")
     return spec.qualified_name
 
 

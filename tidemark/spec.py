@@ -54,10 +54,11 @@ class TableSpec:
     def storage_name(self) -> str:
         """Catalog name of the stored rows.
 
-        A table with tombstones stores them under ``<name>_stored``; its own name is then a view
-        that hides deleted rows.  Other tables are stored under their own name.
+        A table with tombstones, or without partition columns (stored in hash buckets of its
+        key), is stored under ``<name>_stored``; its own name is then a view without the storage
+        columns that hides deleted rows.  Other tables are stored under their own name.
         """
-        if self.delete_when:
+        if self.delete_when or not self.partition_by:
             return f"`{self.database}`.`{self.catalog_name or self.name}_stored`"
         return self.qualified_name
 
