@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import epoch_ms_to_date, timestamp_to_epoch_ms
 from tidemark.operators.envelope import unwrap_mysql_cdc
 from tidemark.operators.keys import partition_by_timestamp
 from tidemark.operators.ordered import previous_value
@@ -85,7 +86,8 @@ def schema_version_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = load(spark, tables_dir, CAMPAIGN_MESSAGES).withColumns(frame_columns("value"))
     framed = messages.where(F.col("frame_ok"))
     ids = load(spark, tables_dir, SCHEMA_REGISTRY).select("schema_id").distinct().withColumn("registered", F.lit(True))
-    counts = framed.groupBy("topic", F.to_date(F.col("timestamp")).alias("day"), "schema_id").agg(
+    day = epoch_ms_to_date(timestamp_to_epoch_ms(F.col("timestamp")))
+    counts = framed.groupBy("topic", day.alias("day"), "schema_id").agg(
         F.count(F.lit(1)).alias("n_messages")
     )
     joined = counts.join(F.broadcast(ids), "schema_id", "left")
