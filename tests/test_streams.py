@@ -100,3 +100,15 @@ def test_quarantine_is_written_once_per_batch_and_day(spark, small_tables_dir):
     rejected = spark.read.parquet(f"{work}/rejected")
     expected = log.where("after is null or get_json_object(after, '$._id.$oid') is null").count()
     assert rejected.count() == expected
+
+
+def test_user_steps_run_in_order_between_decoding_and_writing(spark, small_tables_dir):
+    def first(df):
+        return df.withColumn("step", F.lit(1))
+
+    def second(df):
+        return df.withColumn("step", F.col("step") * 10 + 2)
+
+    table = streams.release_transforms_ingest(spark, small_tables_dir, (first, second))
+    assert {r["step"] for r in table.select("step").distinct().collect()} == {12}
+    assert table.count() == state.latest_per_day_key_state(spark, small_tables_dir).count()
