@@ -223,8 +223,14 @@ def upsert_table(spark: SparkSession, batch: DataFrame, spec: TableSpec, persist
     if persist:
         batch = batch.persist()
     try:
+        old_schema = stored_schema(spark, spec)
+        has_stored = old_schema is not None and table_exists(spark, spec.path)
         key_cols = [c for c in spec.identity if c not in parts]
-        per_part = batch.groupBy(*parts).agg(F.count_distinct(*[F.col(c) for c in key_cols]).alias("_n_keys")).collect()
+        if has_stored:
+            counts = F.count_distinct(*[F.col(c) for c in key_cols])
+            per_part = batch.groupBy(*parts).agg(counts.alias("_n_keys")).collect()
+        else:
+            per_part = batch.groupBy(*parts).agg(F.lit(0).alias("_n_keys")).collect()
         touched = [tuple(r[p] for p in parts) for r in per_part]
         if not touched:
             result.empty_batch = True
@@ -232,9 +238,8 @@ def upsert_table(spark: SparkSession, batch: DataFrame, spec: TableSpec, persist
         n_keys = sum(r["_n_keys"] for r in per_part)
         touched_df = batch.select(*parts).distinct()
         result.touched = sorted(touched, key=lambda t: tuple("" if v is None else str(v) for v in t))
-        old_schema = stored_schema(spark, spec)
         stored = None
-        if old_schema is not None and table_exists(spark, spec.path):
+        if has_stored:
             read_schema = merged_schema(old_schema, StructType([f for f in batch.schema.fields if f.name != INCOMING]))
             stored = spark.read.schema(read_schema).option("basePath", spec.path).parquet(spec.path)
             if len(touched) <= LITERAL_PARTITION_LIMIT:
