@@ -102,3 +102,8 @@ def test_results_do_not_depend_on_ansi_mode(spark, job, sql):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
     assert problem is None, problem
+
+
+def test_daily_loads_match_sql(spark, small_tables_dir):
+    problem = diff(landed.landed_daily_incremental(spark, small_tables_dir), duck(small_tables_dir), landed.KEYED_RELEASE_ROWS_SQL)
+    assert problem is None, problem

@@ -138,12 +138,6 @@ def test_any_split_or_order_of_the_log_gives_the_same_table(spark, small_tables_
     assert rows_of(read_stored(spark, split_spec), "ts_date", "oid", "ts_ms", "op", "kafka_offset") == expected
 
 
-def test_daily_loads_equal_one_load(spark, small_tables_dir):
-    daily = landed.landed_daily_incremental(spark, small_tables_dir)
-    whole = landed.landed_release_upsert(spark, small_tables_dir).select("oid", "ts_date", "ts_ms", "op")
-    assert rows_of(daily, "oid", "ts_date", "ts_ms", "op") == rows_of(whole, "oid", "ts_date", "ts_ms", "op")
-
-
 def test_catalog_name_of_a_table_with_tombstones_hides_them(spark):
     spec = spec_for(spark, "tomb_view", partition_by=("day",), delete_when="op = 'd'")
     r = upsert_table(spark, spark.createDataFrame([("a", D1, 1, 0, 1, "x", "c"), ("b", D1, 1, 0, 2, "y", "c")], ROW), spec)

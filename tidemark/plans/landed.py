@@ -83,3 +83,13 @@ def write_partitioned_release(spark: SparkSession, tables_dir: str) -> DataFrame
     write_partitioned(valid, path, ["ts_date"])
     back = spark.read.schema(valid.schema).parquet(path)
     return back.groupBy("ts_date").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+# DuckDB statement stating the keyed release table after loading every landing day (one row per
+# (ts_date, oid) with its winning change), over a view named after the source table.
+KEYED_RELEASE_ROWS_SQL = """
+WITH k AS (SELECT *, CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid,
+                  CAST(epoch_ms(ts_ms) AS DATE) AS ts_date FROM release_log)
+SELECT oid, ts_date, ts_ms, op FROM k WHERE oid IS NOT NULL AND trim(oid) <> ''
+QUALIFY row_number() OVER (PARTITION BY ts_date, oid ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1
+"""
