@@ -51,6 +51,8 @@ CASES = [
     (reports.ad_referral_counts, reports.AD_REFERRAL_SQL),
     (reports.request_to_release_match, reports.REQUEST_MATCH_SQL),
     (reports.release_redeem_funnel, reports.RELEASE_REDEEM_FUNNEL_SQL),
+    (reports.phone_quality_report, reports.PHONE_QUALITY_SQL),
+    (messages.redeem_quarantine_summary, messages.REDEEM_QUARANTINE_SQL),
     (campaigns.resolve_versions, campaigns.RESOLVE_VERSIONS_SQL),
     (campaigns.schema_version_usage, campaigns.SCHEMA_VERSION_USAGE_SQL),
     (messages.decode_redeem_json, messages.DECODED_REDEEM_SQL),

@@ -340,3 +340,28 @@ def release_to_redeem_latency(spark: SparkSession, tables_dir: str) -> DataFrame
         q[1].alias("p90_ms"),
         F.max("latency_ms").alias("max_ms"),
     )
+
+PHONE_QUALITY_SQL = """
+WITH p AS (
+  SELECT source.collection AS collection,
+         CASE WHEN json_type(after, '$.phone_number') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN json_extract_string(after, '$.phone_number') END AS raw
+  FROM (SELECT source, after FROM release_log UNION ALL SELECT source, after FROM request_log)
+  WHERE CASE WHEN json_valid(after) THEN json_type(after) = 'OBJECT' ELSE false END),
+n AS (SELECT *, regexp_replace(regexp_replace(raw, '^\\s+|\\s+$', '', 'g'), '\\.[0-9]*$', '') AS whole FROM p),
+f AS (
+  SELECT collection,
+         CASE WHEN raw IS NULL THEN 'absent'
+              WHEN regexp_matches(raw, '^\\s|\\s$') THEN 'padded'
+              WHEN regexp_full_match(raw, '\\+[0-9]+') THEN 'plus_prefix'
+              WHEN regexp_full_match(raw, '0[0-9]+') THEN 'leading_zero'
+              WHEN regexp_full_match(raw, '[0-9]+\\.[0-9]*') THEN 'decimal_suffix'
+              WHEN regexp_full_match(raw, '[0-9]{20,}') THEN 'too_long'
+              WHEN regexp_full_match(raw, '[0-9]+') THEN 'digits'
+              WHEN regexp_matches(raw, '[-\\s]') THEN 'separators'
+              ELSE 'other' END AS form,
+         CASE WHEN regexp_full_match(whole, '[+-]?[0-9]+') THEN TRY_CAST(whole AS BIGINT) END AS norm
+  FROM n)
+SELECT collection, form, count(*) AS n_values, count(norm) AS n_normalized, count(*) - count(norm) AS n_failed
+FROM f GROUP BY collection, form
+"""
