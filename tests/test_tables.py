@@ -175,3 +175,15 @@ def test_unpartitioned_table_is_published_without_its_storage_buckets(spark):
     published = spark.table(spec.qualified_name)
     assert "_bucket" not in published.columns
     assert rows_of(published, "k", "v") == [("a", "x"), ("b", "y")]
+
+
+def test_keys_are_rejected_with_a_reason(spark):
+    from tidemark.operators.keys import composite_key, record_key
+
+    df = spark.createDataFrame([("a", "x"), (None, "x"), ("  ", "x"), ("b", None)], "k string, c string")
+    valid, rejected = record_key(df, "k")
+    assert rows_of(valid, "k") == [("a",), ("b",)]
+    assert rows_of(rejected, "reject_reason") == [("empty_k",), ("null_k",)]
+    valid, rejected = composite_key(df, ["c", "k"], reject_blank=False)
+    assert rows_of(valid, "k", "c") == [("  ", "x"), ("a", "x")]
+    assert rows_of(rejected, "reject_reason") == [("null_c",), ("null_k",)]
