@@ -103,3 +103,18 @@ def test_referral_takes_first_message_only(spark):
     df = spark.createDataFrame([(d,) for d in docs], "d string").withColumn("doc", json_to_struct("d", RELEASE_DOC_DDL))
     got = [(r[0], r[1]) for r in df.select(referral("doc").getField("body"), referral("doc").getField("source_id")).collect()]
     assert got == [("one", "ad-1"), (None, None), (None, None)]
+
+
+def test_day_partitions_from_epoch_units(spark):
+    from tidemark.operators.keys import partition_by_timestamp
+
+    df = spark.createDataFrame([(1704153599999, 1704153599, 1704153600000000, -1)], "ms long, s long, us long, neg long")
+    row = (
+        partition_by_timestamp(df, "ms")
+        .transform(lambda d: partition_by_timestamp(d, "s", unit="s"))
+        .transform(lambda d: partition_by_timestamp(d, "us", unit="us", fmt="yyyy/MM/dd"))
+        .transform(lambda d: partition_by_timestamp(d, "neg"))
+        .first()
+    )
+    assert (row["ms_day"], row["s_day"], row["us_day"], row["neg_day"]) == ("2024-01-01", "2024-01-01", "2024/01/02", "1969-12-31")
+    assert row["ms"] == 1704153599999
