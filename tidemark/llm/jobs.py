@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.llm.language import learn_languages, with_language
 from tidemark.llm.simhash import simhash_groups
 from tidemark.session import table_path
 
@@ -11,3 +13,16 @@ from tidemark.session import table_path
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document (3-word shingles, 3 bits)."""
     return simhash_groups(spark.read.parquet(table_path(tables_dir, "documents")), shingle_words=3, max_distance=3)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of every document, learned from three quarters of the labelled documents.
+
+    Documents whose id falls into the held-out quarter never teach the model.
+    """
+    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = learn_languages(docs.filter(~held_out))
+    return with_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"
+    )
