@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.language import learn_languages, with_language
+from tidemark.llm.personal_data import KINDS, span_list, train, with_personal_data
 from tidemark.llm.simhash import simhash_groups
 from tidemark.session import table_path
 
@@ -26,3 +27,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_language(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"
     )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the pattern matches, and all spans."""
+    docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
+    found = with_personal_data(docs, train(docs))
+    counts = [
+        F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+        for k, name in enumerate(KINDS)
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(span_list("base_spans"), 256).alias("base_sha256"), span_list("spans").alias("spans")
+    )
