@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.decontaminate import contamination
 from tidemark.llm.language import learn_languages, with_language
 from tidemark.llm.personal_data import KINDS, span_list, train, with_personal_data
 from tidemark.llm.simhash import simhash_groups
@@ -40,3 +41,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(span_list("base_spans"), 256).alias("base_sha256"), span_list("spans").alias("spans")
     )
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie inside 13-word passages of benchmark items."""
+    docs, items = (spark.read.parquet(table_path(tables_dir, name)) for name in ("documents", "benchmark"))
+    return contamination(docs, items)
