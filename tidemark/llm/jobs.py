@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.decontaminate import contamination
 from tidemark.llm.language import learn_languages, with_language
+from tidemark.llm.mixing import mix_sources
 from tidemark.llm.personal_data import KINDS, span_list, train, with_personal_data
 from tidemark.llm.simhash import simhash_groups
 from tidemark.session import table_path
@@ -47,3 +48,9 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that lie inside 13-word passages of benchmark items."""
     docs, items = (spark.read.parquet(table_path(tables_dir, name)) for name in ("documents", "benchmark"))
     return contamination(docs, items)
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order in which to train on all documents, small sources repeated up to twice as often."""
+    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    return mix_sources(docs.select("doc_id", "source", "text")).drop("text")
