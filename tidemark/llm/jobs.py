@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm import extraction
 from tidemark.llm.decontaminate import contamination
 from tidemark.llm.language import learn_languages, with_language
 from tidemark.llm.mixing import mix_sources
@@ -54,3 +55,11 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order in which to train on all documents, small sources repeated up to twice as often."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     return mix_sources(docs.select("doc_id", "source", "text")).drop("text")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page, without menus, adverts and other surroundings."""
+    pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url", "html")
+    return extraction.extract_text(pages, extraction.train(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
