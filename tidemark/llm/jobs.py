@@ -10,6 +10,7 @@ from tidemark.llm.decontaminate import contamination
 from tidemark.llm.language import learn_languages, with_language
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.personal_data import KINDS, span_list, train, with_personal_data
+from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.simhash import simhash_groups
 from tidemark.session import table_path
 
@@ -63,3 +64,15 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extraction.extract_text(pages, extraction.train(pages)).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once 50-byte strings that earlier documents have are removed."""
+    docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
+    return remove_repeats(docs).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
