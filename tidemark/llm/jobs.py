@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import extraction
+from tidemark.llm import extraction, scoring
 from tidemark.llm.decontaminate import contamination
 from tidemark.llm.language import learn_languages, with_language
 from tidemark.llm.mixing import mix_sources
@@ -76,3 +76,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of four fifths of them."""
+    docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    model = scoring.train(docs.filter(~held_out))
+    return scoring.with_scores(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model[1]).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
