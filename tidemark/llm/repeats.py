@@ -28,7 +28,7 @@ ship_by_value(__name__)
 LENGTH = 50
 SUBSTRING = 20
 # Bytes of text handled at a time in a task, and bytes of the corpus per group of the two shuffles.
-PIECE, GROUP = 2 << 20, 8 << 20
+PIECE, GROUP = 2 << 20, 2 << 20
 # Bits of the bitmap of repeated hashes, as a power of two: 32 MB.
 BITMAP_POWER = 28
 SHALLOW_WORDS = 2
