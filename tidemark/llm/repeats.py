@@ -28,10 +28,14 @@ ship_by_value(__name__)
 LENGTH = 50
 SUBSTRING = 20
 # Bytes of text handled at a time in a task, and bytes of the corpus per group of the two shuffles.
-PIECE, GROUP = 2 << 20, 2 << 20
+PIECE, GROUP = 1 << 20, 1 << 20
+# Bytes of blocks that a task gathers before it sends them on; more of them compress better.
+GATHERED = 24 << 20
 # Bits of the bitmap of repeated hashes, as a power of two: 32 MB.
 BITMAP_POWER = 28
 SHALLOW_WORDS = 2
+# The bits of a hash that tell repeated hashes apart.
+HASH_MASK = np.uint64(0xFFFFFFFFFF000000)
 
 _MIX = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -101,6 +105,16 @@ def _packed(held: list):
     return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([len(p) for p in parts]), np.array(ids, np.int64), np.array(marks, np.int64), np.array(offsets, np.int64)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Sorted numbers byte by byte, highest bytes first, which compresses well; the lowest three are 0."""
+    return np.ascontiguousarray(values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].T).tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(5, -1)
+    return np.concatenate((planes, np.zeros((3, planes.shape[1]), np.uint8))).T.copy().view(">u8").ravel().astype(np.uint64)
+
+
 def _bytes_at(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The given ranges of ``data``, one after another."""
     shift = np.repeat(starts - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes)
@@ -114,12 +128,12 @@ def string_classes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
     def refine(group: np.ndarray, key: np.ndarray) -> np.ndarray:
         order = np.lexsort((key, group))
         g, k = group[order], key[order]
-        out = np.empty(len(group), np.int64)
-        out[order] = np.cumsum(np.concatenate(([0], (g[1:] != g[:-1]) | (k[1:] != k[:-1]))))
+        out = np.empty(len(group), np.int32)
+        out[order] = np.cumsum(np.concatenate(([0], (g[1:] != g[:-1]) | (k[1:] != k[:-1]))), dtype=np.int32)
         return out
 
     # shallow: multikey sort, eight bytes as one character
-    group = np.zeros(len(starts), np.int64)
+    group = np.zeros(len(starts), np.int32)
     for depth in range(SHALLOW_WORDS):
         word = np.zeros(len(starts), np.uint64)
         for b in range(8):
@@ -155,9 +169,9 @@ def covered_runs(data: np.ndarray, begins: np.ndarray, counts: np.ndarray, docs:
     Block i has ``counts[i]`` strings, the first at ``begins[i]`` of ``data``, and ``docs[i]`` is the
     smallest document that has the block.
     """
-    block = np.repeat(np.arange(len(counts)), counts)
-    within = np.arange(len(block)) - np.repeat(np.cumsum(counts) - counts, counts)
-    group = string_classes(data, begins[block] + within, length)
+    block = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    within = np.arange(len(block), dtype=np.int32) - np.repeat((np.cumsum(counts) - counts).astype(np.int32), counts)
+    group = string_classes(data, begins.astype(np.int32)[block] + within, length)
     lowest = np.full(int(group.max(initial=0)) + 1, np.iinfo(np.int64).max)
     np.minimum.at(lowest, group, docs[block])
     hit = np.flatnonzero(docs[block] > lowest[group])
@@ -174,7 +188,7 @@ def repeated_spans(docs: DataFrame, length: int, key: str, text: str) -> DataFra
     ``mark`` is the text's hash, and ``spans`` packs (start, stop) pairs.
     """
     rows = docs.filter(F.col(key).isNotNull() & (F.octet_length(text) >= length)).select(
-        F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("mark"), F.col(text).cast("binary").alias("text")
+        F.col(key).cast("long").alias("id"), F.hash(text).cast("long").alias("mark"), F.col(text).cast("binary").alias("text")
     )
     total = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
     power = min(BITMAP_POWER - 3, max(0, (total // GROUP).bit_length()))
@@ -182,20 +196,26 @@ def repeated_spans(docs: DataFrame, length: int, key: str, text: str) -> DataFra
     group_of = lambda h: (h >> shift).astype(np.int64) if power else np.zeros(len(h), np.int64)
 
     def hashes(batches):
+        pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             for data, ends, *_ in pieces(batch["id"], batch["mark"], batch["text"], length):
                 low, starts, _ = blocks(data, ends, length)
                 # once per text; a second text in this piece settles that the hash repeats
-                seen = np.unique(np.stack((low, np.searchsorted(ends, starts, side="right").astype(np.uint64))), axis=1)[0]
-                values, times = np.unique(seen, return_counts=True)
+                doc = np.searchsorted(ends, starts, side="right")
+                low &= HASH_MASK
+                order = np.lexsort((doc, low))
+                low, doc = low[order], doc[order]
+                once = np.concatenate(([True], (np.diff(doc) != 0) | (low[1:] != low[:-1])))[: len(low)]
+                values, times = np.unique(low[once], return_counts=True)
                 values = np.concatenate((values, values[times > 1]))
                 values.sort()
                 cuts = np.searchsorted(group_of(values), np.arange(groups + 1))
                 full = np.flatnonzero(np.diff(cuts))
-                yield pd.DataFrame({"part": full, "data": [values[cuts[g] : cuts[g + 1]].tobytes() for g in full]})
+                yield pd.DataFrame({"part": full, "data": [pack(_planes(values[cuts[g] : cuts[g + 1]])) for g in full]})
 
     def repeated_bits(frame: pd.DataFrame) -> pd.DataFrame:
-        values, times = np.unique(np.frombuffer(b"".join(frame["data"]), np.uint64), return_counts=True)
+        unpack = zstandard.ZstdDecompressor().decompress
+        values, times = np.unique(np.concatenate([_from_planes(unpack(d)) for d in frame["data"]]), return_counts=True)
         bits = np.zeros(1 << (BITMAP_POWER - power), np.uint8)
         bits[((values[times > 1] >> np.uint64(64 - BITMAP_POWER)) & np.uint64(len(bits) - 1)).astype(np.int64)] = 1
         return pd.DataFrame({"part": frame["part"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
@@ -208,7 +228,17 @@ def repeated_spans(docs: DataFrame, length: int, key: str, text: str) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def contents(batches):
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=3).compress
+        tables: dict[int, list] = {}
+        strings: dict[int, list] = {}
+
+        def sent():
+            whole = [(g, pack(np.concatenate(t, axis=1).tobytes()), pack(b"".join(strings[g]))) for g, t in tables.items()]
+            tables.clear()
+            strings.clear()
+            return pd.DataFrame(whole, columns=["part", "blocks", "data"])
+
+        size = 0
         for batch in batches:
             for data, ends, ids, marks, offsets in pieces(batch["id"], batch["mark"], batch["text"], length):
                 low, starts, counts = blocks(data, ends, length)
@@ -221,24 +251,32 @@ def repeated_spans(docs: DataFrame, length: int, key: str, text: str) -> DataFra
                 ).view(np.int64)
                 order = np.lexsort((content, part))
                 part, content, starts, counts = part[order], content[order], starts[order], counts[order]
+                doc = np.searchsorted(ends, starts, side="right")
                 begins = np.concatenate(([0], ends[:-1]))
+                # copies within the piece share one copy of the bytes
+                first = np.concatenate(([True], (np.diff(content) != 0) | (np.diff(part) != 0)))[: len(part)]
+                table = np.stack((ids[doc], marks[doc], starts - begins[doc] + offsets[doc], counts, content, first))
                 cuts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True]))) if len(part) else [0]
                 for a, b in zip(cuts[:-1], cuts[1:]):
-                    doc = np.searchsorted(ends, starts[a:b], side="right")
-                    table = np.stack((ids[doc], marks[doc], starts[a:b] - begins[doc] + offsets[doc], counts[a:b], content[a:b]))
-                    first = a + np.flatnonzero(np.concatenate(([True], np.diff(content[a:b]) != 0)))
-                    # copies within the piece share one copy of the bytes
-                    strings = _bytes_at(data, starts[first], counts[first] + length - 1)
-                    yield pd.DataFrame({"part": [part[a]], "blocks": [pack(table.tobytes())], "data": [pack(strings.tobytes())]})
+                    own = a + np.flatnonzero(first[a:b])
+                    tables.setdefault(int(part[a]), []).append(table[:, a:b])
+                    found = _bytes_at(data, starts[own], counts[own] + length - 1).tobytes()
+                    strings.setdefault(int(part[a]), []).append(found)
+                    size += len(found)
+                if size >= GATHERED:
+                    yield sent()
+                    size = 0
+        yield sent()
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         unpack = zstandard.ZstdDecompressor().decompress
-        tables = [np.frombuffer(unpack(t), np.int64).reshape(5, -1) for t in frame["blocks"]]
+        tables = [np.frombuffer(unpack(t), np.int64).reshape(6, -1) for t in frame["blocks"]]
         data = np.frombuffer(b"".join(map(unpack, frame["data"])), np.uint8)
-        firsts = np.concatenate([t[3:, np.concatenate(([True], np.diff(t[4]) != 0))] for t in tables], axis=1)
+        firsts = np.concatenate([t[3:5, t[5] == 1] for t in tables], axis=1)
         begins = np.cumsum(firsts[0] + length - 1) - (firsts[0] + length - 1)
         known, first = np.unique(firsts[1], return_index=True)
-        ids, marks, starts, counts, content = np.concatenate(tables, axis=1)
+        ids, marks, starts, counts, content, _ = np.concatenate(tables, axis=1)
+        del tables
         content = np.searchsorted(known, content)
         lowest = np.full(len(known), np.iinfo(np.int64).max)
         np.minimum.at(lowest, content, ids)
@@ -290,6 +328,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", t
             out.append((kept, len(data) - len(kept), len(starts)))
         return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
-    joined = docs.join(per_text, (F.col(key).cast("long") == F.col("_id")) & (F.xxhash64(text) == F.col("_mark")), "left")
+    joined = docs.join(per_text, (F.col(key).cast("long") == F.col("_id")) & (F.hash(text) == F.col("_mark")), "left")
     done = joined.withColumn("_cut", cut(F.col(text).cast("binary"), "_spans"))
     return done.withColumns({c: F.col(f"_cut.{c}") for c in ("kept", "n_removed", "n_spans")}).drop("_cut", "_id", "_mark", "_spans")
