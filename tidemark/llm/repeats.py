@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -28,11 +29,11 @@ ship_by_value(__name__)
 LENGTH = 50
 SUBSTRING = 20
 # Bytes of text handled at a time in a task, and bytes of the corpus per group of the two shuffles.
-PIECE, GROUP = 1 << 20, 1 << 20
+PIECE, GROUP = 1 << 19, 1 << 20
 # Bytes of blocks that a task gathers before it sends them on; more of them compress better.
-GATHERED = 24 << 20
-# Bits of the bitmap of repeated hashes, as a power of two: 32 MB.
-BITMAP_POWER = 28
+GATHERED = 8 << 20
+# Bits of the bitmap of repeated hashes, as a power of two: 16 MB.
+BITMAP_POWER = 27
 SHALLOW_WORDS = 2
 # The bits of a hash that tell repeated hashes apart.
 HASH_MASK = np.uint64(0xFFFFFFFFFF000000)
@@ -58,7 +59,10 @@ def smallest_hashes(data: np.ndarray, length: int) -> np.ndarray:
         h = np.minimum(h[:-reach], h[reach:])
         reach *= 2
     rest = span - reach
-    return np.minimum(h[: len(h) - rest], h[rest:]) if rest else h
+    low = np.minimum(h[: len(h) - rest], h[rest:]) if rest else h
+    # the smallest of many hashes is small; spread the values again, so that groups are even
+    low = (low ^ (low >> np.uint64(32))) * factors[1]
+    return low ^ (low >> np.uint64(32))
 
 
 def blocks(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,13 +85,14 @@ def blocks(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray,
     return low[starts[real]], starts[real], counts[real]
 
 
-def pieces(ids: np.ndarray, marks: np.ndarray, texts: list, length: int):
-    """Texts packed into pieces of about ``PIECE`` bytes: (data, ends, id, mark and offset of each part).
+def pieces(batch: pa.RecordBatch, length: int):
+    """Texts of (id, mark, text) rows packed into pieces of about ``PIECE`` bytes: (data, ends, id, mark and offset of each part).
 
     A longer text is cut into parts that overlap by ``length - 1`` bytes, so each string is in one.
     """
     held, size = [], 0
-    for i, m, text in zip(ids, marks, texts):
+    for i, m, value in zip(*batch.columns):
+        i, m, text = i.as_py(), m.as_py(), value.as_py()
         for at in range(0, max(1, len(text) - length + 1), PIECE):
             part = text[at : at + PIECE + length - 1]
             if len(part) >= length:
@@ -160,7 +165,7 @@ def string_classes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
         group[open_[away]] = fresh + refine(group[open_[away]], branch)
         fresh = int(group.max()) + 1
         open_ = open_[away]
-    return group
+    return np.unique(group, return_inverse=True)[1]
 
 
 def covered_runs(data: np.ndarray, begins: np.ndarray, counts: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -198,7 +203,7 @@ def repeated_spans(docs: DataFrame, length: int, key: str, text: str) -> DataFra
     def hashes(batches):
         pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            for data, ends, *_ in pieces(batch["id"], batch["mark"], batch["text"], length):
+            for data, ends, *_ in pieces(batch, length):
                 low, starts, _ = blocks(data, ends, length)
                 # once per text; a second text in this piece settles that the hash repeats
                 doc = np.searchsorted(ends, starts, side="right")
@@ -211,7 +216,7 @@ def repeated_spans(docs: DataFrame, length: int, key: str, text: str) -> DataFra
                 values.sort()
                 cuts = np.searchsorted(group_of(values), np.arange(groups + 1))
                 full = np.flatnonzero(np.diff(cuts))
-                yield pd.DataFrame({"part": full, "data": [pack(_planes(values[cuts[g] : cuts[g + 1]])) for g in full]})
+                yield pa.RecordBatch.from_pydict({"part": pa.array(full, pa.int32()), "data": [pack(_planes(values[cuts[g] : cuts[g + 1]])) for g in full]})
 
     def repeated_bits(frame: pd.DataFrame) -> pd.DataFrame:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -220,7 +225,7 @@ def repeated_spans(docs: DataFrame, length: int, key: str, text: str) -> DataFra
         bits[((values[times > 1] >> np.uint64(64 - BITMAP_POWER)) & np.uint64(len(bits) - 1)).astype(np.int64)] = 1
         return pd.DataFrame({"part": frame["part"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
 
-    segments = rows.mapInPandas(hashes, "part int, data binary").groupBy("part").applyInPandas(repeated_bits, "part int, bits binary")
+    segments = rows.mapInArrow(hashes, "part int, data binary").groupBy("part").applyInPandas(repeated_bits, "part int, bits binary")
     bitmap = np.zeros(1 << (BITMAP_POWER - 3), np.uint8)
     for segment in segments.toLocalIterator():  # together as large as the bitmap, whatever the corpus
         size = len(segment["bits"])
@@ -233,14 +238,18 @@ def repeated_spans(docs: DataFrame, length: int, key: str, text: str) -> DataFra
         strings: dict[int, list] = {}
 
         def sent():
-            whole = [(g, pack(np.concatenate(t, axis=1).tobytes()), pack(b"".join(strings[g]))) for g, t in tables.items()]
+            whole = {
+                "part": pa.array(list(tables), pa.int32()),
+                "blocks": pa.array([pack(np.concatenate(t, axis=1).tobytes()) for t in tables.values()], pa.binary()),
+                "data": pa.array([pack(b"".join(strings[g])) for g in tables], pa.binary()),
+            }
             tables.clear()
             strings.clear()
-            return pd.DataFrame(whole, columns=["part", "blocks", "data"])
+            return pa.RecordBatch.from_pydict(whole)
 
         size = 0
         for batch in batches:
-            for data, ends, ids, marks, offsets in pieces(batch["id"], batch["mark"], batch["text"], length):
+            for data, ends, ids, marks, offsets in pieces(batch, length):
                 low, starts, counts = blocks(data, ends, length)
                 bit = (low >> np.uint64(64 - BITMAP_POWER)).astype(np.int64)
                 known = (shared.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
@@ -295,7 +304,7 @@ def repeated_spans(docs: DataFrame, length: int, key: str, text: str) -> DataFra
         cuts = np.flatnonzero(np.concatenate(([True], (i[1:] != i[:-1]) | (m[1:] != m[:-1]), [True]))) if len(i) else np.zeros(1, int)
         return pd.DataFrame({"id": i[cuts[:-1]], "mark": m[cuts[:-1]], "spans": [spans[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]})
 
-    return rows.mapInPandas(contents, "part int, blocks binary, data binary").groupBy("part").applyInPandas(
+    return rows.mapInArrow(contents, "part int, blocks binary, data binary").groupBy("part").applyInPandas(
         compare, "id long, mark long, spans binary"
     )
 
