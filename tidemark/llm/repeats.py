@@ -202,21 +202,30 @@ def repeated_spans(docs: DataFrame, length: int, key: str, text: str) -> DataFra
 
     def hashes(batches):
         pack = zstandard.ZstdCompressor(level=1).compress
+        held: list[np.ndarray] = []
+
+        def sent():
+            values = np.sort(np.concatenate([np.zeros(0, np.uint64), *held]))
+            held.clear()
+            cuts = np.searchsorted(group_of(values), np.arange(groups + 1))
+            full = np.flatnonzero(np.diff(cuts))
+            data = [pack(_planes(values[cuts[g] : cuts[g + 1]])) for g in full]
+            return pa.RecordBatch.from_pydict({"part": pa.array(full, pa.int32()), "data": pa.array(data, pa.binary())})
+
         for batch in batches:
             for data, ends, *_ in pieces(batch, length):
                 low, starts, _ = blocks(data, ends, length)
-                # once per text; a second text in this piece settles that the hash repeats
                 doc = np.searchsorted(ends, starts, side="right")
                 low &= HASH_MASK
                 order = np.lexsort((doc, low))
                 low, doc = low[order], doc[order]
                 once = np.concatenate(([True], (np.diff(doc) != 0) | (low[1:] != low[:-1])))[: len(low)]
+                # once per text; a second text in this piece settles that the hash repeats
                 values, times = np.unique(low[once], return_counts=True)
-                values = np.concatenate((values, values[times > 1]))
-                values.sort()
-                cuts = np.searchsorted(group_of(values), np.arange(groups + 1))
-                full = np.flatnonzero(np.diff(cuts))
-                yield pa.RecordBatch.from_pydict({"part": pa.array(full, pa.int32()), "data": [pack(_planes(values[cuts[g] : cuts[g + 1]])) for g in full]})
+                held += [values, values[times > 1]]
+                if sum(map(len, held)) * 8 >= GATHERED:
+                    yield sent()
+        yield sent()
 
     def repeated_bits(frame: pd.DataFrame) -> pd.DataFrame:
         unpack = zstandard.ZstdDecompressor().decompress
