@@ -10,6 +10,7 @@ import pytest
 from tidemark.session import build_session
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -36,15 +37,15 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tables_dir():
-    return os.path.join(data_root(), "sf0.01")
+def tables_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_tables_dir():
-    return os.path.join(data_root(), "sf0.001")
+def small_tables_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def odd_tables_dir():
-    return os.path.join(data_root(), "odd")
+def odd_tables_dir(data_root):
+    return os.path.join(data_root, "odd")

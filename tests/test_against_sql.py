@@ -66,10 +66,8 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, job, sql, folder):
-    from conftest import data_root
-
-    tables = os.path.join(data_root(), folder)
+def test_job_matches_sql(spark, data_root, job, sql, folder):
+    tables = os.path.join(data_root, folder)
     problem = diff(job(spark, tables), duck(tables), sql)
     assert problem is None, problem
 
@@ -94,10 +92,8 @@ ANSI_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", ANSI_CASES, ids=[c[0].__name__ for c in ANSI_CASES])
-def test_results_do_not_depend_on_ansi_mode(spark, job, sql):
-    from conftest import data_root
-
-    tables = os.path.join(data_root(), "odd")
+def test_results_do_not_depend_on_ansi_mode(spark, data_root, job, sql):
+    tables = os.path.join(data_root, "odd")
     spark.conf.set("spark.sql.ansi.enabled", "false")
     try:
         problem = diff(job(spark, tables), duck(tables), sql)

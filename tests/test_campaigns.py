@@ -7,7 +7,6 @@ import os
 
 import duckdb
 import pytest
-from conftest import data_root
 
 from compare import spark_rows
 from tidemark.plans import campaigns, streams
@@ -15,8 +14,8 @@ from tidemark.plans.inputs import CAMPAIGN_TOPIC
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def tables_dir(request):
-    return os.path.join(data_root(), request.param)
+def tables_dir(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="module")

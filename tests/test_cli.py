@@ -7,13 +7,11 @@ import subprocess
 import sys
 import tempfile
 
-from conftest import data_root
-
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
-def test_runner_writes_a_job_result():
-    tables = os.path.join(data_root(), "sf0.001")
+def test_runner_writes_a_job_result(data_root):
+    tables = os.path.join(data_root, "sf0.001")
     out = os.path.join(tempfile.mkdtemp(prefix="tidemark-cli-"), "hot_keys")
     done = subprocess.run(
         [sys.executable, "-m", "tidemark", "reports.hot_key_report", tables, "--out", out, "--master", "local[2]"],

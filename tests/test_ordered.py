@@ -30,30 +30,30 @@ def collect(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-@pytest.mark.parametrize("by_range", [True, False])
-def test_next_value_matches_lead(spark, by_range):
+@pytest.mark.parametrize("by_hour", [True, False])
+def test_next_value_matches_lead(spark, by_hour):
     df = spark.createDataFrame(rows(), SCHEMA)
-    bucket = None if by_range else F.floor(F.col("t") / 7_000_000)
+    bucket = None if by_hour else F.floor(F.col("t") / 7_000_000)
     got = next_value(df, ["k"], ["t", "o"], bucket, "t", out="nxt")
     want = df.withColumn("nxt", F.lead("t").over(Window.partitionBy("k").orderBy("t", "o")))
     assert collect(got, "k", "o", "nxt") == collect(want, "k", "o", "nxt")
 
 
-@pytest.mark.parametrize("by_range", [True, False])
-def test_previous_value_matches_lag(spark, by_range):
+@pytest.mark.parametrize("by_hour", [True, False])
+def test_previous_value_matches_lag(spark, by_hour):
     df = spark.createDataFrame(rows(3), SCHEMA)
     w = Window.partitionBy("k").orderBy("t", "o")
-    bucket = None if by_range else F.floor(F.col("t") / 5_000_000)
+    bucket = None if by_hour else F.floor(F.col("t") / 5_000_000)
     got = previous_value(df, ["k"], ["t", "o"], bucket, "v", out="prv", flag="has")
     want = df.withColumns({"prv": F.lag("v").over(w), "has": F.lag(F.lit(True)).over(w).isNotNull()})
     assert collect(got, "k", "o", "prv", "has") == collect(want, "k", "o", "prv", "has")
 
 
-@pytest.mark.parametrize("by_range", [True, False])
-def test_max_before_matches_running_max(spark, by_range):
+@pytest.mark.parametrize("by_hour", [True, False])
+def test_max_before_matches_running_max(spark, by_hour):
     df = spark.createDataFrame(rows(5), SCHEMA)
     w = Window.partitionBy("k").orderBy("t", "o").rowsBetween(Window.unboundedPreceding, -1)
-    bucket = None if by_range else F.floor(F.col("t") / 3_000_000)
+    bucket = None if by_hour else F.floor(F.col("t") / 3_000_000)
     got = max_before(df, ["k"], ["t", "o"], bucket, "v", out="m")
     want = df.withColumn("m", F.max("v").over(w))
     assert collect(got, "k", "o", "m") == collect(want, "k", "o", "m")
@@ -65,3 +65,32 @@ def test_exact_median_matches_percentile(spark):
     got = exact_median(df, ["k"], "v", bucket_width=16)
     want = df.where("v is not null").groupBy("k").agg(F.percentile("v", 0.5).alias("median"))
     assert collect(got, "k", "median") == collect(want, "k", "median")
+
+
+def test_ordered_steps_agree_with_windows_on_many_small_partitions(spark):
+    settings = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.rangeExchange.sampleSizePerPartition": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        made = [(k, None if o % 97 == 0 else t, o, v, "x" * (o % 50)) for k, t, o, v in rows(11, 20_000)]
+        df = spark.createDataFrame(made, SCHEMA + ", extra string").repartition(16)
+        w = Window.partitionBy("k").orderBy("t", "o")
+        want = df.withColumns(
+            {"n": F.lead("t").over(w), "p": F.lag("v").over(w), "m": F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1))}
+        )
+        for got, name in (
+            (next_value(df, ["k"], ["t", "o"], None, "t", out="n"), "n"),
+            (previous_value(df, ["k"], ["t", "o"], None, "v", out="p"), "p"),
+            (max_before(df, ["k"], ["t", "o"], None, "v", out="m"), "m"),
+        ):
+            pairs = got.select("o", F.col(name).alias("got")).join(want.select("o", F.col(name).alias("want")), "o")
+            assert pairs.count() == len(made)
+            assert pairs.filter(~F.col("got").eqNullSafe(F.col("want"))).count() == 0, name
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

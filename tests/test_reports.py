@@ -8,14 +8,13 @@ import os
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_root
 
 from tidemark.plans import fields, reports
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_lag_percentiles_have_ranks_within_one_percent(spark, folder):
-    tables_dir = os.path.join(data_root(), folder)
+def test_lag_percentiles_have_ranks_within_one_percent(spark, data_root, folder):
+    tables_dir = os.path.join(data_root, folder)
     got = {r["ts_date"]: r for r in reports.consumer_lag_percentiles(spark, tables_dir).collect()}
     con = duckdb.connect()
     delays = con.sql(
@@ -36,8 +35,8 @@ def test_lag_percentiles_have_ranks_within_one_percent(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_distinct_documents_within_five_percent(spark, folder):
-    tables_dir = os.path.join(data_root(), folder)
+def test_distinct_documents_within_five_percent(spark, data_root, folder):
+    tables_dir = os.path.join(data_root, folder)
     got = {(r["collection"], r["ts_date"]): r["n_docs"] for r in reports.distinct_documents_per_day_approx(spark, tables_dir).collect()}
     con = duckdb.connect()
     exact = con.sql(
@@ -53,8 +52,8 @@ def test_distinct_documents_within_five_percent(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_document_maps_match_pythons_reading(spark, folder):
-    tables_dir = os.path.join(data_root(), folder)
+def test_document_maps_match_pythons_reading(spark, data_root, folder):
+    tables_dir = os.path.join(data_root, folder)
     got = {}
     for r in fields.json_to_map_fields(spark, tables_dir).collect():
         got.setdefault((r["kafka_partition"], r["kafka_offset"]), {})[r["field"]] = r["value"]

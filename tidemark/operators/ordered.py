@@ -6,34 +6,49 @@ rows into ordered buckets, do the row-level work per (key, bucket), and stitch b
 through a small per-(key, bucket) summary, whose per-key window only sees one row per bucket.
 Results are exact.
 
-By default the buckets are the partitions of a range partitioning on (key, order): Spark samples
-the sort key and cuts it into ranges of about equal size, so no bucket holds more than its share
-of the rows however the keys or the times are skewed.  A caller may pass its own bucket column
-(for example the hour of the ordering time) when it knows the data is not bursty.
+A row's bucket follows from the row alone, so every branch of a plan agrees on it whatever the
+number of rows or partitions.  By default it is the hour of the first ordering column; a caller may
+pass a finer or coarser bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, TimestampType
+
+HOUR_MS = 3_600_000
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
-def with_order_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column | None) -> DataFrame:
-    """Add ``_bucket_n``, non-decreasing along ``order`` within each key.
+def with_order_buckets(df: DataFrame, order: Sequence[str], bucket: Column | None) -> DataFrame:
+    """Add ``_bucket_n``, non-decreasing along ``order``; nulls, which come first, get the lowest.
 
-    Without a bucket column, rows are range-partitioned on (keys, order) and the partition
-    number is the bucket, which bounds every bucket by the size of one range.
+    Without a bucket column it is the hour of the first ordering column, a timestamp or epoch
+    milliseconds.  Rows ordered by another type share one bucket.
     """
-    if bucket is not None:
-        return df.withColumn("_bucket_n", bucket)
-    ranged = df.repartitionByRange(*_cols(keys), *_cols(order))
-    return ranged.withColumn("_bucket_n", F.spark_partition_id())
+    if bucket is None:
+        kind = df.schema[order[0]].dataType
+        if isinstance(kind, TimestampType):
+            bucket = F.floor(F.unix_millis(order[0]) / HOUR_MS)
+        elif isinstance(kind, NumericType):
+            bucket = F.floor(F.col(order[0]) / HOUR_MS)
+        else:
+            bucket = F.lit(0)
+    return df.withColumn("_bucket_n", F.coalesce(bucket.cast("long"), F.lit(-(2**63))))
+
+
+def _stitch(rows: DataFrame, summary: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Join the per-bucket summary to its rows; null keys meet null keys."""
+    names = {c: f"_summary_{c}" for c in part}
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(n)) for c, n in names.items()])
+    return rows.join(summary.withColumnsRenamed(names), same, "left").drop(*names.values())
 
 
 def next_value(
@@ -47,10 +62,10 @@ def next_value(
     """Add ``out``: ``value`` of the next row of the same key in ``order`` (null for the last).
 
     A given ``bucket`` must never decrease along ``order`` within a key (for example the hour
-    of the ordering time when ordering by time first); None buckets by range.
+    of the ordering time when ordering by time first); None buckets by hour.
     """
     keys, order = list(keys), list(order)
-    b = with_order_buckets(df, keys, order, bucket)
+    b = with_order_buckets(df, order, bucket)
     part = keys + ["_bucket_n"]
     w_in = Window.partitionBy(*part).orderBy(*_cols(order))
     rows = b.withColumns(
@@ -59,7 +74,7 @@ def next_value(
     firsts = b.groupBy(*part).agg(F.min_by(F.col(value), F.struct(*_cols(order))).alias("_first"))
     w_b = Window.partitionBy(*keys).orderBy("_bucket_n")
     firsts = firsts.withColumn("_next_bucket_first", F.lead("_first").over(w_b)).drop("_first")
-    joined = rows.join(firsts, part, "left")
+    joined = _stitch(rows, firsts, part)
     result = F.when(F.col("_last_in"), F.col("_next_bucket_first")).otherwise(F.col("_next_in"))
     return joined.withColumn(out, result).drop("_next_in", "_last_in", "_next_bucket_first", "_bucket_n")
 
@@ -75,17 +90,17 @@ def max_before(
     """Add ``out``: the greatest ``value`` among earlier rows of the same key in ``order``.
 
     Null when no earlier row has a value.  A given ``bucket`` must never decrease along
-    ``order``; None buckets by range.
+    ``order``; None buckets by hour.
     """
     keys, order = list(keys), list(order)
-    b = with_order_buckets(df, keys, order, bucket)
+    b = with_order_buckets(df, order, bucket)
     part = keys + ["_bucket_n"]
     w_in = Window.partitionBy(*part).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
     rows = b.withColumn("_max_in", F.max(F.col(value)).over(w_in))
     per_bucket = b.groupBy(*part).agg(F.max(F.col(value)).alias("_bucket_max"))
     w_b = Window.partitionBy(*keys).orderBy("_bucket_n").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_max_prev", F.max("_bucket_max").over(w_b)).drop("_bucket_max")
-    joined = rows.join(per_bucket, part, "left")
+    joined = _stitch(rows, per_bucket, part)
     return joined.withColumn(out, F.greatest(F.col("_max_in"), F.col("_max_prev"))).drop("_max_in", "_max_prev", "_bucket_n")
 
 
@@ -131,10 +146,10 @@ def previous_value(
     """Add ``out``: ``value`` of the previous row of the same key in ``order``, and ``flag``: whether
     there is a previous row (so a null previous value is told apart from none).
 
-    A given ``bucket`` must never decrease along ``order`` within a key; None buckets by range.
+    A given ``bucket`` must never decrease along ``order`` within a key; None buckets by hour.
     """
     keys, order = list(keys), list(order)
-    b = with_order_buckets(df, keys, order, bucket)
+    b = with_order_buckets(df, order, bucket)
     part = keys + ["_bucket_n"]
     w_in = Window.partitionBy(*part).orderBy(*_cols(order))
     rows = b.withColumns({"_prev_in": F.lag(F.col(value)).over(w_in), "_first_in": F.lag(F.lit(True)).over(w_in).isNull()})
@@ -143,7 +158,7 @@ def previous_value(
     lasts = lasts.withColumns(
         {"_prev_bucket_last": F.lag("_last").over(w_b), "_prev_bucket": F.lag(F.lit(True)).over(w_b).isNotNull()}
     ).drop("_last")
-    joined = rows.join(lasts, part, "left")
+    joined = _stitch(rows, lasts, part)
     return (
         joined.withColumns(
             {

@@ -29,7 +29,7 @@ from tidemark.spec import TableSpec
 
 def _object_texts(df: DataFrame, column: str = "after") -> DataFrame:
     """Document texts that look like JSON objects (malformed ones are dropped by the reader)."""
-    return df.where(F.ltrim(F.col(column)).startswith("{"))
+    return df.where(F.col(column).rlike(r"^\s*\{"))
 
 
 def infer_release_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def release_changes_table(spark: SparkSession, tables_dir: str, work: str) -> Ta
     rows = transform_mongo_cdc(landed_log(spark, tables_dir), values_as="json")
     valid, _ = record_key(rows, "oid")
     result = upsert_table(spark, valid, spec)
-    register_table(spark, spec, result.schema, result.touched)
+    register_table(spark, spec, result.schema, result.touched, replace=True)
     return spec
 
 
@@ -88,7 +88,7 @@ def flatten_release_table(spark: SparkSession, tables_dir: str, schema: StructTy
     flat = flatten_documents(rows, schema, keep=("oid", "ts_date", "ts", "kafka_partition", "kafka_offset"))
     spec = flattened_spec(f"{work}/release_flat", "release_flat")
     result = upsert_table(spark, flat, spec)
-    register_table(spark, spec, result.schema, result.touched)
+    register_table(spark, spec, result.schema, result.touched, replace=True)
     return read_stored(spark, spec).drop("kafka_partition", "kafka_offset")
 
 
@@ -100,7 +100,7 @@ def flatten_release_fixed_columns(spark: SparkSession, tables_dir: str) -> DataF
     flat = flatten_fixed(rows, keep=("oid", "ts_date", "ts", "kafka_partition", "kafka_offset"))
     spec = flattened_spec(f"{work}/release_flat_fixed", "release_flat_fixed")
     result = upsert_table(spark, flat, spec)
-    register_table(spark, spec, result.schema, result.touched)
+    register_table(spark, spec, result.schema, result.touched, replace=True)
     return read_stored(spark, spec).select(
         "oid", "ts_date", "ts", "user_phone_number", "created_at_ts", "updated_at_ts", "release_date", "message_body", "meta_ads_id"
     )

@@ -41,7 +41,7 @@ def load_landed(spark: SparkSession, envelopes: DataFrame, spec: TableSpec, quar
         quarantine(rejected, quarantine_path)
     result = upsert_table(spark, valid, spec)
     if register and not result.empty_batch:
-        register_table(spark, spec, result.schema, result.touched)
+        register_table(spark, spec, result.schema, result.touched, replace=True)
     return result
 
 

@@ -270,7 +270,7 @@ def _ddl_columns(schema: StructType, partition_by: list[str]) -> str:
 
 
 def register_table(
-    spark: SparkSession, spec: TableSpec, schema: StructType | None = None, touched: list[tuple] | None = None
+    spark: SparkSession, spec: TableSpec, schema: StructType | None = None, touched: list[tuple] | None = None, replace: bool = False
 ) -> str:
     """Publish the table as ``database.name`` at its path, or refresh an existing entry.
 
@@ -278,7 +278,8 @@ def register_table(
     entry registers every partition folder; a refresh after an upsert registers only the
     partitions that upsert wrote (``touched``), so the cost follows the batch, not the table.
     A table with tombstones is stored under ``<name>_stored`` and published as a view that
-    hides deleted rows.
+    hides deleted rows.  A name that belongs to a table stored elsewhere raises ``ValueError``;
+    ``replace=True`` takes the name over, unless that would delete the other table's data.
     """
     name = spec.storage_name
     if schema is None:
@@ -286,6 +287,8 @@ def register_table(
     parts = storage_partitions(spec)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{spec.database}`")
     if spark.catalog.tableExists(name) and not registered_here(spark, spec):
+        if not replace or spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is another table; choose another name or pass replace=True")
         spark.sql(f"DROP TABLE {name}")
     created = False
     if not spark.catalog.tableExists(name):
