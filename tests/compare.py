@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["release_log", "request_log", "redeem_messages", "campaign_messages", "schema_registry"]
+TABLES = ["release_log", "request_log", "redeem_messages", "campaign_messages", "schema_registry",
+          "chat_request_log", "outlet_redeem_messages", "quota_messages"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from compare import diff, duck
-from tidemark.plans import campaigns, fields, flatten, landed, messages, reports, state, streams
+from tidemark.plans import campaigns, coupons, fields, flatten, landed, messages, reports, state, streams
 
 CASES = [
     (fields.object_ids, fields.OBJECT_IDS_SQL),
@@ -52,6 +52,11 @@ CASES = [
     (reports.request_to_release_match, reports.REQUEST_MATCH_SQL),
     (reports.release_redeem_funnel, reports.RELEASE_REDEEM_FUNNEL_SQL),
     (reports.phone_quality_report, reports.PHONE_QUALITY_SQL),
+    (reports.offset_gap_report, reports.OFFSET_GAP_SQL),
+    (coupons.release_status_transitions, coupons.STATUS_TRANSITIONS_SQL),
+    (coupons.request_fulfilment_by_channel, coupons.REQUEST_FULFILMENT_SQL),
+    (coupons.erase_person_data, coupons.ERASED_DOCUMENTS_SQL),
+    (coupons.coupon_ledger, coupons.COUPON_LEDGER_SQL),
     (messages.redeem_quarantine_summary, messages.REDEEM_QUARANTINE_SQL),
     (campaigns.resolve_versions, campaigns.RESOLVE_VERSIONS_SQL),
     (campaigns.schema_version_usage, campaigns.SCHEMA_VERSION_USAGE_SQL),
@@ -102,6 +107,13 @@ def test_results_do_not_depend_on_ansi_mode(spark, data_root, job, sql):
     assert problem is None, problem
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_flatten_runs_match_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    problem = diff(flatten.flatten_release_daily_runs(spark, tables), duck(tables), flatten.FLATTEN_DAILY_SQL)
+    assert problem is None, problem
+
+
 def test_daily_loads_match_sql(spark, small_tables_dir):
     problem = diff(landed.landed_daily_incremental(spark, small_tables_dir), duck(small_tables_dir), landed.KEYED_RELEASE_ROWS_SQL)
     assert problem is None, problem

@@ -70,10 +70,20 @@ def test_one_failing_table_leaves_the_other_committed(spark, small_tables_dir):
     assert read_stored(spark, good).count() > 0
 
 
-def test_bounded_lateness_drops_only_late_changes(spark, small_tables_dir):
+def test_a_late_change_is_dropped_and_a_timely_one_kept(spark):
+    work = new_work_dir(spark, "test-late")
+    timely = streams.keep_timely(spark, f"{work}/marks", lateness_ms=100)
+    batches = [[("a", 1000)], [("b", 899), ("c", 900), ("d", 2000)], [("e", 1899), ("f", 1900)]]
+    kept = []
+    for number, batch in enumerate([*batches, batches[2]]):
+        kept.append(rows(timely(spark.createDataFrame(batch, "oid string, ts_ms long"), min(number, 2)), "oid"))
+    assert kept == [[("a",)], [("c",), ("d",)], [("f",)], [("f",)]]
+
+
+def test_bounded_lateness_keeps_known_states(spark, small_tables_dir):
     work, landing, schema = land(spark, small_tables_dir)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    live = streams.bounded_lateness_ingest(spark, stream, work, lateness="1 hour")
+    live = streams.bounded_lateness_ingest(spark, stream, work, lateness_ms=3_600_000)
     latest = state.latest_per_key_state(spark, small_tables_dir)
     # Every document kept is one the log knows, and its state is never newer than the log's newest.
     joined = live.alias("l").join(latest.alias("w"), "oid")

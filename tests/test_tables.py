@@ -13,7 +13,7 @@ from tidemark.operators.merge import merge_upsert
 from tidemark.plans import landed
 from tidemark.plans.inputs import release_table_spec
 from tidemark.session import new_work_dir, table_path
-from tidemark.sinks.table import read_snapshot, read_stored, register_table, sync_partitions, upsert_table
+from tidemark.sinks.table import read_snapshot, read_stored, register_table, remove_rows, sync_partitions, upsert_table
 from tidemark.sources.landed import scan_landed
 from tidemark.spec import TableSpec
 
@@ -149,7 +149,7 @@ def test_catalog_name_of_a_table_with_tombstones_hides_them(spark):
     assert spark.table(spec.storage_name).count() == 2
 
 
-def test_join_paths_for_many_partitions_and_many_keys_give_the_same_table(spark, monkeypatch):
+def test_literal_and_joined_partition_filters_give_the_same_table(spark, monkeypatch):
     from tidemark.sinks import table as sink
 
     batches = [
@@ -157,9 +157,8 @@ def test_join_paths_for_many_partitions_and_many_keys_give_the_same_table(spark,
         [("a", D1, 5, 0, 9, "late", "u"), ("b", None, 11, 0, 10, None, "u"), ("c", D2, 1, 0, 11, "n", "c")],
     ]
     results = []
-    for literal_limit, key_limit in ((2000, 1_000_000), (0, 0)):
+    for literal_limit in (2000, 0):
         monkeypatch.setattr(sink, "LITERAL_PARTITION_LIMIT", literal_limit)
-        monkeypatch.setattr(sink, "KEY_BROADCAST_LIMIT", key_limit)
         spec = spec_for(spark, f"paths_{literal_limit}", partition_by=("day",))
         for rows in batches:
             upsert_table(spark, spark.createDataFrame(rows, ROW), spec)
@@ -181,9 +180,58 @@ def test_keys_are_rejected_with_a_reason(spark):
     from tidemark.operators.keys import composite_key, record_key
 
     df = spark.createDataFrame([("a", "x"), (None, "x"), ("  ", "x"), ("b", None)], "k string, c string")
-    valid, rejected = record_key(df, "k")
+    valid, rejected = record_key(df, "k", reject_blank=True)
     assert rows_of(valid, "k") == [("a",), ("b",)]
     assert rows_of(rejected, "reject_reason") == [("empty_k",), ("null_k",)]
-    valid, rejected = composite_key(df, ["c", "k"], reject_blank=False)
+    valid, rejected = composite_key(df, ["c", "k"])
     assert rows_of(valid, "k", "c") == [("  ", "x"), ("a", "x")]
     assert rows_of(rejected, "reject_reason") == [("null_c",), ("null_k",)]
+
+
+def test_a_record_that_changes_partition_moves(spark):
+    spec = spec_for(spark, "moving", partition_by=("day",), unique_across_partitions=True)
+    upsert_table(spark, spark.createDataFrame([("a", D1, 1, 0, 1, "x", "c"), ("b", None, 1, 0, 2, "y", "c")], ROW), spec)
+    upsert_table(spark, spark.createDataFrame([("a", D2, 5, 0, 3, "moved", "u"), ("b", D2, 5, 0, 4, "moved", "u")], ROW), spec)
+    assert rows_of(read_stored(spark, spec), "k", "day", "v") == [("a", D2, "moved"), ("b", D2, "moved")]
+    upsert_table(spark, spark.createDataFrame([("a", D1, 2, 0, 5, "late", "u")], ROW), spec)
+    assert rows_of(read_stored(spark, spec), "k", "day", "v") == [("a", D2, "moved"), ("b", D2, "moved")]
+
+
+def test_removed_rows_leave_the_files_and_other_partitions_stay(spark):
+    spec = spec_for(spark, "removal", partition_by=("day",))
+    rows = [("a", D1, 1, 0, 1, "x", "c"), ("a", D2, 1, 0, 2, "y", "c"), ("b", D2, 1, 0, 3, "z", "c"), ("c", None, 1, 0, 4, "w", "c")]
+    upsert_table(spark, spark.createDataFrame(rows, ROW), spec)
+    files = {r["day"]: r["f"] for r in read_stored(spark, spec).select("day", F.col("_metadata.file_path").alias("f")).collect()}
+    gone = spark.createDataFrame([("a",)], "k string")
+    assert set(remove_rows(spark, gone, spec)) == {(D1,), (D2,)}
+    assert rows_of(read_stored(spark, spec), "k", "day") == [("b", D2), ("c", None)]
+    assert remove_rows(spark, gone, spec) == []
+    assert read_stored(spark, spec).where("k = 'c'").select("_metadata.file_path").first()[0] == files[None]
+
+
+def test_columns_widen_and_other_type_changes_are_refused(spark):
+    spec = spec_for(spark, "widening", partition_by=("day",))
+
+    def load(k, day, amount, kind):
+        batch = spark.createDataFrame([(k, day, 1, 0, 1, amount)], ROW.split(", v")[0] + f", amount {kind}")
+        result = upsert_table(spark, batch, spec)
+        register_table(spark, spec, result.schema, result.touched)
+
+    load("a", D1, 3, "long")
+    load("b", D2, 2.5, "double")
+    assert rows_of(read_stored(spark, spec), "k", "amount") == [("a", 3.0), ("b", 2.5)]
+    assert rows_of(spark.table(spec.qualified_name), "k", "amount") == [("a", 3.0), ("b", 2.5)]
+    with pytest.raises(ValueError, match="amount"):
+        load("c", D2, "x", "string")
+    assert rows_of(read_stored(spark, spec), "k") == [("a",), ("b",)]
+
+
+def test_a_partition_gets_files_by_its_size_and_is_scanned_once(spark):
+    spec = spec_for(spark, "files", partition_by=("day",))
+    rows = spark.range(0, 4000, numPartitions=8).select(
+        F.col("id").cast("string").alias("k"), F.date_add(F.lit(D1), (F.col("id") % 20).cast("int")).alias("day"),
+        F.lit(1).cast("long").alias("ts"), F.lit(0).alias("p"), F.col("id").alias("o"),
+    )
+    for _ in range(2):
+        upsert_table(spark, rows, spec)
+        assert read_stored(spark, spec).select("_metadata.file_path").distinct().count() == 20

@@ -26,18 +26,18 @@ def _key_problem(field: str, reject_blank: bool) -> Column:
     return problem
 
 
-def key_reason(fields: Iterable[str], reject_blank: bool = True) -> Column:
+def key_reason(fields: Iterable[str], reject_blank: bool = False) -> Column:
     """The first key problem of a row (``null_<field>``, or ``empty_<field>`` for blank text), else null."""
     problems = [_key_problem(f, reject_blank) for f in fields]
     return F.coalesce(*problems) if len(problems) > 1 else problems[0]
 
 
-def record_key(df: DataFrame, field: str, reject_blank: bool = True) -> tuple[DataFrame, DataFrame]:
+def record_key(df: DataFrame, field: str, reject_blank: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split on a single key field: (rows with a usable key, rejected rows with ``reject_reason``)."""
     return composite_key(df, [field], reject_blank)
 
 
-def composite_key(df: DataFrame, fields: Iterable[str], reject_blank: bool = True) -> tuple[DataFrame, DataFrame]:
+def composite_key(df: DataFrame, fields: Iterable[str], reject_blank: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split on several key fields taken together, compared as given and never concatenated."""
     fields = list(fields)
     tagged = df.withColumn(REJECT_REASON, key_reason(fields, reject_blank))

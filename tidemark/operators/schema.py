@@ -7,11 +7,24 @@ never by the data.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    ByteType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # Required fields of a document-store change's `source` block, in declared order, and the
 # default of its optional `snapshot` field.
@@ -96,6 +109,52 @@ def evolve_schema(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return stored.unionByName(batch, allowMissingColumns=True)
 
 
+def _wider_type(old: DataType, new: DataType, path: str) -> DataType:
+    """The type that holds the values of both without changing them; raises when there is none."""
+    if isinstance(old, StructType) and isinstance(new, StructType):
+        return merge_schemas(old, new, f"{path}.")
+    if isinstance(old, ArrayType) and isinstance(new, ArrayType):
+        return ArrayType(_wider_type(old.elementType, new.elementType, f"{path}[]"), True)
+    if type(old) is type(new):
+        return old
+    whole = (ByteType, ShortType, IntegerType, LongType)
+    if isinstance(old, whole) and isinstance(new, whole):
+        return max(old, new, key=lambda t: whole.index(type(t)))
+    if isinstance(old, (*whole, DoubleType)) and isinstance(new, (*whole, DoubleType)):
+        return DoubleType()
+    # Decimals do not become text: 3.0 and 3 are one number but two texts.
+    if isinstance(new, StringType) and isinstance(old, (*whole, BooleanType)):
+        return new
+    if isinstance(old, StringType) and isinstance(new, (*whole, BooleanType)):
+        return old
+    raise ValueError(f"column {path} is stored as {old.simpleString()} and cannot take {new.simpleString()} values")
+
+
+def merge_schemas(old: StructType, new: StructType, prefix: str = "") -> StructType:
+    """``old`` with its types widened to hold the values of ``new``, then the fields only ``new`` has.
+
+    Whole numbers widen to decimals, and whole numbers and booleans to text.  A change that would
+    alter stored values raises ``ValueError``.
+    """
+    incoming = {f.name: f for f in new.fields}
+    fields = []
+    for f in old.fields:
+        dtype = _wider_type(f.dataType, incoming[f.name].dataType, prefix + f.name) if f.name in incoming else f.dataType
+        fields.append(StructField(f.name, dtype, True))
+    known = set(old.fieldNames())
+    return StructType(fields + [StructField(f.name, f.dataType, True) for f in new.fields if f.name not in known])
+
+
+def only_adds_fields(old: DataType, new: DataType) -> bool:
+    """Whether rows written as ``old`` can be read as ``new``: no type differs but for added fields."""
+    if isinstance(old, StructType) and isinstance(new, StructType):
+        names = set(new.fieldNames())
+        return all(f.name not in names or only_adds_fields(f.dataType, new[f.name].dataType) for f in old.fields)
+    if isinstance(old, ArrayType) and isinstance(new, ArrayType):
+        return only_adds_fields(old.elementType, new.elementType)
+    return type(old) is type(new)
+
+
 def _type_name(dt: DataType) -> str:
     if isinstance(dt, StructType):
         return "struct"
@@ -123,27 +182,23 @@ def schema_paths(schema: StructType, prefix: str = "") -> list[tuple[str, str]]:
     return out
 
 
-def infer_json_schema(spark: SparkSession, texts: DataFrame, column: str, scratch_path: str) -> StructType:
+def infer_json_schema(spark: SparkSession, texts: DataFrame, column: str, drop_empty: bool = False) -> StructType:
     """Infer one schema over every JSON document of a string column.
 
-    The column is written as text files under ``scratch_path`` (a new folder on shared storage)
-    and read with
-    the JSON reader's inference over all lines, a distributed fold over every document:
-    integers only give bigint, integers with decimals give double, any other mix gives string.
-    Malformed documents are ignored.
+    The column goes straight to the JSON reader's inference, a distributed fold over every
+    document, line breaks included: integers only give bigint, integers with decimals give double,
+    any other mix gives string.  Malformed documents are ignored.  A field that is null in every
+    document is text, or left out with ``drop_empty``.
     """
-    texts.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).write.text(scratch_path)
+    strings = texts.select(column).where(F.col(column).isNotNull())._jdf
+    encoder = spark.sparkContext._jvm.org.apache.spark.sql.Encoders.STRING()
     # Field names are case-sensitive: `status` and `Status` are two fields.
     previous = spark.conf.get("spark.sql.caseSensitive")
     spark.conf.set("spark.sql.caseSensitive", "true")
     try:
-        inferred = (
-            spark.read.option("samplingRatio", 1.0)
-            .option("mode", "DROPMALFORMED")
-            .option("prefersDecimal", "false")
-            .json(scratch_path)
-            .schema
-        )
+        reader = spark._jsparkSession.read().option("mode", "DROPMALFORMED").option("prefersDecimal", "false")
+        reader = reader.option("dropFieldIfAllNull", drop_empty)
+        inferred = StructType.fromJson(json.loads(reader.json(getattr(strings, "as")(encoder)).schema().json()))
     finally:
         spark.conf.set("spark.sql.caseSensitive", previous)
     return StructType([f for f in inferred.fields if f.name != "_corrupt_record"])

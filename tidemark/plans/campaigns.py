@@ -28,7 +28,6 @@ from tidemark.sources.avro import OK, decode_avro_messages, frame_columns
 from tidemark.spec import TableSpec
 
 
-
 def value_subject(topic: str) -> str:
     """Registry subject of a topic's values."""
     return f"{topic}-value"
@@ -90,7 +89,7 @@ def schema_version_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = framed.groupBy("topic", day.alias("day"), "schema_id").agg(
         F.count(F.lit(1)).alias("n_messages")
     )
-    joined = counts.join(F.broadcast(ids), "schema_id", "left")
+    joined = counts.join(ids, "schema_id", "left")
     return joined.select("topic", "day", "schema_id", F.coalesce("registered", F.lit(False)).alias("registered"), "n_messages")
 
 
@@ -116,6 +115,7 @@ def campaign_table_spec(path: str, name: str = "campaigns", by_day: bool = True,
         partition_by=("created_day",) if by_day else (),
         tiebreak=MESSAGE_TIEBREAK,
         delete_when="_op = 'd'",
+        unique_across_partitions=by_day,
         checkpoint=checkpoint,
     )
 

@@ -24,7 +24,10 @@ from tidemark.operators.envelope import expand_struct, normalize_mongo_cdc, prev
 from tidemark.operators.keys import composite_key as split_composite_key
 from tidemark.operators.keys import partition_by_field
 from tidemark.operators.schema import apply_source_schema as hold_to_source_schema
+from tidemark.operators.schema import split_valid
 from tidemark.plans.inputs import RELEASE_LOG, REQUEST_LOG, landed_log, load
+from tidemark.session import new_work_dir
+from tidemark.sinks.table import write_partitioned
 
 POS = ["kafka_partition", "kafka_offset"]
 
@@ -143,6 +146,14 @@ def projected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("kafka_offset", "op", "ts_ms", "collection", "is_delete")
 
 
+def write_rejected(spark: SparkSession, checked: DataFrame, label: str) -> str:
+    """Write the rows flagged invalid to a new table partitioned by ``reason``; returns its path."""
+    _, rejected = split_valid(checked)
+    path = f"{new_work_dir(spark, label)}/rows"
+    write_partitioned(rejected, path, ["reason"])
+    return path
+
+
 def validate_record_keys(df: DataFrame) -> DataFrame:
     """Tag each change with its document id, whether it is usable, and why not."""
     oid = text_oid("after")
@@ -156,13 +167,22 @@ def validate_record_keys(df: DataFrame) -> DataFrame:
 
 
 def record_key_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every release change with its document id, a usable-key flag and a rejection reason."""
-    return validate_record_keys(_release(spark, tables_dir)).select(*POS, "oid", "valid", "reason")
+    """Every release change with its document id, a usable-key flag and a rejection reason.
+
+    Rejected changes also go to a table of their own, one folder per reason.
+    """
+    checked = validate_record_keys(_release(spark, tables_dir))
+    write_rejected(spark, checked, "rejected-keys")
+    return checked.select(*POS, "oid", "valid", "reason")
 
 
 def source_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Release envelopes held to the declared source schema: defaults filled, missing fields named."""
+    """Release envelopes held to the declared source schema: defaults filled, missing fields named.
+
+    Rejected envelopes also go to a table of their own, one folder per missing field.
+    """
     checked = hold_to_source_schema(_release(spark, tables_dir))
+    write_rejected(spark, checked, "rejected-sources")
     return checked.select(*POS, "valid", "reason", F.col("source.snapshot").alias("snapshot"))
 
 

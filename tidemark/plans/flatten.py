@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tidemark.functions.time import epoch_ms_to_date
 from tidemark.operators.documents import text_oid
@@ -20,10 +20,10 @@ from tidemark.operators.latest import latest_per_key
 from tidemark.operators.schema import infer_json_schema, schema_paths
 from tidemark.plans.inputs import LOG_TIEBREAK, RELEASE_LOG, landed_log, load
 from tidemark.session import apply_job_settings, new_work_dir
-from tidemark.sinks.table import read_stored, register_table, upsert_table
+from tidemark.sinks.table import read_stored, register_table, stored_schema, upsert_table
 from tidemark.operators.envelope import transform_mongo_cdc
 from tidemark.operators.keys import record_key
-from tidemark.sources.landed import scan_catalog, scan_json
+from tidemark.sources.landed import landed_days, scan_catalog, scan_json
 from tidemark.spec import TableSpec
 
 
@@ -35,14 +35,18 @@ def _object_texts(df: DataFrame, column: str = "after") -> DataFrame:
 def infer_release_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every field path of the schema inferred over all release documents, with its merged type."""
     apply_job_settings(spark)
-    work = new_work_dir(spark, "infer-schema")
-    schema = infer_json_schema(spark, _object_texts(load(spark, tables_dir, RELEASE_LOG)), "after", f"{work}/documents")
+    schema = infer_json_schema(spark, _object_texts(load(spark, tables_dir, RELEASE_LOG)), "after")
     return spark.createDataFrame(schema_paths(schema), "path string, type string")
 
 
 def release_change_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest change per (ts_date, oid) with its document as JSON text: the flatten job's input."""
-    df = load(spark, tables_dir, RELEASE_LOG).withColumns(
+    return newest_changes(load(spark, tables_dir, RELEASE_LOG))
+
+
+def newest_changes(log: DataFrame) -> DataFrame:
+    """Newest change per (ts_date, oid) of a log, its document as the text column ``values``."""
+    df = log.withColumns(
         {"oid": text_oid("after"), "ts_date": epoch_ms_to_date("ts_ms"), "ts": F.col("ts_ms"), "values": F.col("after")}
     )
     latest = latest_per_key(df.where(F.col("oid").isNotNull()), ["ts_date", "oid"], ["ts_ms"], LOG_TIEBREAK)
@@ -84,7 +88,7 @@ def flatten_release_table(spark: SparkSession, tables_dir: str, schema: StructTy
     changes = release_changes_table(spark, tables_dir, work)
     rows = scan_catalog(spark, changes.qualified_name, ["oid", "ts_date", "ts", "values", "kafka_partition", "kafka_offset"])
     if schema is None:
-        schema = infer_json_schema(spark, _object_texts(rows, "values"), "values", f"{work}/documents")
+        schema = infer_json_schema(spark, _object_texts(rows, "values"), "values")
     flat = flatten_documents(rows, schema, keep=("oid", "ts_date", "ts", "kafka_partition", "kafka_offset"))
     spec = flattened_spec(f"{work}/release_flat", "release_flat")
     result = upsert_table(spark, flat, spec)
@@ -106,6 +110,54 @@ def flatten_release_fixed_columns(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def scalar_fields(inferred: StructType, stored: StructType | None) -> StructType:
+    """The top-level scalar fields of inferred documents; those stored as text are read as text, so
+    that a number keeps the way it was written."""
+    text = {f.name for f in stored.fields if isinstance(f.dataType, StringType)} if stored else set()
+    return StructType(
+        [
+            StructField(f.name, StringType() if f.name in text else f.dataType, True)
+            for f in inferred.fields
+            if not isinstance(f.dataType, (StructType, ArrayType))
+        ]
+    )
+
+
+DAILY_COLUMNS = {"coupon_code": "string", "status": "string", "amount": "double", "slot": "string", "channel": "string"}
+
+
+def flatten_release_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the flatten job once per landed day into one table while fields appear and change type.
+
+    Each run infers its own documents' fields.  New fields become new columns; a column whose type
+    widens is converted for every stored row.
+    """
+    apply_job_settings(spark)
+    spec = flattened_spec(f"{new_work_dir(spark, 'flatten-daily')}/release_flat_daily", "release_flat_daily")
+    for day in landed_days(landed_log(spark, tables_dir)):
+        rows = newest_changes(landed_log(spark, tables_dir, day))
+        inferred = infer_json_schema(spark, _object_texts(rows, "values"), "values", drop_empty=True)
+        schema = scalar_fields(inferred, stored_schema(spark, spec))
+        flat = flatten_documents(rows, schema, keep=("oid", "ts_date", "ts", "kafka_partition", "kafka_offset"))
+        result = upsert_table(spark, flat, spec)
+        if not result.empty_batch:
+            register_table(spark, spec, result.schema, result.touched, replace=True)
+    table = spark.table(spec.qualified_name)
+    columns = [(F.col(c) if c in table.columns else F.lit(None)).cast(t).alias(c) for c, t in DAILY_COLUMNS.items()]
+    return table.select("ts_date", "oid", "ts", *columns)
+
+
+FLATTEN_DAILY_SQL = """
+WITH k AS (SELECT *, CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid,
+                  CAST(epoch_ms(ts_ms) AS DATE) AS ts_date FROM release_log)
+SELECT ts_date, oid, ts_ms AS ts, json_extract_string(after, '$.coupon_code') AS coupon_code,
+       json_extract_string(after, '$.status') AS status, CAST(json_extract_string(after, '$.amount') AS DOUBLE) AS amount,
+       json_extract_string(after, '$.slot') AS slot, json_extract_string(after, '$.channel') AS channel
+FROM k WHERE oid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ts_date, oid ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1
+"""
+
+
 def scan_document_lines(spark: SparkSession, path: str) -> DataFrame:
     """JSON-lines documents read with a schema inferred over every line, malformed lines kept apart."""
     df = scan_json(spark, path)
@@ -119,7 +171,7 @@ def scan_document_lines(spark: SparkSession, path: str) -> DataFrame:
 FLATTEN_FIXED_SQL = """
 WITH k AS (SELECT *, CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid,
                   CAST(epoch_ms(ts_ms) AS DATE) AS ts_date FROM release_log),
-w AS (SELECT * FROM k WHERE oid IS NOT NULL AND trim(oid) <> ''
+w AS (SELECT * FROM k WHERE oid IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY ts_date, oid
                                  ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1),
 f AS (SELECT oid, ts_date, ts_ms AS ts,

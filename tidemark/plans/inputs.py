@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.layout import spread
 from tidemark.session import apply_job_settings, table_path
 from tidemark.sources.landed import scan_landed
 from tidemark.spec import TableSpec
 
 RELEASE_LOG = "release_log"
 REQUEST_LOG = "request_log"
+CHAT_REQUEST_LOG = "chat_request_log"
 REDEEM_MESSAGES = "redeem_messages"
+OUTLET_REDEEM_MESSAGES = "outlet_redeem_messages"
 CAMPAIGN_MESSAGES = "campaign_messages"
+QUOTA_MESSAGES = "quota_messages"
 SCHEMA_REGISTRY = "schema_registry"
 
 CAMPAIGN_TOPIC = "cdc.reldb.couponcore.campaigns"
@@ -34,13 +36,13 @@ MESSAGE_TIEBREAK = ("partition", "offset")
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One source table of the folder, with the job settings applied to the session."""
     apply_job_settings(spark)
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def landed_log(spark: SparkSession, tables_dir: str, day: str | None = None, name: str = RELEASE_LOG) -> DataFrame:
     """Landed change envelopes of one log, one landing day or all of them."""
     apply_job_settings(spark)
-    return spread(scan_landed(spark, table_path(tables_dir, name), day))
+    return scan_landed(spark, table_path(tables_dir, name), day)
 
 
 def release_table_spec(path: str, name: str = "release_cdc", by_day: bool = True, **kw) -> TableSpec:

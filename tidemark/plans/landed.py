@@ -90,6 +90,6 @@ def write_partitioned_release(spark: SparkSession, tables_dir: str) -> DataFrame
 KEYED_RELEASE_ROWS_SQL = """
 WITH k AS (SELECT *, CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid,
                   CAST(epoch_ms(ts_ms) AS DATE) AS ts_date FROM release_log)
-SELECT oid, ts_date, ts_ms, op FROM k WHERE oid IS NOT NULL AND trim(oid) <> ''
+SELECT oid, ts_date, ts_ms, op FROM k WHERE oid IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY ts_date, oid ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1
 """

@@ -24,10 +24,26 @@ from tidemark.operators.documents import (
     text_oid,
 )
 from tidemark.operators.latest import drop_copies, latest_per_key
-from tidemark.plans.inputs import LOG_POSITION, LOG_TIEBREAK, RELEASE_LOG, REQUEST_LOG, load, position_text
+from tidemark.operators.ordered import next_value
+from tidemark.plans.inputs import (
+    CAMPAIGN_MESSAGES,
+    CHAT_REQUEST_LOG,
+    LOG_POSITION,
+    LOG_TIEBREAK,
+    MESSAGE_TIEBREAK,
+    OUTLET_REDEEM_MESSAGES,
+    QUOTA_MESSAGES,
+    REDEEM_MESSAGES,
+    RELEASE_LOG,
+    REQUEST_LOG,
+    load,
+    position_text,
+)
 from tidemark.plans.messages import redeem_envelopes
 
 LATE_AFTER_MS = 3_600_000
+# Offsets per block when a topic partition is searched for gaps.
+GAP_BLOCK = 1 << 20
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,23 +175,58 @@ def ad_referral_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat.groupBy("ts_date", "meta_ads_id").agg(F.count(F.lit(1)).alias("n_docs"))
 
 
-def _current_documents(df: DataFrame, ddl: str) -> DataFrame:
+def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run of offsets that never landed, per topic partition, over all landed topics.
+
+    Offsets are compared within blocks and the blocks are stitched together, so a topic partition
+    of any length is spread over many tasks.
+    """
+    landed = None
+    for table, (partition, offset) in {
+        **dict.fromkeys((RELEASE_LOG, REQUEST_LOG, CHAT_REQUEST_LOG), LOG_TIEBREAK),
+        **dict.fromkeys((REDEEM_MESSAGES, OUTLET_REDEEM_MESSAGES, CAMPAIGN_MESSAGES, QUOTA_MESSAGES), MESSAGE_TIEBREAK),
+    }.items():
+        rows = load(spark, tables_dir, table).select("topic", F.col(partition).alias("partition"), F.col(offset).alias("offset"))
+        landed = rows if landed is None else landed.unionByName(rows)
+    block = F.floor(F.col("offset") / GAP_BLOCK)
+    paired = next_value(landed.distinct(), ["topic", "partition"], ["offset"], block, "offset", out="following")
+    return paired.where(F.col("following") > F.col("offset") + 1).select(
+        "topic", "partition", (F.col("offset") + 1).alias("first_missing"), (F.col("following") - F.col("offset") - 1).alias("n_missing")
+    )
+
+
+OFFSET_GAP_SQL = """
+WITH p AS (
+  SELECT topic, kafka_partition AS "partition", kafka_offset AS "offset" FROM release_log
+  UNION SELECT topic, kafka_partition, kafka_offset FROM request_log
+  UNION SELECT topic, kafka_partition, kafka_offset FROM chat_request_log
+  UNION SELECT topic, "partition", "offset" FROM redeem_messages
+  UNION SELECT topic, "partition", "offset" FROM outlet_redeem_messages
+  UNION SELECT topic, "partition", "offset" FROM campaign_messages
+  UNION SELECT topic, "partition", "offset" FROM quota_messages),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS following FROM p)
+SELECT topic, "partition", "offset" + 1 AS first_missing, following - "offset" - 1 AS n_missing
+FROM n WHERE following > "offset" + 1
+"""
+
+
+def current_documents(df: DataFrame, ddl: str) -> DataFrame:
     """Newest parseable document per id (greatest ts_ms, ties to the later position)."""
     parsed = parse_document(df, ddl).where(F.col("doc_ok"))
     parsed = parsed.withColumn("oid", doc_oid()).where(F.col("oid").isNotNull())
     return latest_per_key(parsed, ["oid"], ["ts_ms"], LOG_TIEBREAK)
 
 
-def _phone_number(c) -> F.Column:
+def phone_number(c) -> F.Column:
     return normalize_phone(variant_text(c)).cast("long")
 
 
 def request_to_release_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match current coupon requests to current releases of the same campaign and phone number."""
-    requests = _current_documents(load(spark, tables_dir, REQUEST_LOG), REQUEST_DOC_DDL)
-    releases = _current_documents(load(spark, tables_dir, RELEASE_LOG), RELEASE_DOC_DDL)
+    requests = current_documents(load(spark, tables_dir, REQUEST_LOG), REQUEST_DOC_DDL)
+    releases = current_documents(load(spark, tables_dir, RELEASE_LOG), RELEASE_DOC_DDL)
     pairs = (
-        releases.select(F.col("doc.campaign_id").alias("campaign_id"), _phone_number(F.col("doc.phone_number")).alias("phone"))
+        releases.select(F.col("doc.campaign_id").alias("campaign_id"), phone_number(F.col("doc.phone_number")).alias("phone"))
         .where(F.col("campaign_id").isNotNull() & F.col("phone").isNotNull())
         .distinct()
         .withColumn("_hit", F.lit(True))
@@ -183,7 +234,7 @@ def request_to_release_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     req = requests.select(
         F.col("oid").alias("request_oid"),
         F.col("doc.campaign_id").alias("campaign_id"),
-        _phone_number(F.col("doc.phone_number")).alias("phone"),
+        phone_number(F.col("doc.phone_number")).alias("phone"),
     )
     joined = req.join(pairs, ["campaign_id", "phone"], "left")
     return joined.select("request_oid", "campaign_id", F.coalesce("_hit", F.lit(False)).alias("matched"))

@@ -380,7 +380,7 @@ _RELEASE_DAY_TABLE = """
 WITH k AS (SELECT *, CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid,
                   CAST(epoch_ms(ts_ms) AS DATE) AS ts_date
            FROM release_log),
-t AS (SELECT * FROM k WHERE oid IS NOT NULL AND trim(oid) <> ''
+t AS (SELECT * FROM k WHERE oid IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY ts_date, oid
                                  ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1)
 """
@@ -398,10 +398,10 @@ TOUCHED_PARTITIONS_SQL = """
 WITH k AS (SELECT *, CASE WHEN json_valid(after) THEN json_extract_string(after, '$._id."$oid"') END AS oid,
                   CAST(epoch_ms(ts_ms) AS DATE) AS ts_date
            FROM release_log WHERE land_day <= '2026-03-20'),
-t AS (SELECT * FROM k WHERE oid IS NOT NULL AND trim(oid) <> ''
+t AS (SELECT * FROM k WHERE oid IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY ts_date, oid
                                  ORDER BY ts_ms DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1),
-touched AS (SELECT DISTINCT ts_date FROM k WHERE land_day = '2026-03-20' AND oid IS NOT NULL AND trim(oid) <> '')
+touched AS (SELECT DISTINCT ts_date FROM k WHERE land_day = '2026-03-20' AND oid IS NOT NULL)
 SELECT t.ts_date, bool_or(touched.ts_date IS NOT NULL OR (t.ts_date IS NULL AND EXISTS (
          SELECT 1 FROM touched WHERE touched.ts_date IS NULL))) AS rewritten, count(*) AS n_rows
 FROM t LEFT JOIN touched ON t.ts_date = touched.ts_date GROUP BY t.ts_date

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 import uuid
@@ -72,12 +71,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
-    path = f"{root}/tidemark-runs/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/tidemark-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -2,10 +2,10 @@
 
 from tidemark.sinks.table import (
     UpsertResult,
-    catalog_snapshot,
     read_snapshot,
     read_stored,
     register_table,
+    remove_rows,
     sync_partitions,
     upsert_table,
     write_partitioned,
@@ -13,10 +13,10 @@ from tidemark.sinks.table import (
 
 __all__ = [
     "UpsertResult",
-    "catalog_snapshot",
     "read_snapshot",
     "read_stored",
     "register_table",
+    "remove_rows",
     "sync_partitions",
     "upsert_table",
     "write_partitioned",

@@ -1,18 +1,20 @@
-"""Partitioned Parquet tables: writes, copy-on-write upserts and catalog registration.
+"""Partitioned Parquet tables: writes, copy-on-write upserts, row removal and catalog registration.
 
-A keyed table is plain Parquet laid out as ``col=value`` folders.  An upsert reads only the
-partitions the batch touches (partition pruning on the stored side); the stored rows whose
-identity the batch holds meet the batch in one shuffle on the identity, the others are written
-back as read, and exactly the touched partitions are replaced with Spark's dynamic partition
-overwrite; every other partition keeps its files.
+A keyed table is plain Parquet laid out as ``col=value`` folders.  An upsert reads the partitions
+the batch touches once (partition pruning on the stored side), keeps the newest version of each
+identity in one shuffle, and replaces exactly those partitions with Spark's dynamic partition
+overwrite; every other partition keeps its files.  Rows are rebalanced by partition before the
+write, so a partition gets as many files as its size calls for, whatever the number of tasks.
+
+When a record may move between partitions (``TableSpec(unique_across_partitions=True)``), the
+partitions that hold the batch's keys are looked up first and rewritten too.
 
 A table without partition columns is stored in hash buckets of its key (``_bucket=<n>``
 folders), so an upsert rewrites only the buckets that hold changed keys and never overwrites
 the folder it is reading as a whole.  Size the bucket count to the table with
 ``TableSpec(options={"buckets": n})``, for example one bucket per gigabyte.
 
-One writer per table is assumed.  The partition swap at commit is not atomic across partitions;
-deletes are stored as tombstones so that a touched partition is never left empty.
+One writer per table is assumed.  The partition swap at commit is not atomic across partitions.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.operators.merge import DELETED, INCOMING, hide_deleted, mark_deletes, merge_upsert
+from tidemark.operators.merge import DELETED, hide_deleted, mark_deletes, merge_upsert
+from tidemark.operators.schema import merge_schemas, only_adds_fields
 from tidemark.spec import TableSpec
 
 BUCKET = "_bucket"
@@ -36,9 +39,6 @@ DEFAULT_BUCKETS = 64
 # Above this many touched partitions the stored side is filtered by a semi-join on the partition
 # columns instead of a literal list in the scan's partition filter.
 LITERAL_PARTITION_LIMIT = 2000
-# Batch identities up to this many are broadcast to split the stored rows without a shuffle
-# (tens of bytes each, so tens of megabytes at most).
-KEY_BROADCAST_LIMIT = 1_000_000
 
 
 @dataclass
@@ -109,8 +109,12 @@ def with_storage_partition(df: DataFrame, spec: TableSpec) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, partition_by=(), mode: str = "overwrite") -> None:
     """Write rows as ``col=value`` folders (or one folder when unpartitioned).
 
-    With ``mode="overwrite"`` only the partitions present in ``df`` are replaced.
+    With ``mode="overwrite"`` only the partitions present in ``df`` are replaced.  Rows of one
+    partition are brought together first; adaptive execution splits large partitions over several
+    tasks and files.
     """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -142,26 +146,18 @@ def read_schema_file(spark: SparkSession, path: str) -> StructType | None:
 
 
 def stored_schema(spark: SparkSession, spec: TableSpec) -> StructType | None:
-    """Schema of the stored rows: from the catalog entry when registered, else from the table's
-    schema file, else from the data files' footers."""
-    if registered_here(spark, spec):
-        return spark.table(spec.storage_name).schema
+    """Schema of the stored rows: from the table's schema file, else from its catalog entry, else
+    from the data files' footers."""
     if not table_exists(spark, spec.path):
         return None
     kept = read_schema_file(spark, spec.path)
     if kept is not None:
         return kept
+    if registered_here(spark, spec):
+        return spark.table(spec.storage_name).schema
     return spark.read.option("mergeSchema", "true").parquet(spec.path).schema
 
 
-def merged_schema(old: StructType | None, new: StructType) -> StructType:
-    """``old`` followed by the fields only ``new`` has (schema drift adds fields)."""
-    if old is None:
-        return new
-    names = set(old.fieldNames())
-    return StructType(list(old.fields) + [f for f in new.fields if f.name not in names])
-
-
 def read_stored(spark: SparkSession, spec: TableSpec, schema: StructType | None = None, live_only: bool = False) -> DataFrame | None:
     """All stored rows of a table (tombstones included unless ``live_only``), or None before the first write."""
     schema = schema or stored_schema(spark, spec)
@@ -192,70 +188,78 @@ def _partition_filter(columns: list[str], values: list[tuple]) -> Column:
     return reduce(lambda a, b: a | b, terms)
 
 
-def split_stored(stored: DataFrame, batch_keys: DataFrame, spec: TableSpec, n_keys: int) -> tuple[DataFrame, DataFrame]:
-    """(stored rows whose identity the batch holds, all other stored rows).
+def _in_partitions(stored: DataFrame, parts: list[str], values: list[tuple]) -> DataFrame:
+    """Stored rows of the given partitions, read from those partitions' folders only."""
+    if len(values) <= LITERAL_PARTITION_LIMIT:
+        return stored.where(_partition_filter(parts, values))
+    wanted = stored.sparkSession.createDataFrame(values, StructType([stored.schema[p] for p in parts]))
+    return stored.join(wanted, [stored[p].eqNullSafe(wanted[p]) for p in parts], "left_semi")
 
-    Only the first part has to meet the batch in the merge's shuffle; the rest is written back
-    as it was read.  The batch's identities are broadcast when there are at most
-    ``KEY_BROADCAST_LIMIT`` of them, so the split is a map-side join; beyond that they are joined
-    with a shuffle.
+
+def _partitions_holding(stored: DataFrame, keys: DataFrame, columns: tuple[str, ...], parts: list[str]) -> dict[tuple, str]:
+    """Partitions with a stored row whose ``columns`` equal a row of ``keys``, each with one of its
+    data files.  Reads the key columns only."""
+    wanted = keys.select(*[F.col(c).alias(f"_k_{c}") for c in columns]).distinct()
+    found = stored.select(*dict.fromkeys([*parts, *columns]), F.col("_metadata.file_path").alias("_file"))
+    found = found.join(wanted, [found[c].eqNullSafe(wanted[f"_k_{c}"]) for c in columns], "left_semi")
+    return {tuple(r[p] for p in parts): r["_file"] for r in found.groupBy(*parts).agg(F.min("_file").alias("_file")).collect()}
+
+
+def _replace_partitions(spark: SparkSession, rows: DataFrame, spec: TableSpec, files: dict[tuple, str]) -> None:
+    """Overwrite the partitions of ``rows``; those of ``files`` that got no row become empty.
+
+    A dynamic overwrite leaves a partition without new rows alone, so its old file is still there
+    afterwards; such a partition is then overwritten with no rows.
     """
-    keys = batch_keys.select(*[F.col(c).alias(f"_k_{c}") for c in spec.identity])
-    if n_keys <= KEY_BROADCAST_LIMIT:
-        keys = F.broadcast(keys)
-    cond = reduce(lambda a, b: a & b, [stored[c].eqNullSafe(keys[f"_k_{c}"]) for c in spec.identity])
-    return stored.join(keys, cond, "left_semi"), stored.join(keys, cond, "left_anti")
+    parts = storage_partitions(spec)
+    write_partitioned(rows, spec.path, parts)
+    write_schema_file(spark, spec.path, rows.schema)
+    nothing = spark.createDataFrame([], StructType([f for f in rows.schema.fields if f.name not in parts]))
+    for file in files.values():
+        if path_exists(spark, file):
+            nothing.write.mode("overwrite").parquet(file.rsplit("/", 1)[0])
 
 
 def upsert_table(spark: SparkSession, batch: DataFrame, spec: TableSpec, persist: bool = False) -> UpsertResult:
     """Create the table or upsert ``batch`` into it, rewriting only the partitions it touches.
 
-    One light pass over the batch finds its touched partition values and how many identities
-    it holds per partition (Catalyst prunes it to the columns those need; documents are not
-    parsed for it).  The stored rows of the touched partitions are then split by whether the
-    batch holds their identity: only those meet the batch in the merge's shuffle, the others are
-    written back unchanged.  ``persist=True`` keeps the batch cached between its two reads, for
-    inputs that are expensive to recompute and small enough to cache.
+    One light pass over the batch finds the partition values it touches (Catalyst prunes it to
+    the columns those need; documents are not parsed for it).  Fields may be added, and a field's
+    type may widen (whole numbers to decimals, any scalar but a decimal to text): the stored rows are
+    then converted in one rewrite of the table.  Any other change of type raises ``ValueError``
+    before anything is written.  ``persist=True`` keeps the batch cached between its two reads,
+    for inputs that are expensive to recompute and small enough to cache.
     """
     batch = with_storage_partition(mark_deletes(batch, spec) if spec.delete_when else batch, spec)
     parts = storage_partitions(spec)
     result = UpsertResult(table=spec)
+    old_schema = stored_schema(spark, spec)
+    schema = merge_schemas(old_schema, batch.schema) if old_schema is not None else batch.schema
     if persist:
         batch = batch.persist()
     try:
-        old_schema = stored_schema(spark, spec)
-        has_stored = old_schema is not None and table_exists(spark, spec.path)
-        key_cols = [c for c in spec.identity if c not in parts]
-        if has_stored:
-            counts = F.count_distinct(*[F.col(c) for c in key_cols])
-            per_part = batch.groupBy(*parts).agg(counts.alias("_n_keys")).collect()
-        else:
-            per_part = batch.groupBy(*parts).agg(F.lit(0).alias("_n_keys")).collect()
-        touched = [tuple(r[p] for p in parts) for r in per_part]
+        touched = {tuple(r) for r in batch.select(*parts).distinct().collect()}
         if not touched:
             result.empty_batch = True
             return result
-        n_keys = sum(r["_n_keys"] for r in per_part)
-        touched_df = batch.select(*parts).distinct()
-        result.touched = sorted(touched, key=lambda t: tuple("" if v is None else str(v) for v in t))
-        stored = None
-        if has_stored:
-            read_schema = merged_schema(old_schema, StructType([f for f in batch.schema.fields if f.name != INCOMING]))
-            stored = spark.read.schema(read_schema).option("basePath", spec.path).parquet(spec.path)
-            if len(touched) <= LITERAL_PARTITION_LIMIT:
-                stored = stored.where(_partition_filter(parts, touched))
-            else:
-                stored = stored.join(touched_df, [stored[p].eqNullSafe(touched_df[p]) for p in parts], "left_semi")
-        else:
+        files: dict[tuple, str] = {}
+        if old_schema is None:
             result.created = True
-        if stored is not None:
-            matched, rest = split_stored(stored, batch.select(*spec.identity).distinct(), spec, n_keys)
-            merged = rest.unionByName(merge_upsert(matched, batch, spec), allowMissingColumns=True)
-            merged = merged.select(*[c for c in stored.columns])
-        else:
             merged = merge_upsert(None, batch, spec)
-        write_partitioned(merged, spec.path, parts)
-        write_schema_file(spark, spec.path, merged.schema)
+        else:
+            widened = not only_adds_fields(old_schema, schema)
+            stored = spark.read.schema(old_schema if widened else schema).option("basePath", spec.path).parquet(spec.path)
+            if spec.unique_across_partitions:
+                files = _partitions_holding(stored, batch, spec.keys, parts)
+                touched |= set(files)
+            if widened:
+                touched |= {tuple(r) for r in stored.select(*parts).distinct().collect()}
+                stored, batch = stored.to(schema), batch.to(schema)
+            else:
+                stored = _in_partitions(stored, parts, list(touched))
+            merged = merge_upsert(stored, batch, spec).select(*schema.fieldNames())
+        result.touched = sorted(touched, key=lambda t: tuple("" if v is None else str(v) for v in t))
+        _replace_partitions(spark, merged, spec, files)
         result.schema = merged.schema
     finally:
         if persist:
@@ -263,6 +267,26 @@ def upsert_table(spark: SparkSession, batch: DataFrame, spec: TableSpec, persist
     return result
 
 
+def remove_rows(spark: SparkSession, keys: DataFrame, spec: TableSpec) -> list[tuple]:
+    """Remove the stored rows whose key columns equal a row of ``keys`` from the table's files.
+
+    Only partitions that hold such rows are rewritten; their values are returned.  Removing the
+    same keys again changes nothing.
+    """
+    schema = stored_schema(spark, spec)
+    if schema is None:
+        return []
+    parts = storage_partitions(spec)
+    stored = spark.read.schema(schema).option("basePath", spec.path).parquet(spec.path)
+    files = _partitions_holding(stored, keys, spec.keys, parts)
+    if files:
+        gone = keys.select(*[F.col(c).alias(f"_k_{c}") for c in spec.keys]).distinct()
+        rows = _in_partitions(stored, parts, list(files))
+        left = rows.join(gone, [rows[c].eqNullSafe(gone[f"_k_{c}"]) for c in spec.keys], "left_anti")
+        _replace_partitions(spark, left, spec, files)
+    return list(files)
+
+
 def _ddl_columns(schema: StructType, partition_by: list[str]) -> str:
     data = [f for f in schema.fields if f.name not in partition_by]
     part = [schema[p] for p in partition_by if p in schema.fieldNames()]
@@ -291,6 +315,9 @@ def register_table(
             raise ValueError(f"{name} is another table; choose another name or pass replace=True")
         spark.sql(f"DROP TABLE {name}")
     created = False
+    if spark.catalog.tableExists(name) and not only_adds_fields(spark.table(name).schema, schema):
+        # A catalog entry cannot change a column's type; the entry is made anew over the same files.
+        spark.sql(f"DROP TABLE {name}")
     if not spark.catalog.tableExists(name):
         spark.sql(
             f"CREATE TABLE {name} ({_ddl_columns(schema, parts)}) USING parquet "
@@ -337,11 +364,3 @@ def sync_partitions(spark: SparkSession, spec: TableSpec) -> DataFrame:
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
     return spark.sql(f"SHOW PARTITIONS {name}")
-
-
-def catalog_snapshot(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """The registered table without tombstones and storage buckets."""
-    df = spark.table(spec.storage_name)
-    if not spec.partition_by and BUCKET in df.columns:
-        df = df.drop(BUCKET)
-    return hide_deleted(df) if DELETED in df.columns else df

@@ -10,7 +10,8 @@ class TableSpec:
     """A keyed, optionally partitioned table.
 
     ``keys`` identify a record within a partition; the table's identity is
-    ``partition_by + keys``.  ``ordering`` decides which version of an identity wins (greatest
+    ``partition_by + keys``.  With ``unique_across_partitions`` the keys alone identify it, and a
+    record whose partition value changes moves instead of being stored twice.  ``ordering`` decides which version of an identity wins (greatest
     value, nulls lowest), and ``tiebreak`` settles equal orderings (greatest wins, usually the
     source position such as Kafka partition and offset).  ``delete_when`` is a SQL predicate
     that marks a winning row as a delete; such rows are stored as tombstones and hidden on read.
@@ -23,6 +24,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     tiebreak: tuple[str, ...] = ()
     delete_when: str | None = None
+    unique_across_partitions: bool = False
     database: str = "default"
     catalog_name: str | None = None
     checkpoint: str | None = None
@@ -43,6 +45,8 @@ class TableSpec:
     @property
     def identity(self) -> tuple[str, ...]:
         """Columns that identify one stored row: partition columns, then keys."""
+        if self.unique_across_partitions:
+            return tuple(self.keys)
         return tuple(self.partition_by) + tuple(c for c in self.keys if c not in self.partition_by)
 
     @property
