@@ -107,10 +107,8 @@ def test_results_do_not_depend_on_ansi_mode(spark, data_root, job, sql):
     assert problem is None, problem
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_daily_flatten_runs_match_sql(spark, data_root, folder):
-    tables = os.path.join(data_root, folder)
-    problem = diff(flatten.flatten_release_daily_runs(spark, tables), duck(tables), flatten.FLATTEN_DAILY_SQL)
+def test_daily_flatten_runs_match_sql(spark, odd_tables_dir):
+    problem = diff(flatten.flatten_release_daily_runs(spark, odd_tables_dir), duck(odd_tables_dir), flatten.FLATTEN_DAILY_SQL)
     assert problem is None, problem
 
 

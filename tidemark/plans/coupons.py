@@ -209,7 +209,11 @@ def coupon_ledger(spark: SparkSession, tables_dir: str, until: str = "2026-03-16
     coupons = documents_with_id(load(spark, tables_dir, RELEASE_LOG), COUPON_DDL).select(
         "oid", "ts_ms", *LOG_TIEBREAK, "kafka_ts", "doc.coupon_code", "doc.campaign_id"
     )
-    redemptions = redemption_versions(spark, tables_dir)
+    # Both runs read these several times; stored once, their JSON is parsed once.
+    coupons.write.parquet(f"{work}/coupon_versions")
+    redemption_versions(spark, tables_dir).write.parquet(f"{work}/redemption_versions")
+    coupons = spark.read.parquet(f"{work}/coupon_versions")
+    redemptions = spark.read.parquet(f"{work}/redemption_versions")
     first = ledger_rows(coupons.where(F.col("kafka_ts") < until), redemptions.where(F.col("timestamp") < until))
 
     later = redemptions.where(F.col("timestamp") >= until).select("topic", "oid").distinct()
