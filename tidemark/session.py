@@ -71,7 +71,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
-    return f"{root}/tidemark-runs/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/tidemark-runs/{label}-{uuid.uuid4().hex[:12]}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return path
 
 
 def table_path(tables_dir: str, name: str) -> str:
