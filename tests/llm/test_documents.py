@@ -62,6 +62,16 @@ def test_simhash_groups_match_all_pairs(spark, texts):
     assert kept.columns == table(spark, texts).columns
 
 
+def test_texts_without_a_key_of_their_own_are_kept(spark, texts):
+    rows = [(7, texts[0]), (7, texts[1]), (7, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[0]), (3, texts[4]), (3, texts[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((tuple(r) for r in drop_near_duplicates(docs).collect()), key=str)
+    assert kept == sorted([(7, texts[1]), (None, texts[2]), (None, texts[3]), (3, texts[4]), (3, texts[0])], key=str)
+    bench = spark.createDataFrame([(1, texts[1])], "item_id long, text string")
+    left = sorted((tuple(r) for r in drop_contaminated(docs, bench).collect()), key=str)
+    assert left == sorted((r for r in rows if r[1] != texts[1]), key=str)
+
+
 def test_contamination_matches_a_scan(spark, texts):
     items = [(1, texts[0][100:260]), (2, "Lamp of"), (10, texts[0][150:300]), (3, None), (4, "--")]
     bench = spark.createDataFrame(items, "item_id long, text string")

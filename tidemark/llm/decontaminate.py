@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import cut_lineage
+from tidemark.llm.common import cut_lineage, text_digest
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
@@ -124,7 +124,13 @@ def contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, key: str = "doc_id") -> DataFrame:
-    """Documents without those that ``contamination`` marks; columns stay as they are."""
-    marked = contamination(docs, items, size, key).filter("contaminated").select(F.col(key).alias("_key")).distinct()
-    return docs.join(marked, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Documents without those that ``contamination`` marks; columns stay as they are.
+
+    Different texts under one key are judged apart.
+    """
+    rows = docs.withColumn("_row", F.concat_ws(" ", F.col(key).cast("string"), F.hex(text_digest(text))))
+    marked = contamination(rows.select("_row", text), items, size, "_row", text).filter("contaminated")
+    return rows.join(marked.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)

@@ -16,10 +16,10 @@ from math import comb
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import cut_lineage
+from tidemark.llm.common import cut_lineage, text_digest
 from tidemark.llm.components import connected_components
 from tidemark.session import ship_by_value
 
@@ -163,6 +163,17 @@ def near_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     return side(probes, "a").join(side(index, "b"), ["grp", "part"]).filter(near).select("a", "b").distinct()
 
 
+def _first_of_groups(marked: DataFrame, first: Column, max_distance: int) -> DataFrame:
+    """Lowest value of ``first`` in the group of every distinct fingerprint: (simhash, first)."""
+    prints = cut_lineage(marked.groupBy("simhash").agg(F.min(first).alias("own_first")))
+    groups = connected_components(near_links(prints, max_distance))
+    grouped = prints.join(groups.withColumnRenamed("node", "simhash"), "simhash", "left").select(
+        "simhash", "own_first", F.coalesce("component", "simhash").alias("component")
+    )
+    lowest = grouped.groupBy("component").agg(F.min("own_first").alias("first"))
+    return grouped.join(lowest, "component").select("simhash", "first")
+
+
 def simhash_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -175,23 +186,23 @@ def simhash_groups(
     ``fingerprint`` is 16 lowercase hex digits.  An empty table gives an empty result.
     """
     marked = cut_lineage(with_fingerprints(docs.select(key, text), shingle_words, text).select(key, "simhash"))
-    prints = cut_lineage(marked.groupBy("simhash").agg(F.min(key).alias("first_key")))
-    groups = connected_components(near_links(prints, max_distance))
-    grouped = prints.join(groups.withColumnRenamed("node", "simhash"), "simhash", "left").select(
-        "simhash", "first_key", F.coalesce("component", "simhash").alias("component")
-    )
-    lowest = grouped.groupBy("component").agg(F.min("first_key").alias("component_id"))
-    named = grouped.join(lowest, "component").select("simhash", "component_id")
+    named = _first_of_groups(marked, F.col(key), max_distance).withColumnRenamed("first", "component_id")
     return marked.join(named, "simhash").select(
         key, F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, key: str = "doc_id") -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest key.
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Keep one document of each near-duplicate group, the one with the smallest key; null keys come last.
 
-    Columns stay as they are.  Rows that repeat a key count as copies, of which one stays; rows
-    with a null key cannot be told apart and go.
+    Columns stay as they are.  Keys need not be unique: a row is known by its key and the digest of
+    its text, so different texts under one key, or without a key, are different documents.
     """
-    kept = simhash_groups(docs, shingle_words, max_distance, key).filter(F.col(key) == F.col("component_id"))
-    return docs.join(kept.select(key).distinct(), key, "left_semi").dropDuplicates([key]).select(*docs.columns)
+    rows = docs.withColumn("_digest", text_digest(text))
+    marked = cut_lineage(with_fingerprints(rows.select(key, text, "_digest"), shingle_words, text).drop(text))
+    row = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("_key"), F.col("_digest").alias("_text"))
+    kept = _first_of_groups(marked, row, max_distance).select("first._key", "first._text").distinct()
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_digest") == F.col("_text"))
+    return rows.join(kept, same, "left_semi").dropDuplicates([key, "_digest"]).select(*docs.columns)
