@@ -149,6 +149,16 @@ def test_scores_cover_every_token(spark, texts):
     assert scored[20]["score"] > scored[20]["base_score"] - 1e-6
 
 
+def test_successors_of_a_frequent_word_spread_over_files(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "SHARD_BYTES", 1000)
+    docs = spark.createDataFrame([(i, " ".join(f"the w{i}x{k}" for k in range(200))) for i in range(10)], "doc_id long, text string")
+    files, tokens, distinct = scoring.train(docs)
+    assert (tokens, distinct) == (4010, 2002)
+    trie = scoring.Trie(*files, tokens, distinct)
+    the = next(scoring.token_blocks([b"the"]))[0][:1]
+    assert sum(scoring.find(levels, "word", the)[0] >= 0 for levels in trie.pairs.values()) > 8
+
+
 def test_signature_pairs_match_all_pairs(spark, texts):
     docs = table(spark, texts)
     sets = {r["doc_id"]: frozenset(r["s"]) for r in docs.select("doc_id", signatures("text").alias("s")).collect()}

@@ -1,9 +1,10 @@
 """Language-model scores from an n-gram trie in Elias-Fano levels.
 
-The first level holds every word, the second the words seen after it more than once.  Both are
-monotone sequences in Elias-Fano code: a word's successors follow each other, numbered relative to
-it, and are found by successor search.  Probabilities are quantised to one byte.  The trie is built
-in shards by the executors and memory-mapped from files where it is queried.
+The first level holds words, the second the words seen after them more than once.  Both are monotone
+sequences in Elias-Fano code: a word's successors follow each other, numbered relative to it, and
+are found by successor search.  The trie is cut into shards by word pair, so the successors of a
+frequent word spread over all of them; the words' own counts are in files of their own.  Tasks write
+the files to the shared folder, where those that score texts map them into memory.
 
 A word's probability after another mixes what was seen there with its overall frequency:
 ``p(w|u) = (n(u,w) - d) / n(u) + b(u) * p(w)``, where ``b(u)`` is the share that discounts leave.
@@ -11,40 +12,44 @@ A word's probability after another mixes what was seen there with its overall fr
 
 from __future__ import annotations
 
-import io
 import os
-import tempfile
 import uuid
+from typing import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
+from pyarrow.fs import FileSystem, LocalFileSystem, copy_files
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import elias_fano
-from tidemark.session import ship_by_value
+from tidemark.llm.common import cut_lineage
+from tidemark.session import new_work_dir, ship_by_value
 
 ship_by_value(__name__)
 ship_by_value("tidemark.llm.elias_fano")
 
 WORD_BITS, NEXT_BITS = 48, 32
-# Ends a text; no word holds a space.
-END = xxhash.xxh64_intdigest(b" ") >> (64 - WORD_BITS)
+# End of a text and start of the next; no word holds a space.
+END, START = (xxhash.xxh64_intdigest(mark) >> (64 - WORD_BITS) for mark in (b" ", b"  "))
 DISCOUNT = 0.75
 # Tokens handled at a time in a task, and bytes of training text per shard of the trie.
 TOKENS, SHARD_BYTES = 400_000, 32 << 20
 # Natural logarithms from 0 down to -25 in 255 steps; code 0 is the highest.
 LOG_STEP = 25 / 255
-LEVELS = ("word_upper", "word_zeros", "word_lows", "next_upper", "next_zeros", "next_lows", "count", "left", "seen")
+WORD_LEVELS = ("word_upper", "word_zeros", "word_lows", "count", "left")
+PAIR_LEVELS = ("word_upper", "word_zeros", "word_lows", "next_upper", "next_zeros", "next_lows", "count")
+# Odd, with evenly spread bits: multiplying by it spreads pairs over the shards.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def token_blocks(texts):
     """Hashed tokens of texts, about ``TOKENS`` at a time: (tokens, places after each text's end).
 
-    Texts are UTF-8; A-Z is lower-cased, ASCII white space parts words, and each text gets an end.
+    Texts are UTF-8; A-Z is lower-cased, ASCII white space parts words, and an end and a start follow each text.
     A longer text comes in several blocks, of which only the last one has its end.
     """
     digest, shift = xxhash.xxh64_intdigest, np.uint64(64 - WORD_BITS)
@@ -58,8 +63,8 @@ def token_blocks(texts):
             if size >= TOKENS:
                 yield np.concatenate(held), np.array(ends, np.int64)
                 held, ends, size = [], [], 0
-        held.append(np.array([END], np.uint64))
-        size += 1
+        held.append(np.array([END, START], np.uint64))
+        size += 2
         ends.append(size)
     if held:
         yield np.concatenate(held), np.array(ends, np.int64)
@@ -69,176 +74,211 @@ def quantise(p: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(-np.log(np.maximum(p, 1e-300)) / LOG_STEP), 0, 255).astype(np.uint8)
 
 
-def build_shard(words: np.ndarray, nexts: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-    """Levels for rows (word, next word, how often), of which several may be alike."""
-    order = np.lexsort((nexts, words))
-    words, nexts, counts = words[order], nexts[order], counts[order]
-    new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (nexts[1:] != nexts[:-1])
-    counts = np.add.reduceat(counts, np.flatnonzero(new))
-    words, nexts = words[new], nexts[new]
+def merge(keys: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct rows of the key columns in order, with their counts added up."""
+    order = np.lexsort(keys[::-1])
+    keys = [k[order] for k in keys]
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    heads = np.flatnonzero(new)
+    return [k[heads] for k in keys], np.add.reduceat(counts[order], heads)
+
+
+def short(words: np.ndarray) -> np.ndarray:
+    """Words as they are numbered below another word."""
+    return words >> np.uint64(WORD_BITS - NEXT_BITS)
+
+
+def shard_of(words: np.ndarray, nexts: np.ndarray, power: int) -> np.ndarray:
+    """Which of ``2 ** power`` shards holds each pair of a word and a shortened next word."""
+    return (((words ^ (nexts * SPREAD)) * SPREAD) >> np.uint64(63 - power) >> np.uint64(1)).astype(np.int64)
+
+
+def below(places: np.ndarray, nexts: np.ndarray) -> np.ndarray:
+    """Numbers of a level's entries, relative to the places of the entries above them."""
+    return (places.astype(np.uint64) << np.uint64(NEXT_BITS)) | nexts
+
+
+def level(name: str, values: np.ndarray, bits: int) -> dict[str, np.ndarray]:
+    return {f"{name}_{k}": v for k, v in elias_fano.encode(values, bits).items()}
+
+
+def find(levels: dict[str, np.ndarray], name: str, wanted: np.ndarray) -> np.ndarray:
+    return elias_fano.find({k: levels[f"{name}_{k}"] for k in ("upper", "zeros", "lows")}, wanted)
+
+
+def pair_levels(words: np.ndarray, nexts: np.ndarray, counts: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Levels for rows (word, next word, how often), and per word: itself, its count, what is seen of it."""
+    (words, nexts), counts = merge([words, nexts], counts)
     known, place = np.unique(words, return_inverse=True)
-    total = np.bincount(place, counts)
     often = counts > 1
-    share = (counts[often] - DISCOUNT) / total[place[often]]
-    left = 1 - np.bincount(place[often], share, len(known))
-    relative = (place[often].astype(np.uint64) << np.uint64(NEXT_BITS)) | nexts[often]
-    first = elias_fano.encode(known, WORD_BITS)
-    second = elias_fano.encode(relative, NEXT_BITS + len(known).bit_length())
-    levels = {f"word_{k}": v for k, v in first.items()} | {f"next_{k}": v for k, v in second.items()}
-    return levels | {"count": total.astype(np.int64), "left": quantise(left), "seen": quantise(share)}
+    seen = np.bincount(place[often], counts[often] - DISCOUNT, len(known))
+    levels = level("word", known, WORD_BITS) | level("next", below(place, nexts)[often], NEXT_BITS + len(known).bit_length())
+    levels["count"] = counts[often].astype(np.min_scalar_type(counts.max()))
+    return levels, known, np.bincount(place, counts), seen
+
+
+def store(folder: str, levels: dict[str, np.ndarray]) -> str:
+    """Write levels to a new file in a shared folder and return its name."""
+    files, path = FileSystem.from_uri(folder)
+    name = uuid.uuid4().hex
+    with files.open_output_stream(f"{path}/{name}") as out:
+        for array in levels.values():
+            np.save(out, array)
+    return name
+
+
+def load(folder: str, name: str, names: tuple[str, ...]) -> dict[str, np.ndarray]:
+    """Map a file's levels into memory; each executor first copies it if the folder is no local path."""
+    files, path = FileSystem.from_uri(folder)
+    path = f"{path}/{name}"
+    if not isinstance(files, LocalFileSystem):
+        own = os.path.join(SparkFiles.getRootDirectory(), name)
+        if not os.path.exists(own):
+            part = f"{own}-{uuid.uuid4().hex}"
+            copy_files(path, part, source_filesystem=files, destination_filesystem=LocalFileSystem())
+            os.replace(part, own)
+        path = own
+    data, out = np.asarray(np.memmap(path, np.uint8, "r")), {}
+    with open(path, "rb") as file:
+        for level_name in names:
+            np.lib.format.read_magic(file)
+            shape, _, kind = np.lib.format.read_array_header_1_0(file)
+            start = file.tell()
+            end = file.seek(int(np.prod(shape)) * kind.itemsize, 1)
+            out[level_name] = data[start:end].view(kind).reshape(shape)
+    return out
 
 
 class Trie:
-    """The shards of a model, memory-mapped from a folder or file prefix."""
+    """A model's files, mapped into memory: words by range, pairs by shard."""
 
-    def __init__(self, paths: list[str], tokens: int, distinct: int):
-        self.shards = [self._open(p) for p in paths]
-        self.tokens, self.distinct = tokens, distinct
-        self.shift = np.uint64(WORD_BITS - (len(paths).bit_length() - 1))
+    def __init__(self, folder: str, words: dict[int, str], pairs: dict[int, str], power: int, tokens: int, distinct: int):
+        self.words = {k: load(folder, name, WORD_LEVELS) for k, name in words.items()}
+        self.pairs = {k: load(folder, name, PAIR_LEVELS) for k, name in pairs.items()}
+        self.power, self.tokens, self.distinct = power, tokens, distinct
 
     @staticmethod
-    def _open(path: str) -> dict[str, np.ndarray]:
-        with open(path, "rb") as file:
-            out = {}
-            for name in LEVELS:
-                np.lib.format.read_magic(file)
-                shape, _, kind = np.lib.format.read_array_header_1_0(file)
-                count = int(np.prod(shape))
-                out[name] = np.memmap(path, kind, "r", file.tell(), shape) if count else np.zeros(shape, kind)
-                file.seek(count * kind.itemsize, 1)
-            return out
-
-    def _by_shard(self, words: np.ndarray):
-        shard = (words >> self.shift).astype(np.int64)
-        for s in np.unique(shard):
-            levels = self.shards[s]
-            yield np.flatnonzero(shard == s), levels, {k: levels[f"word_{k}"] for k in ("upper", "zeros", "lows")}
-
-    def score(self, tokens: np.ndarray, before: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its count in the training texts, and base and model log10 probabilities."""
-        words, place = np.unique(np.append(tokens, np.uint64(before)), return_inverse=True)
-        at, count, left = np.full(len(words), -1), np.zeros(len(words), np.int64), np.zeros(len(words))
-        for own, levels, first in self._by_shard(words):
-            at[own] = found = elias_fano.find(first, words[own])
-            known = found >= 0
-            count[own[known]] = levels["count"][found[known]]
-            left[own[known]] = -LOG_STEP * levels["left"][found[known]]
+    def _by_file(files: dict[int, dict[str, np.ndarray]], numbers: np.ndarray):
+        order = np.argsort(numbers, kind="stable")
+        found, heads = np.unique(numbers[order], return_index=True)
+        for number, own in zip(found.tolist(), np.split(order, heads[1:])):
+            if number in files:
+                yield own, files[number]
+
+    def score(self, run: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token after the first two: its count in the training texts, and base and model log10 probabilities."""
+        words, place = np.unique(run, return_inverse=True)
+        count, left = np.zeros(len(words), np.int64), np.zeros(len(words))
+        for own, levels in self._by_file(self.words, word_range(words, self.power)):
+            at = find(levels, "word", words[own])
+            own, at = own[at >= 0], at[at >= 0]
+            count[own] = levels["count"][at]
+            left[own] = -LOG_STEP * levels["left"][at]
         base = np.log((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-        place, last = place[:-1], np.append(place[-1], place[:-2])
-        pairs, pair = np.unique(last * len(words) + place, return_inverse=True)
+        pairs, pair = np.unique(place[:-1] * len(words) + place[1:], return_inverse=True)
         u, w = pairs // len(words), pairs % len(words)
-        p = np.exp(left[u] + base[w])
-        for own, levels, _ in self._by_shard(words[u]):
-            own = own[at[u[own]] >= 0]
-            second = {k: levels[f"next_{k}"] for k in ("upper", "zeros", "lows")}
-            wanted = (at[u[own]].astype(np.uint64) << np.uint64(NEXT_BITS)) | (words[w[own]] >> np.uint64(WORD_BITS - NEXT_BITS))
-            found = elias_fano.find(second, wanted)
-            own, found = own[found >= 0], found[found >= 0]
-            p[own] += np.exp(-LOG_STEP * levels["seen"][found])
-        return count[place], base[place] / np.log(10), np.log10(np.minimum(p, 1))[pair]
-
-
-def train(docs: DataFrame, text: str = "text") -> tuple[list[str], int, int]:
-    """Build the trie from all texts and hand its files to the executors.
-
-    Returns the files' names, the number of training tokens and of distinct tokens.  Shards are
-    built where their words meet; they pass the driver one at a time, on their way to a file.
+        p, nexts = np.exp(left[u] + base[w]), short(words)
+        for own, levels in self._by_file(self.pairs, shard_of(words[u], nexts[w], self.power)):
+            at = find(levels, "word", words[u[own]])
+            own, at = own[at >= 0], at[at >= 0]
+            at = find(levels, "next", below(at, nexts[w[own]]))
+            own, at = own[at >= 0], at[at >= 0]
+            p[own] += (levels["count"][at] - DISCOUNT) / count[u[own]]
+        return count[place[2:]], base[place[2:]] / np.log(10), np.log10(np.minimum(p, 1))[pair[1:]]
+
+
+def word_range(words: np.ndarray, power: int) -> np.ndarray:
+    """Which file holds each word's own count: a quarter as many as there are shards of pairs."""
+    return (words >> np.uint64(WORD_BITS - max(0, power - 2))).astype(np.int64)
+
+
+def train(docs: DataFrame, text: str = "text") -> tuple[tuple, int, int]:
+    """Build the trie from all texts, in files of the shared folder.
+
+    Returns what finds the files, the number of training tokens and of distinct tokens.  Counts are
+    added up within blocks of text before they meet in their shard.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
     power = (size // SHARD_BYTES).bit_length()
-    shift = np.uint64(WORD_BITS - power)
+    folder = new_work_dir(spark, "trie")
 
-    def pairs(batches):
+    def count(batches):
         pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            before = END
+            before = np.array([END, START], np.uint64)
             for tokens, _ in token_blocks(batch["text"]):
-                words = np.append(np.uint64(before), tokens[:-1])
-                before = tokens[-1]
-                nexts = tokens >> np.uint64(WORD_BITS - NEXT_BITS)
-                order = np.lexsort((nexts, words))
-                words, nexts = words[order], nexts[order]
-                heads = np.flatnonzero(np.concatenate(([True], (words[1:] != words[:-1]) | (nexts[1:] != nexts[:-1]))))
-                counts = np.diff(np.append(heads, len(words))).astype(np.uint32)
-                words, nexts = words[heads], nexts[heads].astype(np.uint32)
-                cuts = np.searchsorted(words >> shift, np.arange((1 << power) + 1, dtype=np.uint64))
-                for s in np.flatnonzero(np.diff(cuts)):
-                    own = slice(cuts[s], cuts[s + 1])
-                    known, times = np.unique(words[own], return_counts=True)
-                    yield pd.DataFrame({"shard": [s], "known": [pack(known.tobytes())], "times": [pack(times.tobytes())], "nexts": [pack(nexts[own].tobytes())], "counts": [pack(counts[own].tobytes())]})
-
-    def build(frame: pd.DataFrame) -> pd.DataFrame:
+                run = np.concatenate((before, tokens))
+                before = run[-2:]
+                words, nexts = run[:-2], short(run[1:-1])
+                (shards, words, nexts), counts = merge([shard_of(words, nexts, power), words, nexts], np.ones(len(words), np.uint32))
+                columns = {"words": words, "nexts": nexts.astype(np.uint32), "counts": counts.astype(np.uint32)}
+                found, heads = np.unique(shards, return_index=True)
+                for shard, start, end in zip(found, heads, np.append(heads[1:], len(shards))):
+                    yield pd.DataFrame({"shard": [shard]} | {k: [pack(v[start:end].tobytes())] for k, v in columns.items()})
+
+    def column(frame: pd.DataFrame, name: str, kind: type) -> np.ndarray:
         unpack = zstandard.ZstdDecompressor().decompress
-        column = lambda name, kind: np.frombuffer(b"".join(map(unpack, frame[name])), kind)
-        words = np.repeat(column("known", np.uint64), column("times", np.int64))
-        levels = build_shard(words, column("nexts", np.uint32).astype(np.uint64), column("counts", np.uint32).astype(np.int64))
-        file = io.BytesIO()
-        for name in LEVELS:
-            np.save(file, levels[name])
-        return pd.DataFrame({"shard": frame["shard"].iloc[:1], "tokens": int(levels["count"].sum()), "distinct": len(levels["count"]), "levels": [file.getvalue()]})
-
-    built = (
+        return np.frombuffer(b"".join(map(unpack, frame[name])), kind)
+
+    def build_pairs(frame: pd.DataFrame) -> pd.DataFrame:
+        levels, *sums = pair_levels(
+            column(frame, "words", np.uint64), column(frame, "nexts", np.uint32).astype(np.uint64), column(frame, "counts", np.uint32).astype(np.int64)
+        )
+        name, pack = store(folder, levels), zstandard.ZstdCompressor(level=1).compress
+        found, heads = np.unique(word_range(sums[0], power), return_index=True)
+        parts = [[pack(p.tobytes()) for p in np.split(s, heads[1:])] for s in sums]
+        return pd.DataFrame({"part": found, "shard": frame["shard"].iloc[0], "name": name, "words": parts[0], "counts": parts[1], "seen": parts[2]})
+
+    def build_words(frame: pd.DataFrame) -> pd.DataFrame:
+        known, place = np.unique(column(frame, "words", np.uint64), return_inverse=True)
+        total, seen = (np.bincount(place, column(frame, name, np.float64)) for name in ("counts", "seen"))
+        name = store(folder, level("word", known, WORD_BITS) | {"count": total.astype(np.int64), "left": quantise(1 - seen / total)})
+        real = known != START
+        return pd.DataFrame({"part": frame["part"].iloc[:1], "name": name, "tokens": int(total[real].sum()), "distinct": int(real.sum())})
+
+    pairs = cut_lineage(
         docs.select(F.col(text).cast("binary").alias("text"))
-        .mapInPandas(pairs, "shard int, known binary, times binary, nexts binary, counts binary")
+        .mapInPandas(count, "shard int, words binary, nexts binary, counts binary")
         .groupBy("shard")
-        .applyInPandas(build, "shard int, tokens long, distinct long, levels binary")
+        .applyInPandas(build_pairs, "part int, shard int, name string, words binary, counts binary, seen binary")
     )
-    label, folder, tokens, distinct = uuid.uuid4().hex[:12], tempfile.mkdtemp(prefix="trie-"), 0, 0
-    names = [f"trie-{label}-{s}" for s in range(1 << power)]
-    empty = io.BytesIO()
-    for array in _no_words().values():
-        np.save(empty, array)
-    missing = set(range(1 << power))
-    for row in built.toLocalIterator():
-        tokens, distinct = tokens + row["tokens"], distinct + row["distinct"]
-        missing.remove(row["shard"])
-        _publish(spark, folder, names[row["shard"]], row["levels"])
-    for s in missing:
-        _publish(spark, folder, names[s], empty.getvalue())
-    return names, tokens, distinct
-
-
-def _no_words() -> dict[str, np.ndarray]:
-    """Levels of a shard without words, in file order."""
-    nothing = elias_fano.encode(np.zeros(0, np.uint64), WORD_BITS)
-    parts = {f"{level}_{k}": v for level in ("word", "next") for k, v in nothing.items()}
-    return parts | {"count": np.zeros(0, np.int64), "left": np.zeros(0, np.uint8), "seen": np.zeros(0, np.uint8)}
-
-
-def _publish(spark, folder: str, name: str, levels: bytes) -> None:
-    path = os.path.join(folder, name)
-    with open(path, "wb") as file:
-        file.write(levels)
-    spark.sparkContext.addFile(path)
-
-
-def with_scores(docs: DataFrame, model: tuple[list[str], int, int], text: str = "text") -> DataFrame:
+    # one row per file
+    words = pairs.groupBy("part").applyInPandas(build_words, "part int, name string, tokens long, distinct long").collect()
+    shards = {r["shard"]: r["name"] for r in pairs.select("shard", "name").distinct().collect()}
+    files = (folder, {r["part"]: r["name"] for r in words}, shards, power)
+    return files, sum(r["tokens"] for r in words), sum(r["distinct"] for r in words)
+
+
+def with_scores(docs: DataFrame, model: tuple[tuple, int, int], text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (log10 probabilities of the text).
 
     A text's tokens are its words and one end.  ``base_score`` sums smoothed single-word
     probabilities, ``score`` those of each word after the one before it.  Null counts as empty.
     """
-    names, tokens, distinct = model
+    files, tokens, distinct = model
 
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        trie = Trie([SparkFiles.get(n) for n in names], tokens, distinct)
-        out, rest, before = [], np.zeros(4), END
-        for block, ends in token_blocks(texts):
-            count, base, full = trie.score(block, before)
-            before = block[-1]
-            sums = np.cumsum(np.stack((np.ones(len(block)), count > 0, base, full)), axis=1)
-            edges = np.concatenate((np.zeros((4, 1)), sums[:, ends - 1]), axis=1)
-            each = np.diff(edges, axis=1)
-            if len(ends):
-                each[:, 0] += rest
-                rest = np.zeros(4)
-            rest = rest + sums[:, -1] - edges[:, -1]
-            out.append(each)
-        n_tokens, n_known, base, full = np.concatenate(out, axis=1) if out else np.zeros((4, 0))
-        return pd.DataFrame({"n_tokens": n_tokens.astype(int), "n_known": n_known.astype(int), "base_score": base, "score": full})
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        trie = Trie(*files, tokens, distinct)
+        for texts in batches:
+            out, rest, before = [], np.zeros(4), np.array([END, START], np.uint64)
+            for block, ends in token_blocks(texts):
+                run = np.concatenate((before, block))
+                count, base, full = trie.score(run)
+                before = run[-2:]
+                values = np.stack((np.ones(len(block)), count > 0, base, full))
+                sums = np.cumsum(np.where(block == START, 0, values), axis=1)
+                edges = np.concatenate((np.zeros((4, 1)), sums[:, ends - 1]), axis=1)
+                each = np.diff(edges, axis=1)
+                if len(ends):
+                    each[:, 0] += rest
+                    rest = np.zeros(4)
+                rest = rest + sums[:, -1] - edges[:, -1]
+                out.append(each)
+            n_tokens, n_known, base, full = np.concatenate(out, axis=1) if out else np.zeros((4, 0))
+            yield pd.DataFrame({"n_tokens": n_tokens.astype(int), "n_known": n_known.astype(int), "base_score": base, "score": full})
 
     names_out = ("n_tokens", "n_known", "base_score", "score")
     return docs.withColumn("_score", score(F.col(text).cast("binary"))).withColumns({c: F.col(f"_score.{c}") for c in names_out}).drop("_score")
