@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from math import log10
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,6 +160,40 @@ def test_successors_of_a_frequent_word_spread_over_files(spark, monkeypatch):
     assert sum(scoring.find(levels, "word", the)[0] >= 0 for levels in trie.pairs.values()) > 8
 
 
+def test_scores_match_plain_counts(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "SHARD_BYTES", 500)
+    texts = [prose(i, 60) for i in range(20)] + ["", "rare words once"]
+    unseen = ["rare words once", "words once rare unknown", "", "lamp of the river"]
+    triples, pairs, singles = Counter(), Counter(), Counter()
+    for text in texts:
+        run = ["<end>", "<start>", *text.split(), "<end>", "<start>"]
+        triples.update(zip(run, run[1:], run[2:]))
+    for (t, u, w), n in triples.items():
+        pairs[t, u] += n
+        singles[t] += n
+    total, distinct = sum(singles.values()) - singles["<start>"], len(singles) - 1
+
+    def mixed(counts, context, word, lower):
+        after = [n for key, n in counts.items() if key[:-1] == context]
+        if not after:
+            return lower
+        own = counts.get((*context, word), 0)
+        return (max(own - 0.75, 0) + 0.75 * len(after) * lower) / sum(after)
+
+    def plain(text):
+        run, out = ["<end>", "<start>", *text.split(), "<end>"], 0.0
+        for t, u, w in zip(run, run[1:], run[2:]):
+            lower = mixed(pairs, (u,), w, (singles[w] + 0.5) / (total + 0.5 * (distinct + 1)))
+            out += log10(mixed(triples, (t, u), w, lower))
+        return out
+
+    model = scoring.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert model[1:] == (total, distinct)
+    for row in scoring.with_scores(spark.createDataFrame([(t,) for t in unseen + texts], "text string"), model).collect():
+        # stored probabilities are rounded by up to half a step of a tenth in their logarithm
+        assert abs(row["score"] - plain(row["text"])) <= 0.025 * row["n_tokens"]
+
+
 def test_signature_pairs_match_all_pairs(spark, texts):
     docs = table(spark, texts)
     sets = {r["doc_id"]: frozenset(r["s"]) for r in docs.select("doc_id", signatures("text").alias("s")).collect()}

@@ -1,13 +1,16 @@
 """Language-model scores from an n-gram trie in Elias-Fano levels.
 
-The first level holds words, the second the words seen after them more than once.  Both are monotone
-sequences in Elias-Fano code: a word's successors follow each other, numbered relative to it, and
-are found by successor search.  The trie is cut into shards by word pair, so the successors of a
-frequent word spread over all of them; the words' own counts are in files of their own.  Tasks write
-the files to the shared folder, where those that score texts map them into memory.
-
-A word's probability after another mixes what was seen there with its overall frequency:
-``p(w|u) = (n(u,w) - d) / n(u) + b(u) * p(w)``, where ``b(u)`` is the share that discounts leave.
+The first level holds words, the second the words seen after them, the third the words seen after
+those pairs, however rare.  All are monotone sequences in Elias-Fano code: the entries below a word
+or pair follow each other, numbered relative to it, and are found by successor search.  The trie is
+cut into shards by word pair, so the successors of a frequent word spread over all of them; the
+words' own counts are in files of their own.  Tasks write the files to the shared folder, where
+those that score texts map them into memory.
+
+A word's probability after two others mixes what was seen there with its probability after the
+nearer one, and that with its overall frequency:
+``p(w|t,u) = (n(t,u,w) - d) / n(t,u) + b(t,u) * p(w|u)`` and
+``p(w|u) = (n(u,w) - d) / n(u) + b(u) * p(w)``, where ``b`` is the share that discounts leave.
 """
 
 from __future__ import annotations
@@ -41,7 +44,7 @@ TOKENS, SHARD_BYTES = 400_000, 32 << 20
 # Natural logarithms from 0 down to -25 in 255 steps; code 0 is the highest.
 LOG_STEP = 25 / 255
 WORD_LEVELS = ("word_upper", "word_zeros", "word_lows", "count", "left")
-PAIR_LEVELS = ("word_upper", "word_zeros", "word_lows", "next_upper", "next_zeros", "next_lows", "count")
+PAIR_LEVELS = ("word_upper", "word_zeros", "word_lows", "next_upper", "next_zeros", "next_lows", "third_upper", "third_zeros", "third_lows", "count", "left", "seen")
 # Odd, with evenly spread bits: multiplying by it spreads pairs over the shards.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -107,15 +110,36 @@ def find(levels: dict[str, np.ndarray], name: str, wanted: np.ndarray) -> np.nda
     return elias_fano.find({k: levels[f"{name}_{k}"] for k in ("upper", "zeros", "lows")}, wanted)
 
 
-def pair_levels(words: np.ndarray, nexts: np.ndarray, counts: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """Levels for rows (word, next word, how often), and per word: itself, its count, what is seen of it."""
-    (words, nexts), counts = merge([words, nexts], counts)
-    known, place = np.unique(words, return_inverse=True)
-    often = counts > 1
-    seen = np.bincount(place[often], counts[often] - DISCOUNT, len(known))
-    levels = level("word", known, WORD_BITS) | level("next", below(place, nexts)[often], NEXT_BITS + len(known).bit_length())
-    levels["count"] = counts[often].astype(np.min_scalar_type(counts.max()))
-    return levels, known, np.bincount(place, counts), seen
+def pair_levels(
+    words: np.ndarray, nexts: np.ndarray, thirds: np.ndarray, counts: np.ndarray
+) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Levels for rows (three words in a row, how often), and per first word: itself, its count, what is seen of it."""
+    (words, nexts, thirds), counts = merge([words, nexts, thirds], counts)
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (nexts[1:] != nexts[:-1])
+    heads, pair = np.flatnonzero(new), np.cumsum(new) - 1
+    totals = np.add.reduceat(counts, heads)
+    share = (counts - DISCOUNT) / totals[pair]
+    known, place = np.unique(words[heads], return_inverse=True)
+    levels = (
+        level("word", known, WORD_BITS)
+        | level("next", below(place, nexts[heads]), NEXT_BITS + len(known).bit_length())
+        | level("third", below(pair, thirds), NEXT_BITS + len(heads).bit_length())
+        | {"count": quantise((1 - DISCOUNT) / (totals - DISCOUNT)), "left": quantise(1 - np.bincount(pair, share)), "seen": quantise(share)}
+    )
+    return levels, known, np.bincount(place, totals), np.bincount(place, totals - DISCOUNT)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed planes of bytes: the upper bytes of sorted or small numbers take little room."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpack(parts: pd.Series, kind: type) -> np.ndarray:
+    """The numbers of several packed arrays, one after the other."""
+    size, unzip = np.dtype(kind).itemsize, zstandard.ZstdDecompressor().decompress
+    return np.concatenate([np.frombuffer(unzip(p), np.uint8).reshape(size, -1).T.copy().view(kind)[:, 0] for p in parts])
 
 
 def store(folder: str, levels: dict[str, np.ndarray]) -> str:
@@ -179,13 +203,23 @@ class Trie:
         pairs, pair = np.unique(place[:-1] * len(words) + place[1:], return_inverse=True)
         u, w = pairs // len(words), pairs % len(words)
         p, nexts = np.exp(left[u] + base[w]), short(words)
-        for own, levels in self._by_file(self.pairs, shard_of(words[u], nexts[w], self.power)):
-            at = find(levels, "word", words[u[own]])
+        shard, entry, pair_left = shard_of(words[u], nexts[w], self.power), np.full(len(pairs), -1), np.zeros(len(pairs))
+        for own, levels in self._by_file(self.pairs, shard):
+            above, under = np.unique(u[own], return_inverse=True)
+            at = find(levels, "word", words[above])[under]
             own, at = own[at >= 0], at[at >= 0]
             at = find(levels, "next", below(at, nexts[w[own]]))
             own, at = own[at >= 0], at[at >= 0]
-            p[own] += (levels["count"][at] - DISCOUNT) / count[u[own]]
-        return count[place[2:]], base[place[2:]] / np.log(10), np.log10(np.minimum(p, 1))[pair[1:]]
+            p[own] += (1 - DISCOUNT) * np.exp(LOG_STEP * levels["count"][at]) / count[u[own]]
+            entry[own], pair_left[own] = at, -LOG_STEP * levels["left"][at]
+        _, first, triple = np.unique(pair[:-1] * len(words) + place[2:], return_index=True, return_inverse=True)
+        above, w = pair[first], place[first + 2]
+        q = np.exp(pair_left[above]) * p[pair[first + 1]]
+        for own, levels in self._by_file(self.pairs, np.where(entry[above] >= 0, shard[above], -1)):
+            at = find(levels, "third", below(entry[above[own]], nexts[w[own]]))
+            own, at = own[at >= 0], at[at >= 0]
+            q[own] += np.exp(-LOG_STEP * levels["seen"][at])
+        return count[place[2:]], base[place[2:]] / np.log(10), np.log10(np.minimum(q, 1))[triple]
 
 
 def word_range(words: np.ndarray, power: int) -> np.ndarray:
@@ -205,42 +239,44 @@ def train(docs: DataFrame, text: str = "text") -> tuple[tuple, int, int]:
     folder = new_work_dir(spark, "trie")
 
     def count(batches):
-        pack = zstandard.ZstdCompressor(level=1).compress
+        zipped = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             before = np.array([END, START], np.uint64)
             for tokens, _ in token_blocks(batch["text"]):
                 run = np.concatenate((before, tokens))
                 before = run[-2:]
                 words, nexts = run[:-2], short(run[1:-1])
-                (shards, words, nexts), counts = merge([shard_of(words, nexts, power), words, nexts], np.ones(len(words), np.uint32))
-                columns = {"words": words, "nexts": nexts.astype(np.uint32), "counts": counts.astype(np.uint32)}
+                keys, counts = merge([shard_of(words, nexts, power), words, nexts, short(run[2:])], np.ones(len(words), np.uint32))
+                shards, words, *others = keys
+                columns = {k: v.astype(np.uint32) for k, v in zip(("nexts", "thirds", "counts"), (*others, counts))}
                 found, heads = np.unique(shards, return_index=True)
                 for shard, start, end in zip(found, heads, np.append(heads[1:], len(shards))):
-                    yield pd.DataFrame({"shard": [shard]} | {k: [pack(v[start:end].tobytes())] for k, v in columns.items()})
+                    known, times = np.unique(words[start:end], return_counts=True)
+                    row = {"shard": [shard], "words": [pack(known)], "times": [pack(times)]}
+                    yield pd.DataFrame(row | {k: [zipped(v[start:end].tobytes())] for k, v in columns.items()})
 
     def column(frame: pd.DataFrame, name: str, kind: type) -> np.ndarray:
-        unpack = zstandard.ZstdDecompressor().decompress
-        return np.frombuffer(b"".join(map(unpack, frame[name])), kind)
+        return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, frame[name])), kind)
 
     def build_pairs(frame: pd.DataFrame) -> pd.DataFrame:
-        levels, *sums = pair_levels(
-            column(frame, "words", np.uint64), column(frame, "nexts", np.uint32).astype(np.uint64), column(frame, "counts", np.uint32).astype(np.int64)
-        )
-        name, pack = store(folder, levels), zstandard.ZstdCompressor(level=1).compress
+        nexts, thirds = (column(frame, name, np.uint32).astype(np.uint64) for name in ("nexts", "thirds"))
+        words = np.repeat(unpack(frame["words"], np.uint64), unpack(frame["times"], np.int64))
+        levels, *sums = pair_levels(words, nexts, thirds, column(frame, "counts", np.uint32).astype(np.int64))
+        name = store(folder, levels)
         found, heads = np.unique(word_range(sums[0], power), return_index=True)
-        parts = [[pack(p.tobytes()) for p in np.split(s, heads[1:])] for s in sums]
+        parts = [[pack(p) for p in np.split(s, heads[1:])] for s in sums]
         return pd.DataFrame({"part": found, "shard": frame["shard"].iloc[0], "name": name, "words": parts[0], "counts": parts[1], "seen": parts[2]})
 
     def build_words(frame: pd.DataFrame) -> pd.DataFrame:
-        known, place = np.unique(column(frame, "words", np.uint64), return_inverse=True)
-        total, seen = (np.bincount(place, column(frame, name, np.float64)) for name in ("counts", "seen"))
+        known, place = np.unique(unpack(frame["words"], np.uint64), return_inverse=True)
+        total, seen = (np.bincount(place, unpack(frame[name], np.float64)) for name in ("counts", "seen"))
         name = store(folder, level("word", known, WORD_BITS) | {"count": total.astype(np.int64), "left": quantise(1 - seen / total)})
         real = known != START
         return pd.DataFrame({"part": frame["part"].iloc[:1], "name": name, "tokens": int(total[real].sum()), "distinct": int(real.sum())})
 
     pairs = cut_lineage(
         docs.select(F.col(text).cast("binary").alias("text"))
-        .mapInPandas(count, "shard int, words binary, nexts binary, counts binary")
+        .mapInPandas(count, "shard int, words binary, times binary, nexts binary, thirds binary, counts binary")
         .groupBy("shard")
         .applyInPandas(build_pairs, "part int, shard int, name string, words binary, counts binary, seen binary")
     )
@@ -255,7 +291,7 @@ def with_scores(docs: DataFrame, model: tuple[tuple, int, int], text: str = "tex
     """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (log10 probabilities of the text).
 
     A text's tokens are its words and one end.  ``base_score`` sums smoothed single-word
-    probabilities, ``score`` those of each word after the one before it.  Null counts as empty.
+    probabilities, ``score`` those of each word after the two before it.  Null counts as empty.
     """
     files, tokens, distinct = model
 
