@@ -14,7 +14,7 @@ from tidemark.llm import extraction, scoring
 from tidemark.llm.components import connected_components
 from tidemark.llm.decontaminate import contamination, drop_contaminated
 from tidemark.llm.language import learn_languages, with_language
-from tidemark.llm.licenses import file_licenses
+from tidemark.llm.licenses import file_licenses, license_texts
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.personal_data import mask_personal_data, pattern_spans, train, with_personal_data
 from tidemark.llm.repeats import remove_repeats
@@ -217,6 +217,24 @@ def test_licenses_are_found_and_inherited(spark):
     assert got["a/LICENSE"] == ("MIT", "own") and got["c/z.txt"] == (None, None)
 
 
+def test_full_licenses_headers_and_tags_are_found(spark):
+    full = dict(license_texts())
+    comment = lambda text: "".join(f" * {line}\n" for line in text.splitlines())
+    gpl = "Copyright (C) 2020 A. Person\n\nThis program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    files = {f"{name}/LICENSE": (text, name) for name, text in full.items()} | {
+        "a.c": ("/*\n" + comment(gpl) + " */\nint main() {}", "GPL-3.0"),
+        "b.c": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        "c.c": ("# SPDX-License-Identifier: Apache-2.0 OR MIT\nx = 1", "Apache-2.0 OR MIT"),
+        "d.c": ("/*\n" + comment("Copyright (c) 2020 A. Person\n\n" + full["ISC"]) + " */\nint y;", "ISC"),
+        "e.txt": ("Some words.\nAll rights reserved.", "LicenseRef-Proprietary"),
+        "f.txt": ("Mozilla Public License Version 2.0\n\nand more", "MPL-2.0"),
+        "g.txt": ("We spoke about the license and the copyright of the song.", None),
+    }
+    docs = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    got = {r["path"]: r["license"] for r in file_licenses(docs).collect()}
+    assert got == {path: name for path, (_, name) in files.items()}
+
+
 def test_main_text_leaves_surroundings_out(spark):
     page = '<body><nav><a href="/">Home</a></nav><div class="ad">Buy, now.</div><article><h1>Title %d</h1><p>One &amp; <b>two<br>three, four.<p>Five. Six, seven.</article><footer>me</footer>'
     pages = spark.createDataFrame([(i, page % i) for i in range(8)] + [(8, None), (9, ""), (10, "<p>")], "page_id long, html string")
