@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import extraction, scoring
+from tidemark.llm import extraction, quality, scoring
 from tidemark.llm.decontaminate import contamination
 from tidemark.llm.language import learn_languages, with_language
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.personal_data import KINDS, span_list, train, with_personal_data
 from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.simhash import simhash_groups
+from tidemark.llm.whitening import whiten
 from tidemark.session import table_path
 
 
@@ -92,3 +93,24 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four strongest directions of the distinct ones, scaled to variance one."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings")).select("vec_id", "embedding")
+    return whiten(vectors, components=4, scale=256).select("row.vec_id", "*").drop("row")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four fifths of them.
+
+    ``predicted`` is 0 for texts to leave out: those less than 30 percent likely to be good.
+    """
+    docs, labels = (spark.read.parquet(table_path(tables_dir, name)) for name in ("documents", "labels"))
+    docs = docs.select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    vectors = quality.word_vectors(docs)
+    network = quality.learn_quality(docs, labels.filter(~held_out), vectors)
+    return quality.with_quality(docs, vectors, network).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
