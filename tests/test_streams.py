@@ -3,6 +3,7 @@ bounded lateness, and reruns that read nothing new."""
 
 from __future__ import annotations
 
+import dataclasses
 import os
 
 from pyspark.sql import functions as F
@@ -65,8 +66,11 @@ def test_one_failing_table_leaves_the_other_committed(spark, small_tables_dir):
         TableRun(bad, lambda: read_table_stream(spark, path), streams.prepare_release, f"{work}/cp_bad"),
         TableRun(good, lambda: read_table_stream(spark, path), streams.prepare_release, f"{work}/cp_good"),
     ]
-    status = {r["table_name"]: r["status"] for r in ingest_tables(spark, runs).collect()}
-    assert status == {"bad": "failed", "good": "committed"}
+    runs.append(TableRun(dataclasses.replace(good, name="other", path=f"{work}/other"), runs[1].stream, streams.prepare_release, f"{work}/cp_other"))
+    status = {r["table_name"]: r for r in ingest_tables(spark, runs).collect()}
+    assert {k: r["status"] for k, r in status.items()} == {"bad": "failed", "good": "committed", "other": "committed"}
+    one, other = status["good"], status["other"]
+    assert max(one["started"], other["started"]) < min(r["started"] + r["seconds"] for r in (one, other))
     assert read_stored(spark, good).count() > 0
 
 
@@ -98,6 +102,25 @@ def test_monitor_counts_every_distinct_row(spark, small_tables_dir):
     assert counts.agg(F.sum("n_events")).first()[0] == distinct
 
 
+def test_redelivered_records_count_once_and_gaps_are_remembered(spark):
+    work = new_work_dir(spark, "test-delivered")
+    run = streams.count_new_changes(spark, work)
+    row = "topic string, kafka_partition int, kafka_offset long, ts_ms long, op string"
+    far = 5 << 20
+    batches = [
+        [("t", 0, 0), ("t", 0, 1), ("t", 0, 1), ("t", 0, far), ("u", 0, 3)],
+        [("t", 0, 1), ("t", 0, 2), ("t", 0, far - 1), ("t", 1, 0)],
+        [("t", 0, far), ("t", 0, 3), ("t", 0, 2), ("u", 0, 3)],
+    ]
+    for number in (0, 1, 1, 2, 2):
+        rows_in = [(*position, None if position[2] == 3 and position[0] == "t" else 60_000, "u") for position in batches[number]]
+        run(spark.createDataFrame(rows_in, row), number)
+    counts = spark.read.parquet(f"{work}/counts")
+    assert counts.agg(F.sum("n_events")).first()[0] == 4 + 3 + 0
+    runs = spark.read.parquet(f"{work}/delivered/batch=2")
+    assert rows(runs, "topic", "kafka_partition", "start", "end") == [("t", 0, 0, 4), ("t", 0, far - 1, far + 1), ("t", 1, 0, 1), ("u", 0, 3, 4)]
+
+
 def test_quarantine_is_written_once_per_batch_and_day(spark, small_tables_dir):
     from tidemark.plans import landed
     from tidemark.plans.inputs import landed_log

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import random
 
@@ -209,6 +210,22 @@ def test_removed_rows_leave_the_files_and_other_partitions_stay(spark):
     assert read_stored(spark, spec).where("k = 'c'").select("_metadata.file_path").first()[0] == files[None]
 
 
+@pytest.mark.parametrize("folder", ["plain", "a folder"])
+def test_rows_leave_partitions_whatever_their_names(spark, folder):
+    names = ["in use", "a:b", "50%", "it's", "x=y/z", "back\\slash", "é 100%25"]
+    row = "k string, day string, ts long, p int, o long, v string, op string"
+    spec = spec_for(spark, "names", partition_by=("day",), unique_across_partitions=True)
+    spec = dataclasses.replace(spec, path=f"{spec.path}/{folder}/table")
+    upsert_table(spark, spark.createDataFrame([(f"moved{d}", d, 1, 0, 1, "v", "c") for d in names] + [(f"gone{d}", f"{d}2", 1, 0, 1, "v", "c") for d in names], row), spec)
+    result = upsert_table(spark, spark.createDataFrame([(f"moved{d}", "new", 2, 0, 2, "v", "u") for d in names], row), spec)
+    register_table(spark, spec, result.schema, result.touched, replace=True)
+    remove_rows(spark, spark.createDataFrame([(f"gone{d}",) for d in names], "k string"), spec)
+    assert rows_of(read_stored(spark, spec), "k", "day") == sorted((f"moved{d}", "new") for d in names)
+    result = upsert_table(spark, spark.createDataFrame([("k", "it's", 3, 0, 3, "v", "u")], row), spec)
+    register_table(spark, spec, result.schema, result.touched, replace=True)
+    assert spark.table(spec.qualified_name).where("k = 'k'").count() == 1
+
+
 def test_columns_widen_and_other_type_changes_are_refused(spark):
     spec = spec_for(spark, "widening", partition_by=("day",))
 

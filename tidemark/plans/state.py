@@ -16,12 +16,13 @@ from tidemark.functions.json import json_to_map, json_to_struct
 from tidemark.functions.time import epoch_ms_to_date
 from tidemark.operators.documents import envelope_oid, key_oid, text_oid
 from tidemark.operators.latest import drop_copies, latest_per_key
+from tidemark.operators.merge import apply_late_events
 from tidemark.operators.ordered import exact_median, max_before, next_value
 from tidemark.plans.inputs import LOG_POSITION, LOG_TIEBREAK, RELEASE_LOG, landed_log, load, release_table_spec
 from tidemark.plans.landed import load_landed
 from tidemark.session import apply_job_settings, new_work_dir
 from tidemark.sinks.table import read_snapshot, read_stored, sync_partitions, upsert_table
-
+from tidemark.spec import TableSpec
 
 
 def _release(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,21 +144,45 @@ def patch_chain_reconstruct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.select("oid", F.col("_set.status").alias("status"), F.col("_last.ts_ms").alias("ts_ms"))
 
 
+def merge_arrivals(spark: SparkSession, changes: DataFrame, spec: TableSpec, arrived: dt.date) -> None:
+    """Merge the changes that arrived on one day, hour by hour, into a stored summary per document.
+
+    The summary holds the newest change and ``late_overridden``, the number of changes that arrived
+    after a newer one; two numbers and a row are all that later arrivals need to know of earlier
+    ones.  Merging a day again changes nothing.
+    """
+    order = ["kafka_ts", "kafka_partition", "kafka_offset"]
+    stored = read_stored(spark, spec)
+    if stored is None:
+        stored = spark.createDataFrame([], SUMMARY_SCHEMA)
+    known = stored.select(F.col("oid").alias("_oid"), *[F.col(c).alias(f"_{c}") for c in ("ts_ms", "late_overridden", "arrived")])
+    rows = max_before(changes, ["oid"], order, None, "ts_ms", out="_seen")
+    rows = rows.join(known, F.col("oid") == F.col("_oid"), "left").where("_arrived is null or _arrived < date'%s'" % arrived)
+    late = F.count(F.when(F.col("ts_ms") < F.greatest("_seen", "_ts_ms"), F.lit(1))) + F.coalesce(F.max("_late_overridden"), F.lit(0))
+    counted = rows.groupBy("oid").agg(late.alias("late_overridden"))
+    touched = stored.drop("late_overridden", "arrived").join(counted, "oid", "left_semi")
+    newest = apply_late_events(touched, changes.select("oid", "ts_ms", "op", *LOG_TIEBREAK), release_table_spec(spec.path, by_day=False))
+    upsert_table(spark, newest.join(counted, "oid").withColumn("arrived", F.lit(arrived)), spec, persist=True)
+
+
+SUMMARY_SCHEMA = "oid string, ts_ms long, op string, kafka_partition int, kafka_offset long, late_overridden long, arrived date"
+
+
 def late_event_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply changes in arrival batches so that an older late change never replaces a newer row.
+    """Apply changes in the order of their arrival, so that an older late change never replaces a newer row.
 
-    The final table is the newest change per document, whatever the batching, because the
-    merge only lets a strictly newer version replace a stored one.  ``late_overridden`` counts
-    the changes of a document that arrived after a change with a greater ``ts_ms``.
+    Each day of arrival is one merge into a stored table, within which the hours follow one another.
+    ``late_overridden`` counts the changes of a document that arrived after a change with a greater
+    ``ts_ms``, on whichever day that came.
     """
-    df = drop_copies(_release(spark, tables_dir), LOG_POSITION, [text_oid("after").alias("oid"), "ts_ms", "op", "kafka_ts"])
-    df = df.where(F.col("oid").isNotNull())
-    final = _winners(df, ["oid"]).select("oid", "ts_ms", "op")
-    arrived = max_before(df, ["oid"], ["kafka_ts", "kafka_partition", "kafka_offset"], None, "ts_ms", out="_seen_max")
-    late = arrived.groupBy("oid").agg(
-        F.count(F.when(F.col("ts_ms") < F.col("_seen_max"), F.lit(1))).alias("late_overridden")
-    )
-    return final.join(late, "oid", "left").select("oid", "ts_ms", "op", F.coalesce("late_overridden", F.lit(0)).alias("late_overridden"))
+    log = _release(spark, tables_dir)
+    spec = TableSpec(name="release_newest", path=f"{new_work_dir(spark, 'arrivals')}/release_newest", keys=("oid",),
+                     ordering=("arrived",), options={"buckets": 8})
+    for day in [r[0] for r in log.select(F.to_date("kafka_ts")).distinct().orderBy(F.to_date("kafka_ts")).collect()]:
+        arrived = log.where((F.col("kafka_ts") >= F.lit(day).cast("timestamp")) & (F.col("kafka_ts") < F.date_add(F.lit(day), 1).cast("timestamp")))
+        rows = drop_copies(arrived, LOG_POSITION, [text_oid("after").alias("oid"), "ts_ms", "op", "kafka_ts"])
+        merge_arrivals(spark, rows.where(F.col("oid").isNotNull()), spec, day)
+    return read_stored(spark, spec).select("oid", "ts_ms", "op", "late_overridden")
 
 
 def _landed_spec(spark: SparkSession, label: str, name: str = "release_cdc"):

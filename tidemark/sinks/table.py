@@ -64,6 +64,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def file_to_path(spark: SparkSession, file: str) -> str:
+    """The path of a file that Spark names in URL-encoded form, as ``_metadata.file_path`` does."""
+    jvm = spark.sparkContext._jvm
+    return str(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)).toString())
+
+
+def sql_text(value) -> str:
+    """A value as a quoted SQL string."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     fs, jpath = _hadoop_fs(spark, path)
     return str(fs.makeQualified(jpath).toString()).rstrip("/")
@@ -202,7 +213,8 @@ def _partitions_holding(stored: DataFrame, keys: DataFrame, columns: tuple[str,
     wanted = keys.select(*[F.col(c).alias(f"_k_{c}") for c in columns]).distinct()
     found = stored.select(*dict.fromkeys([*parts, *columns]), F.col("_metadata.file_path").alias("_file"))
     found = found.join(wanted, [found[c].eqNullSafe(wanted[f"_k_{c}"]) for c in columns], "left_semi")
-    return {tuple(r[p] for p in parts): r["_file"] for r in found.groupBy(*parts).agg(F.min("_file").alias("_file")).collect()}
+    held = found.groupBy(*parts).agg(F.min("_file").alias("_file")).collect()
+    return {tuple(r[p] for p in parts): file_to_path(stored.sparkSession, r["_file"]) for r in held}
 
 
 def _replace_partitions(spark: SparkSession, rows: DataFrame, spec: TableSpec, files: dict[tuple, str]) -> None:
@@ -321,7 +333,7 @@ def register_table(
     if not spark.catalog.tableExists(name):
         spark.sql(
             f"CREATE TABLE {name} ({_ddl_columns(schema, parts)}) USING parquet "
-            f"PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)}) LOCATION '{spec.path}'"
+            f"PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)}) LOCATION {sql_text(spec.path)}"
         )
         created = True
     else:
@@ -351,7 +363,7 @@ def add_partitions(spark: SparkSession, spec: TableSpec, values: list[tuple]) ->
     parts = storage_partitions(spec)
     name = spec.storage_name
     specs = [
-        "PARTITION (" + ", ".join(f"`{c}` = '{v}'" for c, v in zip(parts, row)) + ")" for row in values
+        "PARTITION (" + ", ".join(f"`{c}` = {sql_text(v)}" for c, v in zip(parts, row)) + ")" for row in values
     ]
     for i in range(0, len(specs), PARTITIONS_PER_STATEMENT):
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(specs[i : i + PARTITIONS_PER_STATEMENT]))
