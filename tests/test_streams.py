@@ -12,6 +12,7 @@ from tidemark.plans import state, streams
 from tidemark.plans.inputs import release_table_spec
 from tidemark.session import new_work_dir, table_path
 from tidemark.sinks.table import read_stored
+from tidemark.sources.offsets import offset_stream, records_of
 from tidemark.spec import TableSpec
 from tidemark.streaming.ingest import BatchLog, TableRun, ingest_stream, ingest_tables, read_topic
 
@@ -30,12 +31,31 @@ def rows(df, *cols):
 
 
 def test_restart_equals_one_uninterrupted_run(spark, small_tables_dir):
-    work, landing, schema = land(spark, small_tables_dir)
-    restarted = streams.restartable_release_ingest(spark, landing, schema, work, stop_after=2)
+    restarted = streams.restarted_release_ingest(spark, small_tables_dir)
     expected = state.latest_per_day_key_state(spark, small_tables_dir)
     assert rows(restarted, "oid", "ts_date", "ts_ms", "op") == rows(expected, "oid", "ts_date", "ts_ms", "op")
 
 
+def test_a_restart_goes_on_at_the_saved_offsets(spark):
+    work, seen = new_work_dir(spark, "test-offsets"), []
+    path, row = f"{work}/log", "topic string, kafka_partition int, kafka_offset long"
+
+    def read(records: int) -> None:
+        log = spark.read.parquet(path)
+        step = records_of(log, lambda batch, _: seen.append(rows(batch, "kafka_partition", "kafka_offset")))
+        query = offset_stream(spark, log, records).writeStream.foreachBatch(step).option("checkpointLocation", f"{work}/cp").start()
+        query.processAllAvailable()
+        query.stop()
+
+    spark.createDataFrame([("t", 0, i) for i in (0, 1, 2, 2, 4)] + [("t", 1, 0)], row).write.parquet(path)
+    read(3)
+    read(3)
+    assert seen == [[(0, 0), (0, 1), (0, 2), (0, 2), (1, 0)], [(0, 4)]]
+    spark.createDataFrame([("t", 0, 5), ("t", 1, 1), ("t", 7, 0)], row).write.mode("append").parquet(path)
+    read(3)
+    assert seen[2:] == [[(0, 5), (1, 1), (7, 0)]]
+
+
 def test_rerun_on_the_same_checkpoint_reads_nothing_new(spark, small_tables_dir):
     work, landing, schema = land(spark, small_tables_dir, files=3)
     spec = release_table_spec(f"{work}/t", name="rerun", checkpoint=f"{work}/cp")
