@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from tidemark.functions.time import epoch_ms_to_date
 from tidemark.operators.documents import text_oid
@@ -20,7 +20,7 @@ from tidemark.operators.latest import latest_per_key
 from tidemark.operators.schema import infer_json_schema, schema_paths
 from tidemark.plans.inputs import LOG_TIEBREAK, RELEASE_LOG, landed_log, load
 from tidemark.session import apply_job_settings, new_work_dir
-from tidemark.sinks.table import read_stored, register_table, stored_schema, upsert_table
+from tidemark.sinks.table import read_stored, register_table, replace_table, stored_schema, upsert_table
 from tidemark.operators.envelope import transform_mongo_cdc
 from tidemark.operators.keys import record_key
 from tidemark.sources.landed import landed_days, scan_catalog, scan_json
@@ -126,22 +126,42 @@ def scalar_fields(inferred: StructType, stored: StructType | None) -> StructType
 DAILY_COLUMNS = {"coupon_code": "string", "status": "string", "amount": "double", "slot": "string", "channel": "string"}
 
 
-def flatten_release_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the flatten job once per landed day into one table while fields appear and change type.
+def decimals_to_text(stored: StructType | None, inferred: StructType) -> list[StructField]:
+    """Columns stored as decimals whose documents now hold text."""
+    decimals = {f.name for f in stored.fields if isinstance(f.dataType, DoubleType)} if stored else set()
+    return [f for f in inferred.fields if f.name in decimals and isinstance(f.dataType, StringType)]
+
 
-    Each run infers its own documents' fields.  New fields become new columns; a column whose type
-    widens is converted for every stored row.
+def flatten_day(spark: SparkSession, log: DataFrame, day: str, spec: TableSpec) -> None:
+    """Flatten the documents that landed on one day into the table, with fields inferred from them.
+
+    New fields become new columns, and a column whose type widens is converted for every stored row.
+    Decimals cannot be turned into text from the stored numbers, as 3.0 and 3 are equal; the rows
+    are then flattened again from the documents landed so far, where the two differ.
     """
+    rows, keep = newest_changes(log.where(F.col("land_day").cast("string") == day)), ("oid", "ts_date", "ts", "kafka_partition", "kafka_offset")
+    inferred = infer_json_schema(spark, _object_texts(rows, "values"), "values", drop_empty=True)
+    stored = stored_schema(spark, spec)
+    text = decimals_to_text(stored, inferred)
+    if text:
+        rows = newest_changes(log.where(F.col("land_day").cast("string") <= day))
+        inferred = infer_json_schema(spark, _object_texts(rows, "values"), "values", drop_empty=True)
+        as_text = [f for f in stored.fields if isinstance(f.dataType, StringType)] + text
+        flat = flatten_documents(rows, scalar_fields(inferred, StructType(as_text)), keep=keep)
+        result = replace_table(spark, flat, spec)
+    else:
+        result = upsert_table(spark, flatten_documents(rows, scalar_fields(inferred, stored), keep=keep), spec)
+    if not result.empty_batch:
+        register_table(spark, spec, result.schema, result.touched, replace=True)
+
+
+def flatten_release_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the flatten job once per landed day into one table while fields appear and change type."""
     apply_job_settings(spark)
     spec = flattened_spec(f"{new_work_dir(spark, 'flatten-daily')}/release_flat_daily", "release_flat_daily")
-    for day in landed_days(landed_log(spark, tables_dir)):
-        rows = newest_changes(landed_log(spark, tables_dir, day))
-        inferred = infer_json_schema(spark, _object_texts(rows, "values"), "values", drop_empty=True)
-        schema = scalar_fields(inferred, stored_schema(spark, spec))
-        flat = flatten_documents(rows, schema, keep=("oid", "ts_date", "ts", "kafka_partition", "kafka_offset"))
-        result = upsert_table(spark, flat, spec)
-        if not result.empty_batch:
-            register_table(spark, spec, result.schema, result.touched, replace=True)
+    log = landed_log(spark, tables_dir)
+    for day in landed_days(log):
+        flatten_day(spark, log, day, spec)
     table = spark.table(spec.qualified_name)
     columns = [(F.col(c) if c in table.columns else F.lit(None)).cast(t).alias(c) for c, t in DAILY_COLUMNS.items()]
     return table.select("ts_date", "oid", "ts", *columns)

@@ -213,7 +213,12 @@ def _partitions_holding(stored: DataFrame, keys: DataFrame, columns: tuple[str,
     wanted = keys.select(*[F.col(c).alias(f"_k_{c}") for c in columns]).distinct()
     found = stored.select(*dict.fromkeys([*parts, *columns]), F.col("_metadata.file_path").alias("_file"))
     found = found.join(wanted, [found[c].eqNullSafe(wanted[f"_k_{c}"]) for c in columns], "left_semi")
-    held = found.groupBy(*parts).agg(F.min("_file").alias("_file")).collect()
+    return _data_files(found, parts, "_file")
+
+
+def _data_files(stored: DataFrame, parts: list[str], file: str = "_metadata.file_path") -> dict[tuple, str]:
+    """One data file of every partition that has rows."""
+    held = stored.select(*parts, F.col(file).alias("_file")).groupBy(*parts).agg(F.min("_file").alias("_file")).collect()
     return {tuple(r[p] for p in parts): file_to_path(stored.sparkSession, r["_file"]) for r in held}
 
 
@@ -279,6 +284,23 @@ def upsert_table(spark: SparkSession, batch: DataFrame, spec: TableSpec, persist
     return result
 
 
+def replace_table(spark: SparkSession, rows: DataFrame, spec: TableSpec) -> UpsertResult:
+    """Write all rows of a table anew, one per identity; ``rows`` must not read from the table.
+
+    Partitions that are left without rows become empty.
+    """
+    schema, parts = stored_schema(spark, spec), storage_partitions(spec)
+    files: dict[tuple, str] = {}
+    if schema is not None:
+        stored = spark.read.schema(schema).option("basePath", spec.path).parquet(spec.path)
+        files = _data_files(stored, parts)
+    merged = merge_upsert(None, with_storage_partition(mark_deletes(rows, spec) if spec.delete_when else rows, spec), spec)
+    _replace_partitions(spark, merged, spec, files)
+    kept = spark.read.schema(merged.schema).option("basePath", spec.path).parquet(spec.path)
+    touched = [tuple(r) for r in kept.select(*parts).distinct().collect()]
+    return UpsertResult(spec, touched, created=schema is None, empty_batch=not touched, schema=merged.schema)
+
+
 def remove_rows(spark: SparkSession, keys: DataFrame, spec: TableSpec) -> list[tuple]:
     """Remove the stored rows whose key columns equal a row of ``keys`` from the table's files.
 
