@@ -77,6 +77,15 @@ def quantise(p: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(-np.log(np.maximum(p, 1e-300)) / LOG_STEP), 0, 255).astype(np.uint8)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and where each value stands among them; sorts only the distinct ones."""
+    place, found = pd.factorize(values)
+    order = np.argsort(found)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return found[order], rank[place]
+
+
 def merge(keys: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Distinct rows of the key columns in order, with their counts added up."""
     order = np.lexsort(keys[::-1])
@@ -192,7 +201,7 @@ class Trie:
 
     def score(self, run: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per token after the first two: its count in the training texts, and base and model log10 probabilities."""
-        words, place = np.unique(run, return_inverse=True)
+        words, place = distinct(run)
         count, left = np.zeros(len(words), np.int64), np.zeros(len(words))
         for own, levels in self._by_file(self.words, word_range(words, self.power)):
             at = find(levels, "word", words[own])
@@ -200,7 +209,7 @@ class Trie:
             count[own] = levels["count"][at]
             left[own] = -LOG_STEP * levels["left"][at]
         base = np.log((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-        pairs, pair = np.unique(place[:-1] * len(words) + place[1:], return_inverse=True)
+        pairs, pair = distinct(place[:-1] * len(words) + place[1:])
         u, w = pairs // len(words), pairs % len(words)
         p, nexts = np.exp(left[u] + base[w]), short(words)
         shard, entry, pair_left = shard_of(words[u], nexts[w], self.power), np.full(len(pairs), -1), np.zeros(len(pairs))
@@ -212,9 +221,11 @@ class Trie:
             own, at = own[at >= 0], at[at >= 0]
             p[own] += (1 - DISCOUNT) * np.exp(LOG_STEP * levels["count"][at]) / count[u[own]]
             entry[own], pair_left[own] = at, -LOG_STEP * levels["left"][at]
-        _, first, triple = np.unique(pair[:-1] * len(words) + place[2:], return_index=True, return_inverse=True)
-        above, w = pair[first], place[first + 2]
-        q = np.exp(pair_left[above]) * p[pair[first + 1]]
+        triples, triple = distinct(pair[:-1] * len(words) + place[2:])
+        above, w = triples // len(words), triples % len(words)
+        nearer = np.empty(len(triples), np.int64)
+        nearer[triple] = pair[1:]
+        q = np.exp(pair_left[above]) * p[nearer]
         for own, levels in self._by_file(self.pairs, np.where(entry[above] >= 0, shard[above], -1)):
             at = find(levels, "third", below(entry[above[own]], nexts[w[own]]))
             own, at = own[at >= 0], at[at >= 0]
