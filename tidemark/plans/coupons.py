@@ -48,18 +48,18 @@ def documents_with_id(log: DataFrame, ddl: str) -> DataFrame:
     return parsed.withColumn("oid", doc_oid()).where(F.col("oid").isNotNull())
 
 
-def campaign_changes(spark: SparkSession, tables_dir: str, table: str, topic: str) -> DataFrame:
-    """Decodable changes of one campaign topic: campaign id, commit time, position, ``op`` and ``after``."""
+def campaign_changes(spark: SparkSession, tables_dir: str, table: str, topic: str, keep: tuple[str, ...] = MESSAGE_TIEBREAK) -> DataFrame:
+    """Decodable changes of one campaign topic: campaign id, commit time, the message columns ``keep`` and the row's fields."""
     decoded = decode_avro_messages(
         load(spark, tables_dir, table).where(F.col("topic") == topic),
         load(spark, tables_dir, SCHEMA_REGISTRY),
         value_subject(CAMPAIGN_TOPIC),
-        keep=list(MESSAGE_TIEBREAK),
+        keep=list(keep),
     ).where(F.col("status") == OK)
     record = F.col("record")
     row = F.when(record["op"] == "d", record["before"]).otherwise(record["after"])
     return decoded.select(
-        row["campaign_id"].alias("campaign_id"), record["source"]["ts_ms"].alias("changed_ms"), *MESSAGE_TIEBREAK,
+        row["campaign_id"].alias("campaign_id"), record["source"]["ts_ms"].alias("changed_ms"), *keep,
         (record["op"] == "d").alias("deleted"), row["status"].alias("status"), row["budget"].alias("budget"),
         row["coupon_quota"].alias("coupon_quota"),
     ).where(F.col("campaign_id").isNotNull())
