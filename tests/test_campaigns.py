@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from compare import spark_rows
+from tidemark.operators.envelope import unwrap_mysql_cdc
 from tidemark.plans import campaigns, streams
 from tidemark.plans.inputs import CAMPAIGN_TOPIC
 
@@ -82,3 +83,17 @@ def test_decode_statuses_cover_every_record(spark, tables_dir):
     counts = {r["status"]: r["count"] for r in out.groupBy("status").count().collect()}
     total = spark.read.parquet(f"{tables_dir}/campaign_messages.parquet").where(f"topic = '{CAMPAIGN_TOPIC}' and value is not null").count()
     assert sum(counts.values()) == total and counts.get("ok", 0) > 0
+
+
+def test_an_undone_day_leaves_the_table_of_the_other_days(spark, tables_dir):
+    day, newest = "2026-03-16", {}
+    rows = unwrap_mysql_cdc(campaigns.campaign_envelopes(spark, tables_dir), row_columns=["partition", "offset", "timestamp"])
+    changes = rows.where("campaign_id is not null").selectExpr("*", "cast(to_date(timestamp) as string) as day").collect()
+    for r in changes:
+        at = (r["_event_origin_ts_ms"], r["partition"], r["offset"])
+        if r["day"] != day and at > newest.get(r["campaign_id"], ((),))[0]:
+            newest[r["campaign_id"]] = (at, r)
+    want = {(k, r["status"], r["budget"], at[0]) for k, (at, r) in newest.items() if r["_op"] != "d"}
+    got = [tuple(r) for r in campaigns.undo_landed_day(spark, tables_dir, day).collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert any(r["day"] == day for r in changes)

@@ -108,13 +108,13 @@ def test_referral_takes_first_message_only(spark):
 def test_day_partitions_from_epoch_units(spark):
     from tidemark.operators.keys import partition_by_timestamp
 
-    df = spark.createDataFrame([(1704153599999, 1704153599, 1704153600000000, -1)], "ms long, s long, us long, neg long")
+    df = spark.createDataFrame([(1704153599999, 1704153599, 1704193200000000, -1)], "ms long, s long, us long, neg long")
     row = (
         partition_by_timestamp(df, "ms")
         .transform(lambda d: partition_by_timestamp(d, "s", unit="s"))
-        .transform(lambda d: partition_by_timestamp(d, "us", unit="us", fmt="yyyy/MM/dd"))
+        .transform(lambda d: partition_by_timestamp(d, "us", unit="us", fmt="yyyy/MM/dd HH"))
         .transform(lambda d: partition_by_timestamp(d, "neg"))
         .first()
     )
-    assert (row["ms_day"], row["s_day"], row["us_day"], row["neg_day"]) == ("2024-01-01", "2024-01-01", "2024/01/02", "1969-12-31")
+    assert (row["ms_day"], row["s_day"], row["us_day"], row["neg_day"]) == ("2024-01-01", "2024-01-01", "2024/01/02 11", "1969-12-31")
     assert row["ms"] == 1704153599999

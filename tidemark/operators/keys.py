@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import epoch_ms_to_date, epoch_ms_to_day_string
+from tidemark.functions.time import epoch_ms_to_day_string, epoch_ms_to_timestamp
 
 REJECT_REASON = "reject_reason"
 NULL_PARTITION = "__NULL__"
@@ -62,8 +62,8 @@ def partition_by_field(df: DataFrame, fields: Iterable[str] | None, out: str = "
 def partition_by_timestamp(
     df: DataFrame, field: str, unit: str = "ms", fmt: str = "yyyy-MM-dd", suffix: str = "_day"
 ) -> DataFrame:
-    """Add ``<field>_day``: the UTC day of an epoch field as text (``yyyy-MM-dd`` by default),
-    keeping the field.  The day is computed with exact integer arithmetic."""
+    """Add ``<field>_day``: the UTC day of an epoch field as text (``yyyy-MM-dd`` by default, or
+    another pattern, which may hold hours), keeping the field."""
     scale = {"s": 1000, "ms": 1, "us": None, "ns": None}
     if unit not in scale:
         raise ValueError("unit must be one of s, ms, us, ns")
@@ -80,4 +80,4 @@ def partition_by_timestamp(
         ms = c
     if fmt == "yyyy-MM-dd":
         return df.withColumn(f"{field}{suffix}", epoch_ms_to_day_string(ms))
-    return df.withColumn(f"{field}{suffix}", F.date_format(epoch_ms_to_date(ms), fmt))
+    return df.withColumn(f"{field}{suffix}", F.date_format(epoch_ms_to_timestamp(ms), fmt))

@@ -23,7 +23,7 @@ from tidemark.plans.inputs import (
     load,
 )
 from tidemark.session import apply_job_settings, new_work_dir
-from tidemark.sinks.table import read_snapshot, upsert_table
+from tidemark.sinks.table import read_snapshot, remove_rows, upsert_table
 from tidemark.sources.avro import OK, decode_avro_messages, frame_columns
 from tidemark.spec import TableSpec
 
@@ -133,6 +133,35 @@ def apply_campaign_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_snapshot(spark, spec).select("campaign_id", "status", "_event_origin_ts_ms")
 
 
+def take_back(spark: SparkSession, wrong: DataFrame, others: DataFrame, spec: TableSpec) -> None:
+    """Undo changes in a stored table: every row that ``wrong`` touches becomes what the ``others`` make of it.
+
+    Rows are removed and merged anew from the other changes of the same keys, deletes included.  The
+    keys come from the changes and not from the table, so an interrupted undo can be run again.
+    """
+    keys = wrong.select(*spec.keys).distinct()
+    remove_rows(spark, keys, spec)
+    upsert_table(spark, others.join(keys, list(spec.keys), "left_semi"), spec)
+
+
+def undo_landed_day(spark: SparkSession, tables_dir: str, day: str = "2026-03-16") -> DataFrame:
+    """Merge all campaign changes into the stored table, then take one wrongly landed day back out of it.
+
+    The table is partitioned by creation day; only partitions that hold campaigns of the undone day are
+    rewritten.  The result equals a table merged from the changes of all other days.
+    """
+    apply_job_settings(spark)
+    work = new_work_dir(spark, "undo-day")
+    rows = unwrap_mysql_cdc(campaign_envelopes(spark, tables_dir), row_columns=["partition", "offset", "timestamp"])
+    rows = partition_by_timestamp(rows.where(F.col("campaign_id").isNotNull()), "created_on").withColumnRenamed("created_on_day", "created_day")
+    rows.write.parquet(f"{work}/changes")
+    changes, spec = spark.read.parquet(f"{work}/changes"), campaign_table_spec(f"{work}/campaigns", name="campaigns_undone")
+    upsert_table(spark, changes, spec)
+    landed = F.to_date("timestamp") == F.lit(day).cast("date")
+    take_back(spark, changes.where(landed), changes.where(~landed), spec)
+    return read_snapshot(spark, spec).select("campaign_id", "status", F.col("budget").cast("double").alias("budget"), "_event_origin_ts_ms")
+
+
 def campaign_budget_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sequence of budget values each campaign took: a change is kept when its budget differs
     from the previous change's budget in (commit time, partition, offset) order."""
