@@ -241,3 +241,15 @@ def test_main_text_leaves_surroundings_out(spark):
     got = {r["page_id"]: r["text"] for r in extraction.extract_text(pages, extraction.train(pages)).collect()}
     assert got[3] == "Title 3\n\nOne & two three, four.\n\nFive. Six, seven."
     assert got[8] == got[9] == got[10] == ""
+
+
+def test_short_blocks_stay_with_their_article_and_comments_go():
+    long = "A long paragraph about rivers, stones and winter light. It has sentences, and commas. " * 6
+    side = '<nav><a href="x">Home</a></nav><div class="sidebar"><a href="y">See also</a></div>'
+    page = "<body>%s<%s><h1>Ice</h1><p>One.</p><p>%s</p><ul><li>Two</li></ul>%s<p>End.</p></%s><footer>Imprint</footer></body>"
+    comments = ['<div class="comments"><p>Nice one, truly.</p></div>', '<section id="disqus_thread"><p>Thanks for it. Really.</p></section>']
+    trees = extraction.learn_trees([page % (side, "article", long * n, "", "article") for n in range(1, 30)])
+    for tag in ("article", 'div id="x1"'):
+        for comment in comments:
+            got = extraction.main_text(page % (side, tag, long, comment, tag.split()[0]), trees).split("\n\n")
+            assert got == ["Ice", "One.", long.strip(), "Two", "End."]

@@ -34,10 +34,14 @@ SIDE_TAGS = frozenset("nav header footer aside form menu dialog".split()) | HIDD
 # Words in class, id or role that name main text or what surrounds it.
 MAIN_WORDS = frozenset("article content entry main post story text body".split())
 SIDE_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb comment comments consent cookie disclaimer footer form header
-    login masthead menu nav navbar navigation newsletter notice pagination popup promo related reply search share
-    sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement banner breadcrumb comment comments consent cookie disclaimer disqus footer form header
+    login masthead menu nav navbar navigation newsletter notice pagination popup promo related replies reply respond
+    search share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Names of readers' comments, which are left out wherever they stand.
+COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
+# Elements that hold the text of a larger one: they stay or go with it, however short they are.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr td th caption figure figcaption hr".split())
 _WORDS = re.compile(r"[a-z]+")
 # Pages that teach the trees, at most; those with the lowest hash of their id and address.
 TRAINING_PAGES = 400
@@ -164,6 +168,16 @@ def learn_trees(pages: list[str]) -> list[tuple]:
     return fit_trees(np.concatenate(x), np.concatenate(y)) if x else []
 
 
+def parts_of_text(nodes: list[Node], odds: np.ndarray) -> np.ndarray:
+    """Which nodes only hold a part of the text of an element that is itself judged to be main text."""
+    part = np.zeros(len(nodes), bool)
+    for i, node in enumerate(nodes[1:], 1):
+        up = nodes[node.parent]
+        inside = part[node.parent] or odds[node.parent] > 0 and up.tag not in ("html", "body")
+        part[i] = inside and node.tag in TEXT_TAGS and not node.words & SIDE_WORDS
+    return part
+
+
 def kept_nodes(nodes: list[Node], odds: np.ndarray) -> np.ndarray:
     """Most likely labelling in which every kept node's ancestors are kept."""
     keep, drop = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
@@ -186,7 +200,10 @@ def main_text(html: str | None, trees: list[tuple]) -> str:
     page = PageTree(html)
     odds = log_odds(trees, node_features(page.nodes))
     # names that are certain by the meaning of the markup
-    odds[[n.tag in SIDE_TAGS for n in page.nodes]] = -50.0
+    whole = MAIN_TAGS | {"html", "body"}
+    odds[[n.tag in SIDE_TAGS or n.tag not in whole and bool(n.words & COMMENT_WORDS) for n in page.nodes]] = -50.0
+    # as likely kept as not, so that the element around them decides
+    odds[parts_of_text(page.nodes, odds)] = 0.0
     kept = kept_nodes(page.nodes, odds)
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.pieces:
