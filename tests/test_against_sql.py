@@ -8,7 +8,7 @@ import os
 import pytest
 
 from compare import diff, duck
-from tidemark.plans import campaigns, coupons, fields, flatten, landed, messages, reports, state, streams
+from tidemark.plans import campaigns, coupons, fields, flatten, history, landed, messages, reports, state, streams
 
 CASES = [
     (fields.object_ids, fields.OBJECT_IDS_SQL),
@@ -36,6 +36,7 @@ CASES = [
     (state.point_in_time_snapshot, state.POINT_IN_TIME_SNAPSHOT_SQL),
     (state.changes_since_position, state.CHANGES_SINCE_POSITION_SQL),
     (state.document_history_intervals, state.DOCUMENT_HISTORY_INTERVALS_SQL),
+    (history.release_bitemporal_history, history.RELEASE_BITEMPORAL_SQL),
     (state.patch_chain_reconstruct, state.PATCH_CHAIN_SQL),
     (state.late_event_merge, state.LATE_EVENT_MERGE_SQL),
     (state.register_release_table, state.REGISTERED_DAY_COUNTS_SQL),
