@@ -73,6 +73,35 @@ def test_texts_without_a_key_of_their_own_are_kept(spark, texts):
     assert left == sorted((r for r in rows if r[1] != texts[1]), key=str)
 
 
+def test_rows_that_share_or_lack_a_key_are_judged_apart(spark, texts):
+    rows = [(7, texts[0]), (7, "three clean words"), (None, texts[0]), (None, "river stone"), (7, None)]
+    bench = spark.createDataFrame([(1, texts[0])], "item_id long, text string")
+    found = contamination(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    n = len(texts[0].split())
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_hit"]) for r in found) == [(0, 2, 0), (0, n, n), (7, 0, 0), (7, 3, 0), (7, n, n)]
+
+
+def test_columns_named_like_helpers_come_back_unchanged(spark, texts):
+    names = ["_key", "_text", "_digest", "_row", "_start", "_source", "own", "row", "key", "digest", "_found", "found", "a.b"]
+    docs = table(spark, texts).select("doc_id", "source", "text", *[F.lit(n).alias(n) for n in names])
+    bench = spark.createDataFrame([(1, "lamp of")], "item_id long, text string")
+    results = [drop_near_duplicates(docs), drop_contaminated(docs, bench), mix_sources(docs), mask_personal_data(docs)]
+    for result in [*results, with_personal_data(docs, train(docs))]:
+        kept = result.select(*[F.col(f"`{n}`") for n in names]).distinct().collect()
+        assert [tuple(r) for r in kept] == [tuple(names)]
+
+
+def test_names_of_found_mailboxes_are_personal_data_too(spark):
+    # made-up addresses and sentences
+    texts = [f"Write to sam.lee{i}@mail.example.com or info@example.com. For more info ask Sam Lee{i}; sam.lee{i} knows." for i in range(9)]
+    # other texts show that "info" is a common word and no name
+    others = [(20, "more info on lee and sam in 2024"), (21, None), (22, "For info see page 1200.")]
+    docs = spark.createDataFrame([*enumerate(texts), *others], "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in mask_personal_data(docs).collect()}
+    assert masked[3] == "Write to [EMAIL] or [EMAIL]. For more info ask [EMAIL]; [EMAIL] knows."
+    assert masked[20] == others[0][1] and masked[21] is None
+
+
 def test_contamination_matches_a_scan(spark, texts):
     items = [(1, texts[0][100:260]), (2, "Lamp of"), (10, texts[0][150:300]), (3, None), (4, "--")]
     bench = spark.createDataFrame(items, "item_id long, text string")

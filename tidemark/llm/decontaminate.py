@@ -88,18 +88,9 @@ def window_occurrences(
     return reduce(DataFrame.unionByName, found)
 
 
-def contamination(
-    docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, key: str = "doc_id", text: str = "text", item: str = "item_id"
-) -> DataFrame:
-    """How much of each document consists of benchmark passages, one row per input row.
-
-    Returns (key, n_words, n_hit, n_items, items_sha256, contaminated): words of the document,
-    words inside any window occurrence, items with an occurring window, the digest of those items'
-    ids (sorted as strings, comma-joined), and whether hit words make up at least a twentieth.
-    Null texts have no words and are clean.  Rows that repeat a key are taken as one document's
-    copies.  An empty benchmark leaves everything clean.
-    """
-    hits = window_occurrences(docs, items, size, key, text, item)
+def _passages(rows: DataFrame, items: DataFrame, size: int, item: str, item_text: str) -> DataFrame:
+    """Add to rows of (row, text, ...) what ``contamination`` returns; equal ``row`` means equal text."""
+    hits = window_occurrences(rows, items.select(item, F.col(item_text).alias("text")), size, "row", "text", item)
     runs = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("stop")))),
         F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
@@ -109,28 +100,45 @@ def contamination(
         ),
         lambda acc: acc["n"].cast("long"),
     )
-    per_doc = hits.groupBy(F.col(key).alias("_key")).agg(
-        runs.alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("items")
-    )
-    counted = docs.select(key, F.size(words(text)).cast("long").alias("n_words"))
-    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return counted.join(per_doc, F.col(key).eqNullSafe(F.col("_key")), "left").select(
-        key,
+    per_row = hits.groupBy("row").agg(runs.alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("items"))
+    counted = rows.withColumn("n_words", F.size(words("text")).cast("long")).drop("text")
+    return counted.join(per_row, "row", "left").withColumn("n_hit", F.coalesce("n_hit", F.lit(0).cast("long")))
+
+
+def _row(key: str, text: str) -> F.Column:
+    """Tells rows apart by key and text, as keys may be missing or repeated."""
+    return F.concat_ws(" ", F.col(key).cast("string"), F.hex(text_digest(text)))
+
+
+IS_CONTAMINATED = f"n_hit > 0 AND n_hit * {WORDS_PER_HIT} >= n_words"
+
+
+def contamination(
+    docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, key: str = "doc_id", text: str = "text", item: str = "item_id"
+) -> DataFrame:
+    """How much of each document consists of benchmark passages, one row per input row.
+
+    Returns (key, n_words, n_hit, n_items, items_sha256, contaminated): words of the document,
+    words inside any window occurrence, items with an occurring window, the digest of those items'
+    ids (sorted as strings, comma-joined), and whether hit words make up at least a twentieth.
+    Null texts have no words and are clean.  Every row is judged by its own text, also where keys are
+    null or repeated.  An empty benchmark leaves everything clean.
+    """
+    rows = docs.select(F.col(key).alias("key"), _row(key, text).alias("row"), F.col(text).alias("text"))
+    return _passages(rows, items, size, item, text).select(
+        F.col("key").alias(key),
         "n_words",
-        n_hit.alias("n_hit"),
+        "n_hit",
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
-        ((n_hit > 0) & (n_hit * WORDS_PER_HIT >= F.col("n_words"))).alias("contaminated"),
+        F.expr(IS_CONTAMINATED).alias("contaminated"),
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, key: str = "doc_id", text: str = "text", item: str = "item_id"
 ) -> DataFrame:
-    """Documents without those that ``contamination`` marks; columns stay as they are.
-
-    Different texts under one key are judged apart.
-    """
-    rows = docs.withColumn("_row", F.concat_ws(" ", F.col(key).cast("string"), F.hex(text_digest(text))))
-    marked = contamination(rows.select("_row", text), items, size, "_row", text).filter("contaminated")
-    return rows.join(marked.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
+    """Documents without those that ``contamination`` marks; columns stay as they are, whatever their names."""
+    row = _row(key, text).alias("row")
+    marked = _passages(docs.select(row, F.col(text).alias("text")), items, size, item, text).filter(IS_CONTAMINATED)
+    return docs.select(F.struct("*").alias("own"), row).join(marked.select("row").distinct(), "row", "left_anti").select("own.*")

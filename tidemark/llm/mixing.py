@@ -76,8 +76,12 @@ def mix_sources(
     """
     name = F.coalesce(F.col(source).cast("string"), F.lit(""))
     tokens = F.greatest(F.lit(1), F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"\S+"))).cast("long")
-    rows = docs.withColumns(
-        {"n_tokens": tokens, "_source": name, "_draw": F.xxhash64(F.lit(seed), F.col(key), F.col(text))}
+    rows = docs.select(
+        F.struct("*").alias("own"),
+        F.col(key).alias("_key"),
+        tokens.alias("n_tokens"),
+        name.alias("_source"),
+        F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias("_draw"),
     )
     slices = max(1, ceil(docs.count() / SLICE_ROWS))
     # the draws' order cut into equal ranges
@@ -99,13 +103,13 @@ def mix_sources(
     plan = parts.withColumn("_start", F.coalesce(F.sum("size").over(before), F.lit(0))).join(
         weights.withColumn("_quota", quota).withColumnRenamed("tokens", "_tokens").drop("share"), "_source"
     ).drop("size")
-    earlier = Window.partitionBy("_source", "_slice").orderBy("_draw", key).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_source", "_slice").orderBy("_draw", "_key").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("_within", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
     passes = F.sequence(F.lit(0), F.ceil(F.col("_quota") / F.col("_tokens")).cast("int"))
-    own = [c for c in docs.columns if c not in ("n_tokens", "mix_weight", "mix_pass", "mix_block", "mix_order")]
+    added = ("n_tokens", "mix_weight", "mix_pass", "mix_block", "mix_order")
+    own = [F.col("own")[c].alias(c) for c in docs.columns if c.lower() not in added]
     return (
-        placed.drop("mix_weight", "mix_pass", "mix_block", "mix_order")
-        .join(plan, ["_source", "_slice"])
+        placed.join(plan, ["_source", "_slice"])
         .withColumn("mix_pass", F.explode(passes))
         .withColumn("_place", F.col("mix_pass") * F.col("_tokens") + F.col("_start") + F.col("_within"))
         .filter("_place < _quota")

@@ -200,9 +200,13 @@ def drop_near_duplicates(
     Columns stay as they are.  Keys need not be unique: a row is known by its key and the digest of
     its text, so different texts under one key, or without a key, are different documents.
     """
-    rows = docs.withColumn("_digest", text_digest(text))
-    marked = cut_lineage(with_fingerprints(rows.select(key, text, "_digest"), shingle_words, text).drop(text))
-    row = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("_key"), F.col("_digest").alias("_text"))
-    kept = _first_of_groups(marked, row, max_distance).select("first._key", "first._text").distinct()
-    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_digest") == F.col("_text"))
-    return rows.join(kept, same, "left_semi").dropDuplicates([key, "_digest"]).select(*docs.columns)
+    rows = docs.select(
+        F.struct("*").alias("own"), F.col(key).alias("key"), F.col(text).alias("text"), text_digest(text).alias("digest")
+    )
+    marked = cut_lineage(with_fingerprints(rows.drop("own"), shingle_words, "text").drop("text"))
+    first = F.struct(F.col("key").isNull().alias("last"), "key", "digest")
+    kept = _first_of_groups(marked, first, max_distance).select(
+        F.col("first.key").alias("kept_key"), F.col("first.digest").alias("kept_digest")
+    )
+    same = F.col("key").eqNullSafe(F.col("kept_key")) & (F.col("digest") == F.col("kept_digest"))
+    return rows.drop("text").join(kept.distinct(), same, "left_semi").dropDuplicates(["key", "digest"]).select("own.*")
