@@ -47,6 +47,14 @@ def test_patches_in_any_order_of_arrival_match_a_fold(spark):
     assert {r["oid"]: json.loads(r["document"]) for r in built.collect()} == state and state
 
 
+def test_arrays_are_cut_beside_other_changes_of_the_same_documents(spark):
+    whole = json.dumps({"d": [1, 2, 3], "a": 0})
+    rows = [(oid, 1, 0, n, "c", whole, None) for n, oid in enumerate("xyz")]
+    rows += [(oid, 2, 0, 9 + n, "u", None, (["a"], json.dumps({"b": n}), [("d", n)])) for n, oid in enumerate("xyz")]
+    built = rebuild_documents(spark.createDataFrame(rows, LOG).coalesce(1), "oid", ("ts_ms", "kafka_partition", "kafka_offset"))
+    assert {r["oid"]: json.loads(r["document"]) for r in built.collect()} == {oid: {"d": [1, 2, 3][:n], "b": n} for n, oid in enumerate("xyz")}
+
+
 def test_changes_of_single_fields():
     document = {"a": 1, "d": [1, 2]}
     for kind, path, value in [(2, "a.b", 5), (2, "d.3", "x"), (0, "d.0", None), (0, "no.such", None), (1, "a", 0), (2, "d.x", 1), (2, "n.0", 7)]:

@@ -92,7 +92,8 @@ def _patched(images: pd.Series, changes: pd.Series) -> pd.Series:
     for image, own in zip(images, changes):
         document = json.loads(image)
         for c in sorted(own, key=lambda c: (c["at"]["_t"], c["at"]["_p"], c["at"]["_o"], c["kind"])):
-            apply_change(document, c["kind"], c["path"], c["size"] if c["kind"] == TRUNCATE else json.loads(c["value"] or "null"))
+            # sizes beside nulls arrive as decimals
+            apply_change(document, c["kind"], c["path"], int(c["size"]) if c["kind"] == TRUNCATE else json.loads(c["value"] or "null"))
         out.append(json.dumps(document, ensure_ascii=False))
     return pd.Series(out, dtype=object)
 
