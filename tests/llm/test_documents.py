@@ -161,6 +161,13 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[0] == "write to [EMAIL] or [PHONE]" and masked[3] is None and masked[5] == lines[5]
 
 
+def test_long_runs_of_common_words_have_signatures(spark):
+    text = "a storm " + "the of " * 40000 + "harbour"
+    short = "a storm the harbour"
+    rows = spark.createDataFrame([(text,), (short,)], "text string").select(signatures("text").alias("s")).collect()
+    assert rows[0]["s"] == rows[1]["s"]
+
+
 def test_mixture_keeps_every_document_and_its_weights(spark, texts):
     docs = table(spark, texts)
     rows = mix_sources(docs, max_repeats=3.0).collect()

@@ -31,8 +31,8 @@ def signatures(text: str | Column, chain_words: int = CHAIN_WORDS) -> Column:
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
     words = F.split(F.lower(text), r"[\s\p{Punct}]+")
     marked = F.array_join(F.transform(words, lambda w: F.when(w.isin(ANCHORS), F.lit(MARK)).otherwise(w)), " ")
-    # what follows each run of common words, up to the next run
-    runs = F.split(marked, f"(?:{MARK} ?)+")
+    # what follows each run of common words, up to the next run; possessive, as long runs would overflow the stack
+    runs = F.split(marked, f"(?:{MARK} ?)++")
 
     def chains(runs: Column) -> Column:
         def chain(run: Column, at: Column) -> Column:
