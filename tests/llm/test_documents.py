@@ -10,7 +10,7 @@ from math import log10
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import extraction, scoring
+from tidemark.llm import extraction, jobs, scoring
 from tidemark.llm.components import connected_components
 from tidemark.llm.decontaminate import contamination, drop_contaminated
 from tidemark.llm.language import learn_languages, with_language
@@ -20,6 +20,7 @@ from tidemark.llm.personal_data import mask_personal_data, pattern_spans, train,
 from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.simhash import drop_near_duplicates, simhash_groups
 from tidemark.llm.spotsigs import near_duplicates, signatures
+from tidemark.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, part string"
 
@@ -161,6 +162,15 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[0] == "write to [EMAIL] or [PHONE]" and masked[3] is None and masked[5] == lines[5]
 
 
+def test_personal_data_is_counted_by_kind(spark):
+    # made-up addresses and numbers
+    lines = ["a.b@mail.example.com, c@mail.example.com and 10.0.0.1", "+1 (375) 555-4393 or 10.0.0.1, 10.0.0.2, 10.0.0.3", None]
+    folder = new_work_dir(spark, "test-personal-data")
+    table(spark, lines).write.parquet(f"{folder}/documents.parquet")
+    rows = jobs.personal_data_spans(spark, folder).distinct().orderBy("doc_id").collect()
+    assert [(r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]) for r in rows] == [(2, 1, 0, 0), (0, 3, 0, 1), (0, 0, 0, 0)]
+
+
 def test_long_runs_of_common_words_have_signatures(spark):
     text = "a storm " + "the of " * 40000 + "harbour"
     short = "a storm the harbour"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import extraction, quality, scoring
@@ -38,10 +38,11 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts and digest of the pattern matches, and all spans."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     found = with_personal_data(docs, train(docs))
-    counts = [
-        F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(KINDS)
-    ]
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return found.select(
         "doc_id", *counts, F.sha2(span_list("base_spans"), 256).alias("base_sha256"), span_list("spans").alias("spans")
     )
