@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key
+from tidemark.operators.layout import spread
 from tidemark.operators.merge import merge_upsert
 from tidemark.plans import landed
 from tidemark.plans.inputs import release_table_spec
@@ -252,3 +253,10 @@ def test_a_partition_gets_files_by_its_size_and_is_scanned_once(spark):
     for _ in range(2):
         upsert_table(spark, rows, spec)
         assert read_stored(spark, spec).select("_metadata.file_path").distinct().count() == 20
+
+
+def test_tasks_get_shares_of_a_split_however_many_splits_there_are(spark):
+    for splits in (1, 4, 10):
+        rows = spread(spark.range(0, 1000 * splits, 1, splits)).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in rows) == 1000 * splits and len(rows) >= 4
+        assert max(r["count"] for r in rows) < 300
