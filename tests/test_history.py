@@ -37,6 +37,19 @@ def test_every_past_answer_can_be_repeated(spark):
                 assert found == ([max(known)] if known else [])
 
 
+def test_work_does_not_grow_with_changes_that_overtake_one_another(spark):
+    rows = [("a", n * HOUR // 4, n, START - dt.timedelta(minutes=n)) for n in range(120)]
+    changes = spark.createDataFrame(rows, "doc string, valid long, spot int, arrived timestamp")
+    spark.sparkContext.setJobGroup("backwards", "all changes arrive in reverse order")
+    try:
+        got = versions_in_two_times(changes, ["doc"], "valid", "arrived", ["spot"]).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("backwards")) < 60
+    ends = {r["spot"]: r["valid_to"] for r in got}
+    assert len(got) == 120 and ends == {n: (n + 1) * HOUR // 4 if n < 119 else None for n in range(120)}
+
+
 def test_no_changes_have_no_history(spark):
     changes = spark.createDataFrame([], "doc long, valid long, spot int, arrived timestamp")
     assert versions_in_two_times(changes, ["doc"], "valid", "arrived", ["spot"]).count() == 0

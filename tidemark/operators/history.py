@@ -7,55 +7,98 @@ changes, and all it needs is each change's two neighbours in capture order among
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from tidemark.operators.ordered import max_before
-from tidemark.session import checkpoint_root
+from tidemark.operators.ordered import stitch, with_order_buckets
+from tidemark.session import checkpoint_root, ship_by_value
 
+ship_by_value(__name__)
 
-def _negated(place: str, parts: Sequence[str]) -> Column:
-    """The place with every number negated, so that the nearest later place is the greatest."""
-    return F.when(F.col(place).isNotNull(), F.struct(*[(-F.col(place)[p]).alias(p) for p in parts]))
+Batches = Iterator[pa.RecordBatch]
+
+
+def _nearest_earlier(group: Sequence[str], arrival: Sequence[str], near: str, passed: str) -> Callable[[Batches], Batches]:
+    """For rows sorted within their groups: the arrival of the nearest row above that had arrived earlier.
+
+    A row that arrived before all above it has none; ``passed`` is then the earliest arrival above.
+    Only rows that a later one can still refer to are remembered.
+    """
+
+    def run(batches: Batches) -> Batches:
+        own, open_rows = None, []
+        for batch in batches:
+            found, lows = [], []
+            keys, arrivals = (zip(*(batch.column(c).to_pylist() for c in columns)) for columns in (group, arrival))
+            for key, at in zip(keys, arrivals):
+                if key != own:
+                    own, open_rows = key, []
+                low = None
+                while open_rows and open_rows[-1] > at:
+                    low = open_rows.pop()
+                found.append(dict(zip(arrival, open_rows[-1])) if open_rows else None)
+                lows.append(None if open_rows or low is None else dict(zip(arrival, low)))
+                open_rows.append(at)
+            kind = pa.struct([(c, pa.int64()) for c in arrival])
+            columns = [*batch.columns, pa.array(found, kind), pa.array(lows, kind)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, near, passed])
+
+    return run
+
+
+def _both_ways(rows: DataFrame, group: Sequence[str], place: Sequence[str], arrival: Sequence[str], out: str) -> DataFrame:
+    """Add the nearest earlier arrivals below and above each row in the order of ``place``, as ``<out>_below`` and ``<out>_above``."""
+    rows = rows.repartition(*group)
+    kind = StructType([StructField(c, LongType()) for c in arrival])
+    for side, order in (("below", F.asc), ("above", F.desc)):
+        names = f"{out}_{side}", f"{out}_{side}_low"
+        schema = StructType([*rows.schema, *[StructField(name, kind) for name in names]])
+        rows = rows.sortWithinPartitions(*group, *map(order, place)).mapInArrow(_nearest_earlier(group, arrival, *names), schema)
+    return rows
 
 
 def known_neighbours(changes: DataFrame, keys: Sequence[str], place: Sequence[str], known: str) -> DataFrame:
     """Add ``before`` and ``after``: the nearest places of the same key that had arrived by then.
 
-    ``place`` names whole-number columns that order a key's changes and tell them apart.  Changes
-    that arrive in order are settled in the first pass, by the greatest place so far.  Each further
-    pass only takes changes that some newer one overtook, so there are as many passes as changes
-    that overtook one another in a row.  A hot key is split by hour in every pass.
+    ``place`` names whole-number columns that order a key's changes and tell them apart.  Each hour of
+    a key is searched by itself.  Only the changes at its edges, and those that an arrival in another
+    hour can still concern, are then searched once more over the whole key.
     """
     keys, place = list(keys), list(place)
     checkpoint_root(changes.sparkSession)
-    spot = F.struct(*[F.col(p).cast("long").alias(p) for p in place])
-    none = F.lit(None).cast("struct<" + ",".join(f"`{p}`:bigint" for p in place) + ">")
-    rest = changes.withColumns({"_place": spot, "before": none, "after": none})
-    settled = []
-    while True:
-        rows = max_before(rest, keys, [known, *place], None, "_place", out="_newest")
-        in_order = F.coalesce(F.col("_place") > F.col("_newest"), F.lit(True))
-        rows = rows.withColumn("_in_order", in_order).withColumn("_mark", F.when(F.col("_in_order"), F.col("_place")))
-        # changes in order are sorted by both times, so the nearest on either side had arrived already
-        rows = max_before(rows, keys, place, None, "_mark", out="_below")
-        turned = {f"_turned_{p}": -F.col(p) for p in place}
-        rows = rows.withColumns(turned).withColumn("_mark", _negated("_mark", place))
-        rows = max_before(rows, keys, list(turned), None, "_mark", out="_above").withColumn("_above", _negated("_above", place))
-        rows = rows.withColumns(
-            {
-                "before": F.greatest("before", F.when(F.col("_in_order"), F.col("_newest")).otherwise(F.col("_below"))),
-                "after": F.least("after", F.when(~F.col("_in_order"), F.col("_above"))),
-            }
-        )
-        rows = rows.drop("_newest", "_mark", "_below", "_above", *turned).checkpoint()
-        settled.append(rows.where("_in_order").drop("_in_order", "_place"))
-        rest = rows.where("NOT _in_order").drop("_in_order")
-        if rest.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
+    spots = [f"_at_{n}" for n in range(len(place))]
+    arrival = ["_known", *spots]
+    moment = F.unix_micros(known) if isinstance(changes.schema[known].dataType, TimestampType) else F.col(known).cast("long")
+    rows = changes.withColumns({"_known": moment, **{s: F.col(p).cast("long") for s, p in zip(spots, place)}})
+    part = [*keys, "_bucket_n"]
+    rows = _both_ways(with_order_buckets(rows, place, None), part, spots, arrival, "_hour").checkpoint()
+
+    hours = rows.groupBy(*part).agg(F.min(F.struct(*arrival)).alias("_first"))
+    hour = Window.partitionBy(*keys).orderBy("_bucket_n")
+    hours = hours.select(
+        *part,
+        F.min("_first").over(hour.rowsBetween(Window.unboundedPreceding, -1)).alias("_first_below"),
+        F.min("_first").over(hour.rowsBetween(1, Window.unboundedFollowing)).alias("_first_above"),
+    )
+
+    def open_to(side: str) -> Column:
+        low = F.col(f"_hour_{side}_low")
+        return F.col(f"_hour_{side}").isNull() & F.col(f"_first_{side}").isNotNull() & (low.isNull() | (low > F.col(f"_first_{side}")))
+
+    rows = stitch(rows, hours, part).withColumn("_open", open_to("below") | open_to("above")).drop("_first_below", "_first_above")
+    edges = _both_ways(rows.where("_open"), keys, spots, arrival, "_key")
+    none = F.lit(None).cast(rows.schema["_hour_below"].dataType)
+    found = edges.unionByName(rows.where("NOT _open").withColumns({f"_key_{s}": none for s in ("below", "above", "below_low", "above_low")}))
+
+    def nearest(side: str) -> Column:
+        at = F.coalesce(f"_hour_{side}", f"_key_{side}")
+        return F.when(at.isNotNull(), F.struct(*[at[s].alias(p) for s, p in zip(spots, place)]))
+
+    return found.select(*changes.columns, nearest("below").alias("before"), nearest("above").alias("after")).checkpoint()
 
 
 def versions_in_two_times(

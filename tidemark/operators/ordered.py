@@ -44,11 +44,14 @@ def with_order_buckets(df: DataFrame, order: Sequence[str], bucket: Column | Non
     return df.withColumn("_bucket_n", F.coalesce(bucket.cast("long"), F.lit(-(2**63))))
 
 
-def _stitch(rows: DataFrame, summary: DataFrame, part: Sequence[str]) -> DataFrame:
-    """Join the per-bucket summary to its rows; null keys meet null keys."""
+def stitch(rows: DataFrame, summary: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Join the per-bucket summary to its rows; null keys meet null keys.
+
+    The summary grows with the rows, so it is never sent through the driver.
+    """
     names = {c: f"_summary_{c}" for c in part}
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(n)) for c, n in names.items()])
-    return rows.join(summary.withColumnsRenamed(names), same, "left").drop(*names.values())
+    return rows.join(summary.withColumnsRenamed(names).hint("merge"), same, "left").drop(*names.values())
 
 
 def next_value(
@@ -74,7 +77,7 @@ def next_value(
     firsts = b.groupBy(*part).agg(F.min_by(F.col(value), F.struct(*_cols(order))).alias("_first"))
     w_b = Window.partitionBy(*keys).orderBy("_bucket_n")
     firsts = firsts.withColumn("_next_bucket_first", F.lead("_first").over(w_b)).drop("_first")
-    joined = _stitch(rows, firsts, part)
+    joined = stitch(rows, firsts, part)
     result = F.when(F.col("_last_in"), F.col("_next_bucket_first")).otherwise(F.col("_next_in"))
     return joined.withColumn(out, result).drop("_next_in", "_last_in", "_next_bucket_first", "_bucket_n")
 
@@ -100,7 +103,7 @@ def max_before(
     per_bucket = b.groupBy(*part).agg(F.max(F.col(value)).alias("_bucket_max"))
     w_b = Window.partitionBy(*keys).orderBy("_bucket_n").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_max_prev", F.max("_bucket_max").over(w_b)).drop("_bucket_max")
-    joined = _stitch(rows, per_bucket, part)
+    joined = stitch(rows, per_bucket, part)
     return joined.withColumn(out, F.greatest(F.col("_max_in"), F.col("_max_prev"))).drop("_max_in", "_max_prev", "_bucket_n")
 
 
@@ -158,7 +161,7 @@ def previous_value(
     lasts = lasts.withColumns(
         {"_prev_bucket_last": F.lag("_last").over(w_b), "_prev_bucket": F.lag(F.lit(True)).over(w_b).isNotNull()}
     ).drop("_last")
-    joined = _stitch(rows, lasts, part)
+    joined = stitch(rows, lasts, part)
     return (
         joined.withColumns(
             {
