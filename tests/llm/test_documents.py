@@ -16,7 +16,7 @@ from tidemark.llm.decontaminate import contamination, drop_contaminated
 from tidemark.llm.language import learn_languages, with_language
 from tidemark.llm.licenses import file_licenses, license_texts
 from tidemark.llm.mixing import mix_sources
-from tidemark.llm.personal_data import mask_personal_data, pattern_spans, train, with_personal_data
+from tidemark.llm.personal_data import KINDS, features, mask_personal_data, pattern_spans, train, with_personal_data
 from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.simhash import drop_near_duplicates, simhash_groups
 from tidemark.llm.spotsigs import near_duplicates, signatures
@@ -171,6 +171,15 @@ def test_personal_data_is_counted_by_kind(spark):
     assert [(r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]) for r in rows] == [(2, 1, 0, 0), (0, 3, 0, 1), (0, 0, 0, 0)]
 
 
+def test_personal_data_is_learned_from_every_text(spark):
+    # made-up numbers; of all texts, the only one with a phone number has the highest hash
+    codes = spark.range(3000).selectExpr("concat('code ', 1000000 + id, ' from 10.0.0.1') AS text")
+    calls = spark.range(30000).selectExpr("concat('call +1 (375) 555-', 1000 + id % 9000, ' or ', id) AS text")
+    phone = calls.orderBy(F.xxhash64("text").desc()).limit(1)
+    learned = train(codes.union(phone))["unary"][features("+1 (375) 555-1000") > 0]
+    assert (learned[1:, 1 + KINDS.index("phone")] > 0).all()
+
+
 def test_long_runs_of_common_words_have_signatures(spark):
     text = "a storm " + "the of " * 40000 + "harbour"
     short = "a storm the harbour"

@@ -14,18 +14,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def sample_texts(docs: DataFrame, text: str, at_most: int) -> list[str]:
-    """At most ``at_most`` distinct texts, those with the lowest hashes.
-
-    Only hashes are compared across the table; the chosen texts alone are read in full.
-    """
-    marked = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("mark"))
-    highest = marked.select("mark").distinct().orderBy("mark").limit(at_most).agg(F.max("mark")).first()[0]
-    if highest is None:
-        return []
-    return sorted(row["text"] for row in marked.filter(F.col("mark") <= highest).select("text").distinct().collect())
-
-
 def text_digest(text: str) -> Column:
     """Digest that tells texts apart where keys do not; null counts as empty."""
     return F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))

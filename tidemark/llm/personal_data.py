@@ -11,6 +11,8 @@ spreads labels over these links.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -18,7 +20,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import sample_texts
 from tidemark.session import ship_by_value
 
 ship_by_value(__name__)
@@ -42,15 +43,13 @@ _PIECE = re.compile(r"[A-Za-z0-9]+")
 PHONE_DIGITS = 15
 # A mailbox is looked for in steps of this many characters to the left of an @.
 MAILBOX_STEP = 256
-# Documents that teach the random field, at most; those with the lowest hash of their text.
-TRAINING_DOCUMENTS = 2000
 # A look-alike counts as personal data from this probability on.
 CERTAINTY = 0.9
 FEATURES = 15
 # Letters and digits that a mailbox name must have to be looked for, and marks that may part its two pieces.
 NAME_LENGTH, NAME_GAPS = 4, (" ", ".", "_", "-")
-# Phrases that this many training texts hold without the mailbox are common words, not names.
-COMMON_TEXTS, COMMON_SLOTS = 2, 1 << 22
+# Phrases that one in so many texts holds without the mailbox, and at least two, are common words, not names.
+COMMON_SHARE, COMMON_TEXTS, COMMON_SLOTS = 1000, 2, 1 << 22
 
 
 def luhn(digits: str) -> bool:
@@ -154,15 +153,27 @@ def phrases(text: str) -> list[tuple[str, int, int]]:
     return out
 
 
-def common_phrases(texts: list[str]) -> np.ndarray:
-    """Bitmap over checksums of phrases that several texts hold without a mailbox of that name."""
-    times = np.zeros(COMMON_SLOTS, np.uint16)
-    for text in texts:
-        own = {mailbox_name(text[s:e].partition("@")[0]) for s, e in emails(text)}
-        held = {p for p, *_ in phrases(text) if len(p) >= NAME_LENGTH} - own
-        slots = np.unique(np.fromiter((crc32(p.encode()) % COMMON_SLOTS for p in held), np.int64, len(held)))
-        times[slots] += 1
-    return np.packbits(times >= COMMON_TEXTS)
+def _phrase_times(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many texts hold each phrase without a mailbox of that name, by the phrase's checksum."""
+    times = np.zeros(COMMON_SLOTS, np.int64)
+    for batch in batches:
+        for text in batch["text"]:
+            own = {mailbox_name(text[s:e].partition("@")[0]) for s, e in emails(text)}
+            held = {p for p, *_ in phrases(text) if len(p) >= NAME_LENGTH} - own
+            times[list({crc32(p.encode()) % COMMON_SLOTS for p in held})] += 1
+    slots = np.flatnonzero(times)
+    for start in range(0, len(slots), 1 << 16):
+        part = slots[start : start + (1 << 16)]
+        yield pd.DataFrame({"slot": part, "times": times[part]})
+
+
+def common_phrases(texts: DataFrame) -> np.ndarray:
+    """Bitmap over checksums of phrases that many of all texts hold without a mailbox of that name."""
+    least = max(COMMON_TEXTS, texts.count() // COMMON_SHARE)
+    times = texts.mapInPandas(_phrase_times, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times"))
+    common = np.zeros(COMMON_SLOTS, bool)
+    common[[r["slot"] for r in times.where(F.col("times") >= least).select("slot").collect()]] = True
+    return np.packbits(common)
 
 
 def repeated_names(text: str, spans: list[tuple[int, int, int]], common: np.ndarray) -> list[tuple[int, int, int]]:
@@ -225,40 +236,56 @@ def _graph(text: str, common: np.ndarray) -> tuple[list[tuple[int, int, int]], l
     return spans, sorted(nodes, key=lambda n: (n[1], n[2], n[0]))
 
 
-def learn_weights(texts: list[str], steps: int = 600) -> dict[str, np.ndarray]:
-    """Fit the field's weights by pseudo-likelihood on texts whose pattern matches are the labels.
+def labelled_nodes(text: str, common: np.ndarray) -> list[tuple[int, ...]]:
+    """What the field learns from a text: each labelled node's features, neighbours' labels and own label.
+
+    Look-alikes count as ``none``, unless they repeat a pattern match or were cut from a longer run:
+    their label is open, as is that of repeated names.
+    """
+    _, nodes = _graph(text, common)
+    near, far = links(nodes, text)
+    repeated = {i for a, b in far for i, j in ((a, b), (b, a)) if nodes[j][0] > 0}
+    sums = np.zeros((len(nodes), 2, len(LABELS)), int)
+    for which, pairs in enumerate((near, far)):
+        for a, b in pairs:
+            sums[a, which, max(nodes[b][0], NONE)] += 1
+            sums[b, which, max(nodes[a][0], NONE)] += 1
+    return [
+        (*features(text[start:end]).astype(int).tolist(), *sums[i].ravel().tolist(), max(label, NONE))
+        for i, (label, start, end) in enumerate(nodes)
+        if label > 0 or (label == UNKNOWN and i not in repeated)
+    ]
+
+
+def learn_weights(texts: DataFrame, common: np.ndarray, steps: int = 600) -> dict[str, np.ndarray]:
+    """Fit the field's weights by pseudo-likelihood on all texts, whose pattern matches are the labels.
 
-    Each node is predicted from its own features and its neighbours' labels.  Look-alikes count as
-    ``none``, unless they repeat a pattern match or were cut from a longer run: their label is open,
-    as is that of repeated names.  Link weights are drawn towards a prior of agreement, so they hold
-    for texts with few repeats too.
+    Each node is predicted from its own features and its neighbours' labels.  These are small whole
+    numbers, so the nodes of all texts are few different ones, which are counted first.  Link weights
+    are drawn towards a prior of agreement, so they hold for texts with few repeats too.
     """
-    common = common_phrases(texts)
-    rows, chain, skip, labels = [], [], [], []
-    for text in texts:
-        _, nodes = _graph(text, common)
-        near, far = links(nodes, text)
-        repeated = {i for a, b in far for i, j in ((a, b), (b, a)) if nodes[j][0] > 0}
-        sums = np.zeros((2, len(nodes), len(LABELS)))
-        for which, pairs in enumerate((near, far)):
-            for a, b in pairs:
-                sums[which, a, max(nodes[b][0], NONE)] += 1
-                sums[which, b, max(nodes[a][0], NONE)] += 1
-        for i, (label, start, end) in enumerate(nodes):
-            if label > 0 or (label == UNKNOWN and i not in repeated):
-                rows.append(features(text[start:end]))
-                chain.append(sums[0, i])
-                skip.append(sums[1, i])
-                labels.append(max(label, NONE))
+
+    def count_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = Counter(node for text in batch["text"] for node in labelled_nodes(text, common))
+            yield pd.DataFrame({"node": [list(node) for node in found], "times": list(found.values())}, dtype=object)
+
+    # every node holds an @ or a digit, or repeats one that does
+    nodes = texts.where(F.col("text").rlike("[@0-9]")).mapInPandas(count_nodes, "node array<int>, times long")
+    rows = sorted(nodes.groupBy("node").agg(F.sum("times").alias("times")).collect())
     unary, pair, prior = np.zeros((FEATURES, len(LABELS))), np.array([0.0, 4.0]), np.array([0.0, 4.0])
     if rows:
-        x, sides, truth = np.array(rows), np.array([chain, skip]), np.eye(len(LABELS))[labels]
+        known = np.array([r["node"] for r in rows], float)
+        share = np.array([[r["times"]] for r in rows], float)
+        share /= share.sum()
+        x, truth = known[:, :FEATURES], np.eye(len(LABELS))[known[:, -1].astype(int)]
+        sides = known[:, FEATURES:-1].reshape(len(rows), 2, len(LABELS)).transpose(1, 0, 2)
         for _ in range(steps):
             score = x @ unary + np.tensordot(pair, sides, 1)
             p = np.exp(score - score.max(axis=1, keepdims=True))
-            gap = truth - p / p.sum(axis=1, keepdims=True)
-            unary += x.T @ gap / len(x) - 1e-3 * unary
-            pair += 0.5 * ((sides * gap).sum(axis=(1, 2)) / len(x) - 0.05 * (pair - prior))
+            gap = share * (truth - p / p.sum(axis=1, keepdims=True))
+            unary += x.T @ gap - 1e-3 * unary
+            pair += 0.5 * ((sides * gap).sum(axis=(1, 2)) - 0.05 * (pair - prior))
     return {"unary": unary, "pair": np.maximum(pair, 0), "common": common}
 
 
@@ -306,8 +333,9 @@ def find_spans(text: str | None, weights: dict[str, np.ndarray]) -> tuple[list,
 
 
 def train(docs: DataFrame, text: str = "text") -> dict[str, np.ndarray]:
-    """Weights learned from at most ``TRAINING_DOCUMENTS`` texts that hold an @ or a longer number."""
-    return learn_weights(sample_texts(docs.filter(F.col(text).rlike("@|[0-9]{4}")), text, TRAINING_DOCUMENTS))
+    """Weights and common phrases learned from all texts."""
+    texts = docs.select(F.col(text).alias("text")).where("text is not null")
+    return learn_weights(texts, common_phrases(texts))
 
 
 def with_personal_data(docs: DataFrame, weights: dict[str, np.ndarray], text: str = "text") -> DataFrame:
