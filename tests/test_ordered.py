@@ -94,3 +94,10 @@ def test_ordered_steps_agree_with_windows_on_many_small_partitions(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_summaries_are_joined_without_the_driver(spark, capsys):
+    rows = spark.range(100).selectExpr("id % 5 AS k", "id * 1000000 AS t")
+    max_before(rows, ["k"], ["t"], None, "t").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
